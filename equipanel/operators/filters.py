@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equipanel.functions.literals import quoted
 from equipanel.functions.numbers import to_year
 
 
@@ -14,8 +15,11 @@ def filter_years(df: DataFrame, start: int, end: int) -> DataFrame:
 
 
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop rows in which any of the columns is null or NaN."""
-    return df.dropna(subset=list(columns))
+    """Drop rows in which any of the columns is null or NaN. Unlike `dropna`, this reaches scans."""
+    types = dict(df.dtypes)
+    tests = [f"{quoted(name)} IS NOT NULL" for name in columns]
+    tests += [f"NOT isnan({quoted(name)})" for name in columns if types[name] in ("float", "double")]
+    return df.where(" AND ".join(tests)) if tests else df
 
 
 def clean_index(index: DataFrame) -> DataFrame:

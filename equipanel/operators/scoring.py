@@ -39,14 +39,15 @@ def average_buckets(
     themselves means, `repeats` names the column that says how many observations each stands for.
     """
     slots = len(catalog.buckets)
-    total = f"sum(norm * {repeats or 1}) FILTER (WHERE slot = {{i}})"
-    count = f"sum({repeats or 1}) FILTER (WHERE slot = {{i}})"
-    rows = drop_missing(scored, [*keys, "norm"]).withColumn("slot", catalog.bucket_position())
+    total = f"sum(norm * {repeats})" if repeats else "sum(norm)"
+    count = f"sum(nvl2(norm, {repeats}, 0))" if repeats else "count(norm)"
+    own = "FILTER (WHERE slot = {i})"
+    rows = drop_missing(scored, keys).withColumn("slot", catalog.bucket_position())
     profiles = rows.groupBy(*keys).agg(
-        per_slot(f"try_divide({total}, {count})", slots).alias("scores"),
-        per_slot(count, slots).alias("row_counts"),
+        per_slot(f"try_divide({total} {own}, {count} {own})", slots).alias("scores"),
+        per_slot(f"{count} {own}", slots).alias("row_counts"),
     )
-    return bucket_counts(profiles, catalog)
+    return require_min_buckets(bucket_counts(profiles, catalog), 1)
 
 
 def average_tallies(tallies: DataFrame, catalog: Catalog, keys: Sequence[str] = KEY) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from equipanel.analytics import variants
+from equipanel.catalog import DEFAULT_CATALOG, Indicator
 from equipanel.operators import scaling, scoring
 from equipanel.plans.index import store_index
 from equipanel.queries import shared_sql as sql
@@ -30,6 +31,19 @@ def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 BUILD_INDEX_SQL = f"SELECT * EXCLUDE (n_buckets) FROM {sql.index(BY_NAME)}"
 
 
+def standard_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index of the six standard indicators alone, whatever else the catalog lists."""
+    tables = Tables(spark, tables_dir)
+    return scoring.build_index(tables.observations, DEFAULT_CATALOG, tables.countries)
+
+
+_STANDARD_CATALOG = ", ".join(str(tuple(indicator)) for indicator in DEFAULT_CATALOG)
+STANDARD_INDEX_SQL = f"""
+    WITH indicator_catalog ({", ".join(Indicator._fields)}) AS (VALUES {_STANDARD_CATALOG})
+    {BUILD_INDEX_SQL}
+"""
+
+
 def score_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every country observation on a common scale from 0 to 1."""
     return scaling.score_indicators(*Tables(spark, tables_dir).panel)

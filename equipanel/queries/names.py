@@ -44,11 +44,17 @@ def suggest_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.suggest_aliases(tables.observations, tables.aliases)
 
 
+# DuckDB counts edits in bytes, of which one character has up to four.
 SUGGEST_ALIASES_SQL = f"""
     SELECT country_name, country_iso3, min(alias) AS alias,
         count(*) OVER (PARTITION BY country_name) AS n_codes
     FROM (SELECT * FROM {_NAMES} ANTI JOIN {_ALIASES} USING (fold)) n
-    JOIN {_ALIASES} a ON levenshtein(n.fold, a.fold) = 1
+    JOIN {_ALIASES} a ON levenshtein(n.fold, a.fold) <= 4,
+    LATERAL unnest(range(length(n.fold) + 1)) places (i)
+    WHERE left(n.fold, i) = left(a.fold, i) AND (
+        substr(n.fold, i + 2) IN (substr(a.fold, i + 1), substr(a.fold, i + 2))
+        OR substr(n.fold, i + 1) = substr(a.fold, i + 2)
+    )
     GROUP BY country_name, country_iso3
 """
 
