@@ -59,7 +59,9 @@ def match_free_form_names(
     known = checkpointed(_with_keys(aliases.unionByName(short_names), "alias"))
     names = checkpointed(_with_keys(name_counts(df, column), "country_name"))
 
-    votes = _key_matches(names, known).unionByName(_near_matches(names, known))
+    by_key = checkpointed(_key_matches(names, known))
+    left_over = names.join(by_key, "country_name", "left_anti")
+    votes = by_key.unionByName(_near_matches(left_over, known))
     verdicts = votes.groupBy("country_name", "step").agg(
         F.expr("bool_or(is_ambiguous) OR min(country_iso3) != max(country_iso3) AS is_ambiguous"),
         F.expr("min(country_iso3) AS code"),

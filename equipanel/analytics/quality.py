@@ -24,9 +24,9 @@ _MAX_PERCENT = 200
 def with_broken_rule(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """Add `reason`: the first rule that a row breaks, or null. A missing value breaks none."""
     value = nan_to_null(F.col("value"))
-    too_high = (catalog.field("unit") == "percent") & (value > _MAX_PERCENT)
+    too_high = (value > _MAX_PERCENT) & (catalog.field("unit") == "percent")
     rules = {
-        "unknown_indicator": catalog.field("indicator_id").isNull(),
+        "unknown_indicator": F.isnull("indicator_id") | ~catalog.lists_indicator(),
         "missing_code": _is_blank("country_iso3"),
         "missing_name": _is_blank("country_name"),
         "bad_year": F.isnull("year") | ~F.col("year").between(*_PLAUSIBLE_YEARS),

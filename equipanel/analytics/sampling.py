@@ -8,7 +8,7 @@ second among the rows of the cells that won, so hardly any rows are shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equipanel.analytics.series import finite_figures
@@ -57,12 +57,15 @@ def _draw(groups: DataFrame, by: Sequence[str], size: int, seed: int) -> DataFra
     tickets, the smallest and each gap after it are exponential with rates m, m - 1 and so on.
     """
     labels = [name for name in groups.columns if name != "count"]
-    bits = f"xxhash64({seed:d}, {', '.join(labels)}, step)"
+    bits = f"xxhash64({seed:d}, {', '.join(labels)}, member)"
     uniform = f"(shiftrightunsigned({bits}, 12) + 0.5D) / pow(2, 52)"
-    steps = f"sequence(0, int(least(count, {size:d})) - 1)"
+    gap = F.expr(f"-ln({uniform}) / (count - member + 1)")
+
+    # A group whose smallest ticket does not win has no winner at all.
+    smallest = groups.withColumn("member", F.lit(1)).withColumn("ticket", gap)
     tickets = (
-        groups.selectExpr("*", f"transform({steps}, step -> -ln({uniform}) / (count - step)) AS gaps")
-        .selectExpr("*", "explode(sequence(1, size(gaps))) AS member")
-        .selectExpr(*labels, "member", "reduce(slice(gaps, 1, member), 0D, (a, b) -> a + b) AS lot")
+        first_per_group(smallest, by, ["ticket", *labels], size)
+        .withColumn("member", F.expr(f"explode(sequence(1, int(least(count, {size:d}))))"))
+        .withColumn("ticket", F.sum(gap).over(Window.partitionBy(*by, "place").orderBy("member")))
     )
-    return first_per_group(tickets, by, ["lot", *labels, "member"], size, "draw")
+    return first_per_group(tickets, by, ["ticket", "place", "member"], size, "draw")

@@ -126,16 +126,18 @@ def index_vintages(
     An indicator's range depends only on its own edition, so every edition is summarized once and
     the summaries, not the observations, are repeated for the vintages in which it was current.
     """
-    figure = (*KEY, "indicator_id", "value")
+    figure, edition = (*KEY, "indicator_id", "value"), F.unix_micros("released_at").alias("edition")
     stored = observations.select(*figure, F.lit(_STORED_EDITION).alias("edition"))
-    released = revisions.select("revision_id", *figure, F.unix_micros("released_at").alias("edition"))
-    editions = stored.unionByName(without_redeliveries(released).drop("revision_id"))
-    measured = with_measure(editions, catalog)
+    messages = revisions.select("revision_id", *figure, edition)
 
-    ranges = indicator_ranges(measured, countries, _EDITION).select(*_EDITION, "min_x", "max_x")
+    def all_editions(released: DataFrame) -> DataFrame:
+        return with_measure(stored.unionByName(released.drop("revision_id")), catalog)
+
+    # Redeliveries cannot move a minimum or maximum, so only the means need them removed.
+    ranges = indicator_ranges(all_editions(messages), countries, _EDITION).drop("n_rows", "n_finite")
     calendar = checkpointed(_current_editions(revisions, catalog).join(ranges, list(_EDITION)))
     tallies = (
-        filter_years(measured, *years)
+        filter_years(all_editions(without_redeliveries(messages)), *years)
         .groupBy(*KEY, *_EDITION)
         .agg(F.expr("count(*) AS n_rows"), F.expr("count(x) AS n_finite"), F.expr("avg(x) AS x"))
     )

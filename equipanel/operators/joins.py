@@ -15,7 +15,11 @@ _PROFILED_SHARE = 0.02
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join rows, of which any share may have one key, to a table with few rows per key.
 
@@ -25,12 +29,15 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
-        joined = rows.join(F.broadcast(lookup), keys, how)
+        lookup = F.broadcast(lookup)
     else:
-        joined = _salted_join(rows, lookup, keys, how)
-    own = rows.columns
-    added = [name for name in joined.columns if name not in own]
-    return joined.selectExpr(*map(quoted, own + added))
+        rows, lookup = _salted(rows, lookup, keys)
+        keys.append("_salt")
+    renamed = {name: f"_lookup_{number}" for number, name in enumerate(keys)}
+    equals = "<=>" if nulls_match else "="
+    condition = " AND ".join(f"{quoted(own)} {equals} {other}" for own, other in renamed.items())
+    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop("_salt", *renamed.values())
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -53,8 +60,8 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t").index(prefix)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Shuffle join in which each heavy key is spread over tasks in proportion to its rows.
+def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Add a `_salt` that splits each heavy key in proportion to its rows, and copies its lookups.
 
     The salt is the input partition's number. Unlike a hash of the row it separates exact copies,
     and unlike a random number it is the same when a lost task is rerun.
@@ -62,13 +69,14 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     heavy = F.broadcast(_heavy_keys(rows, keys))
     pieces = F.coalesce("_pieces", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         flagged = side.join(heavy, F.struct(*keys) == F.col("_heavy"), "left")
         return flagged.withColumn("_salt", salt).drop("_heavy", "_pieces")
 
-    spread = salted(rows, F.spark_partition_id() % pieces)
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return (
+        with_salt(rows, F.spark_partition_id() % pieces),
+        with_salt(lookup, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
 
 
 def _heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

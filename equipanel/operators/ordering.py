@@ -8,6 +8,7 @@ split further. The cuts are approximate, but they only balance the work: results
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -29,8 +30,8 @@ def with_order(df: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
     Adds `rank` (ties share it and leave a gap), `position` (1 to `group_size`, ties in any order)
     and `group_size`. Nulls in `by` form groups of their own.
     """
-    banded = _banded(df, by, value)
-    return _placed(banded, _offsets(banded)).drop("_group", *_HELPERS)
+    banded = _banded(df, value)
+    return _placed(banded, _offsets(banded, by), by).drop(*_HELPERS)
 
 
 def with_rank(df: DataFrame, by: Sequence[str], score: str) -> DataFrame:
@@ -46,14 +47,14 @@ def order_statistics(
     Positions count from 1 in ascending order and are expressions over `group_size`. Only the
     bands that hold one of them are shuffled and sorted.
     """
-    banded = _banded(df.select(*by, value), by, F.col(value))
+    banded = _banded(df.select(*by, value), F.col(value))
     first, last = F.col("_before_piece") + 1, F.col("_before_piece") + F.col("_size")
     is_wanted = F.exists(F.array(*positions.values()), lambda at: at.between(first, last))
     found = [
         F.max(F.when(F.col("position") == at, F.col(value))).alias(name)
         for name, at in positions.items()
     ]
-    return _placed(banded, _offsets(banded).where(is_wanted)).groupBy(*by).agg(*found)
+    return _placed(banded, _offsets(banded, by).where(is_wanted), by).groupBy(*by).agg(*found)
 
 
 def first_per_group(
@@ -68,32 +69,31 @@ def first_per_group(
     return df.withColumn(place, number).where(F.col(place) <= k)
 
 
-def _banded(df: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
+def _banded(df: DataFrame, value: Column) -> DataFrame:
     """Pin the rows, so that every pass sees the same values, and give each its band and piece."""
     n_bands = _BANDS_PER_TASK * shuffle_partitions(df.sparkSession)
     # Adding zero turns -0.0 into 0.0, which a binary search would tell apart.
     pinned = checkpointed(df.withColumns({"_value": value + 0.0, "_piece": F.spark_partition_id()}))
     shares = [step / n_bands for step in range(1, n_bands)]
-    cuts = sorted(set(pinned.approxQuantile("_value", shares, 0.25 / n_bands))) or [0.0]
-    edges = {-math.inf, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)}
-    banded = Bucketizer(splits=sorted(edges), inputCol="_value", outputCol="_band").transform(pinned)
-    is_cut = F.array_contains(constant(cuts, "array<double>"), F.col("_value"))
-    return banded.withColumns(
-        {
-            "_group": F.struct(*by) if by else F.lit(0),
-            "_band": F.col("_band").cast("int"),
-            "_piece": F.when(is_cut, F.col("_piece") % n_bands).otherwise(0),
-        }
+    cuts = Counter(pinned.approxQuantile("_value", shares, 0.25 / n_bands) or [0.0])
+    edges = sorted({-math.inf, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
+    # A value that is several of the quantiles is that many bands' worth of rows.
+    pieces = constant([cuts[edge] or 1 for edge in edges], "array<int>")
+    band = F.col("_band").cast("int")
+    return (
+        Bucketizer(splits=edges, inputCol="_value", outputCol="_band")
+        .transform(pinned)
+        .withColumns({"_band": band, "_piece": F.col("_piece") % F.get(pieces, band)})
     )
 
 
-def _offsets(banded: DataFrame) -> DataFrame:
+def _offsets(banded: DataFrame, by: Sequence[str]) -> DataFrame:
     """The size of every piece and the number of its group's rows that come before it."""
-    group = Window.partitionBy("_group")
+    group = Window.partitionBy(*by)
     earlier_bands = group.orderBy("_band").rangeBetween(Window.unboundedPreceding, -1)
     up_to_piece = group.orderBy("_band", "_piece")
     size = F.sum("_size")
-    sizes = banded.groupBy("_group", "_band", "_piece").agg(F.count("*").alias("_size"))
+    sizes = banded.groupBy(*by, "_band", "_piece").agg(F.count("*").alias("_size"))
     return sizes.withColumns(
         {
             "_before_band": F.coalesce(size.over(earlier_bands), F.lit(0)),
@@ -103,10 +103,10 @@ def _offsets(banded: DataFrame) -> DataFrame:
     )
 
 
-def _placed(banded: DataFrame, offsets: DataFrame) -> DataFrame:
-    piece = ["_group", "_band", "_piece"]
+def _placed(banded: DataFrame, offsets: DataFrame, by: Sequence[str]) -> DataFrame:
+    piece = ["_band", "_piece", *by]
     within = Window.partitionBy(*piece).orderBy("_value")
-    return lookup_join(banded, checkpointed(offsets), piece).withColumns(
+    return lookup_join(banded, checkpointed(offsets), piece, nulls_match=True).withColumns(
         {
             "rank": F.col("_before_band") + F.rank().over(within),
             "position": F.col("_before_piece") + F.row_number().over(within),

@@ -58,11 +58,9 @@ def merge_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     newest_first = [F.desc("released_at"), F.desc("revision_id")]
     winners = checkpointed(first_per_group(versions, FIGURE_KEY, newest_first, 1).select(*columns))
 
-    # As a struct, the key matches on null breakdown labels too.
-    figure = F.struct(*FIGURE_KEY).alias("figure")
-    unrevised = stored.where("revision_id IS NULL").select("*", figure)
-    kept = lookup_join(unrevised, winners.select(figure), "figure", "left_anti")
-    return kept.select(*columns).unionByName(winners)
+    unrevised, revised = stored.where("revision_id IS NULL"), winners.select(*FIGURE_KEY)
+    kept = lookup_join(unrevised, revised, FIGURE_KEY, "left_anti", nulls_match=True)
+    return kept.unionByName(winners)
 
 
 def released_values(revisions: DataFrame) -> DataFrame:

@@ -120,11 +120,10 @@ def minmax_normalize(
 ) -> DataFrame:
     """Add `norm`: any column scaled within any groups, by the same rules as an indicator."""
     x = finite_or_null(F.col(column))
-    grouped = df.withColumn("_group", F.struct(*by))
-    ranges = grouped.groupBy("_group").agg(F.min(x).alias("min_x"), F.max(x).alias("max_x"))
-    ranged = lookup_join(grouped, checkpointed(ranges), "_group")
+    ranges = df.groupBy(*by).agg(F.min(x).alias("min_x"), F.max(x).alias("max_x"))
+    ranged = lookup_join(df, checkpointed(ranges), by, nulls_match=True)
     norm = scaled(x, F.lit(not higher_is_better))
-    return ranged.withColumn("norm", norm).drop("_group", "min_x", "max_x")
+    return ranged.withColumn("norm", norm).drop("min_x", "max_x")
 
 
 def _scored_by(catalog: Catalog, scoring: str) -> Column:

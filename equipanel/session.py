@@ -8,11 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-_DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -23,20 +20,32 @@ _DEFAULTS = {
 _ONE_MACHINE = {
     "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Lets files of a few megabytes spread over all cores.
     "spark.sql.files.openCostInBytes": "256k",
 }
 
+# These yield to whatever the cluster or `spark-submit` sets.
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Lets a task write its few indicators side by side instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
 
 def get_session(cores: int | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session: on `cores` local cores, or else wherever `spark-submit` points."""
-    settings = dict(_DEFAULTS)
+    settings = dict(_AT_START)
     if cores:
         settings |= _ONE_MACHINE
         settings |= {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     settings |= conf or {}
-    return SparkSession.builder.appName("equipanel").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName("equipanel").config(map=settings).getOrCreate()
+    for name, value in _UNLESS_SET.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

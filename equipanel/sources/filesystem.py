@@ -3,6 +3,7 @@
 They go through the session's Hadoop client, so paths and credentials are the same as for reads.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,12 +45,12 @@ def absolute(spark: SparkSession, path: str) -> str:
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `uri` of every file that Spark listed for a scan, including empty ones, which it skips.
 
-    This is `inputFiles()` as a table, without carrying the names through Python.
+    The names come from the listing that planning the scan has made anyway. They are fetched in one
+    call, where `inputFiles()` would make one per file.
     """
-    spark, java = scan.sparkSession, scan.sparkSession._jvm
-    names = java.java.util.Arrays.asList(scan._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(names, java.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listing.toDF(), spark).toDF("uri")
+    spark = scan.sparkSession
+    names = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    return spark.createDataFrame(pa.table({"uri": pa.array(names.splitlines(), pa.string())}))
 
 
 def _open(spark: SparkSession, path: str):

@@ -40,8 +40,9 @@ def read_store(spark: SparkSession, path: str, schema: StructType = OBSERVATIONS
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"No observations at {path}: run the harmonize stage first.")
     streamed = StreamedStore(path)
-    rows = streamed.read(spark) if streamed.exists(spark) else spark.read.schema(schema).parquet(path)
-    return rows.select(*schema.names)
+    if streamed.exists(spark):
+        return streamed.read(spark).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_indicators(spark: SparkSession, path: str, ids: Sequence[str]) -> DataFrame:
@@ -61,7 +62,7 @@ def scan_indicators(
     if folders:
         stored = {unquote(name.removeprefix(_PARTITION)) for name in folders}
     else:
-        stored = set(rows.agg(F.collect_set("indicator_id")).first()[0])
+        stored = {row.indicator_id for row in rows.select("indicator_id").distinct().collect()}
     for absent in sorted(set(ids) - stored):
         log.warning("Indicator %s is absent from %s and is skipped.", absent, path)
     return rows, stored & set(ids)

@@ -27,7 +27,7 @@ _ODD_NAMES = [
     "back\\slash\\",
     "NA",
     "Côte",
-    "Côte",
+    "Co\u0302te",
     "COTES",
     "x",
     "\U00020000 Isle",
@@ -48,7 +48,7 @@ _BREAKDOWNS = [
 ]
 _CELLS = [
     *"88.5|+88.5|.5|5.|1e1|1E-2|-0|inf|-Infinity|+INF|2015.5|2020.0|-0.9|3e9".split("|"),
-    *"..|NA|NaN|<5|88,5|88.5%|1d|1f|1_000|0x10|1e|.|+|+-1|2019/20||٣| 5".split("|"),
+    *"..|NA|NaN|<5|88,5|88.5%|1d|1f|1_000|0x10|1e|.|+|+-1|2019/20||٣|\u00a05".split("|"),
     " 7 ",
     "\t7\n",
     " ",

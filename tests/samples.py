@@ -48,7 +48,7 @@ PANEL_INDEX = [
 ]
 
 BANK_CSV = (
-    '﻿"Data Source","Sample",\r\n\r\n"Last Updated Date","2025-01-01",\r\n\r\n'
+    '\ufeff"Data Source","Sample",\r\n\r\n"Last Updated Date","2025-01-01",\r\n\r\n'
     '"Country Name","Country Code","Indicator Name","Indicator Code","2019","2020",\r\n'
     '"Aland","AAA","Completion","SE.PRM.CMPT.ZS","88.5","90",\r\n'
     '"Cland, Rep.","CCC","Completion","SE.PRM.CMPT.ZS","..","50",\r\n'

@@ -5,7 +5,6 @@ import sys
 import pytest
 
 from equipanel.cli import named_queries
-from tests.awkward_tables import write_awkward_tables
 from tests.comparison import assert_same_table, run_sql
 
 CASES = [
@@ -15,11 +14,6 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def awkward_tables(tmp_path_factory) -> str:
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-
-
 @pytest.mark.parametrize(("query", "statement"), CASES)
 def test_on_sample_tables(spark, sample_tables, query, statement):
     expected = run_sql(statement, sample_tables)
