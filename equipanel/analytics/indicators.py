@@ -1,6 +1,6 @@
 """Views across indicators: the analyst's panel, parities, correlations and distributions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipanel.analytics.series import finite_figures
@@ -31,15 +31,20 @@ def indicator_panel(
     return means.join(countries, "country_iso3").select(*CODE_YEAR, "name_short", *columns)
 
 
+def parity_side() -> Column:
+    """1 or 2 for a row of the first or second of its breakdown's `PARITY_GROUPS`."""
+    sides = F.try_element_at(constant(PARITY_GROUPS, "map<string,array<string>>"), "disagg_type")
+    return F.array_position(sides, F.col("disagg_value"))
+
+
 def breakdown_parity(
     observations: DataFrame, catalog: Catalog, countries: DataFrame, years: Years = REPORT_YEARS
 ) -> DataFrame:
     """The ratio of two groups' mean values, wherever a breakdown reports both."""
-    sides = F.try_element_at(constant(PARITY_GROUPS, "map<string,array<string>>"), "disagg_type")
     means = (
         finite_figures(observations, catalog, years)
         .where(F.col("disagg_type").isin(*PARITY_GROUPS))
-        .withColumn("side", F.array_position(sides, F.col("disagg_value")))
+        .withColumn("side", parity_side())
         .groupBy(*SERIES_KEY, "year", "disagg_type")
         .agg(
             F.expr("avg(value) FILTER (WHERE side = 1) AS group_value"),

@@ -45,8 +45,9 @@ def one_edit_apart(unknown: DataFrame, known: DataFrame) -> DataFrame:
         return distinct.select("fold", F.explode(F.concat(*keys)).alias("key"))
 
     targets = keyed(known, changed, F.array(F.xxhash64(text))).toDF("known_fold", "key")
-    met = keyed(unknown, changed, lengthened, shortened).join(targets, "key").drop("key").distinct()
-    return met.where(F.levenshtein("fold", "known_fold", 1) == 1)
+    # Spark's size estimate ignores that a text has many keys, so it must not pick a broadcast.
+    met = keyed(unknown, changed, lengthened, shortened).join(targets.hint("merge"), "key")
+    return met.drop("key").distinct().where(F.levenshtein("fold", "known_fold", 1) == 1)
 
 
 def suggest_aliases(observations: DataFrame, aliases: DataFrame) -> DataFrame:

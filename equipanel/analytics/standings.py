@@ -5,14 +5,14 @@ Ranks start at 1 for the highest score; scores that agree to nine decimals share
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equipanel.analytics.variants import index_weight_schemes
 from equipanel.catalog import Catalog, Weights
 from equipanel.functions.numbers import array_median, denoised
 from equipanel.functions.vectors import sum_slots
-from equipanel.operators.ordering import with_order, with_rank
+from equipanel.operators.ordering import percentile_weight, with_order, with_rank
 from equipanel.operators.scoring import MIN_BUCKETS, country_scores
 from equipanel.schema import CODE_YEAR, KEY
 
@@ -104,7 +104,7 @@ def index_inequality(observations: DataFrame, catalog: Catalog, countries: DataF
     """
     score = F.col("inequity_index")
     scores = regional_scores(observations, catalog, countries).select("year", "region_code", score)
-    sums = {name: score * _percentile_weight(share) for name, share in _PERCENTILES.items()}
+    sums = {name: score * percentile_weight(share) for name, share in _PERCENTILES.items()}
     sums["differences"] = score * F.expr("2 * position - group_size - 1")
     regions = (
         with_order(scores, ["year"], score)
@@ -176,9 +176,3 @@ def leave_one_bucket_out(
         denoised(F.expr("avg(score) FILTER (WHERE is_kept)")).alias("mean_score_shift"),
         denoised(F.expr("avg(rank) FILTER (WHERE is_kept)")).alias("mean_rank_shift"),
     )
-
-
-def _percentile_weight(share: float) -> Column:
-    """A row's part in the percentile interpolated at position 1 + share * (n - 1)."""
-    target = 1 + share * (F.col("group_size") - 1)
-    return F.greatest(1 - F.abs(F.col("position") - target), F.lit(0.0))

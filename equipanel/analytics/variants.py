@@ -33,9 +33,9 @@ def index_weight_schemes(
         for name, weights in sorted(schemes.items())
     ]
     each_scheme = F.inline(constant(weighted, "array<struct<scheme:string,weights:array<double>>>"))
-    profiles = scoring.require_min_buckets(scoring.bucket_profiles(observations, catalog, countries))
-    scored = scoring.weighted_index(profiles.select(*KEY, "scores", each_scheme), catalog)
-    return scored.select("scheme", *KEY, "inequity_index")
+    profiles = scoring.bucket_profiles(observations, catalog, countries)
+    entries = scoring.require_min_buckets(profiles).select(*KEY, "scores", each_scheme)
+    return scoring.weighted_index(entries, catalog).select("scheme", *KEY, "inequity_index")
 
 
 def index_robust_bounds(
@@ -134,7 +134,8 @@ def index_vintages(
         return with_measure(stored.unionByName(released.drop("revision_id")), catalog)
 
     # Redeliveries cannot move a minimum or maximum, so only the means need them removed.
-    ranges = indicator_ranges(all_editions(messages), countries, _EDITION).drop("n_rows", "n_finite")
+    ranges = indicator_ranges(all_editions(messages), countries, _EDITION)
+    ranges = ranges.select(*_EDITION, "min_x", "max_x")
     calendar = checkpointed(_current_editions(revisions, catalog).join(ranges, list(_EDITION)))
     tallies = (
         filter_years(all_editions(without_redeliveries(messages)), *years)

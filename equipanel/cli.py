@@ -188,7 +188,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, parents=parents)
+        name = action.__name__.lstrip("_")
+        added = commands.add_parser(name, help=action.__doc__, parents=parents)
         added.set_defaults(command=action)
         return added
 

@@ -21,7 +21,7 @@ def constant_rows(spark: SparkSession, generator: Column) -> DataFrame:
 
 
 def constant_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
-    """A handful of rows, such as a model's coefficients, as a frame that needs no Python task."""
+    """A few rows, such as a model's coefficients, as a frame; missing last fields are null."""
     records = [dict(zip(schema.names, row)) for row in rows]
     return constant_rows(spark, F.inline(constant(records, f"array<{schema.simpleString()}>")))
 

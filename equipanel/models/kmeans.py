@@ -28,7 +28,8 @@ def kmeans(
     numbered from 1 by descending level, and there are fewer than `k` only if there are fewer
     distinct points. `points` is read once per pass.
     """
-    ordered = with_order(points, [], sum_slots("point[{i}]", dims))
+    level = sum_slots("point[{i}]", dims)
+    ordered = with_order(points.withColumn("world", F.lit(0)), ["world"], level)
     start = ordered.withColumn("cluster", F.expr(f"(rank - 1) * {k:d} DIV group_size"))
     centres = [group.mean for group in _groups(start.withColumn("was", F.lit(None)), dims)]
     if not centres:
@@ -45,7 +46,8 @@ def kmeans(
         means = [group.mean for group in groups]
         extra = _farthest(points, means) if len(means) < k else []
         is_regular = len(means) == len(centres) and not extra
-        previous, centres = centres if is_regular else None, means + extra
+        previous = centres if is_regular else None
+        centres = means + extra
     raise RuntimeError(f"k-means kept losing clusters for {max_passes} passes.")
 
 

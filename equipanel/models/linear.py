@@ -1,5 +1,7 @@
 """Small ridge regressions, several at once, from one aggregation of their normal equations."""
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +9,6 @@ from pyspark.sql import functions as F
 from equipanel.functions.literals import constant
 from equipanel.functions.vectors import per_slot, sum_slots
 
-Coefficients = list[list[float]]
-
 
 def triangle(template: str, size: int) -> Column:
     """The lower triangle of a symmetric matrix of SQL expressions over `{i}` and `{j}`."""
@@ -23,25 +23,33 @@ def symmetric(lower: list[list[float | None]]) -> np.ndarray:
     return matrix
 
 
-def fit_ridge(examples: DataFrame, n_models: int, n_features: int, penalty: float) -> Coefficients:
-    """Fit `target` on the array `features`, separately for each `model` from 0 to `n_models - 1`.
-
-    The penalty pulls coefficients to 0, which is also what a model without examples gets. They are
-    rounded, so that the order of summation does not show in predictions.
-    """
-    sums = examples.groupBy("model").agg(
-        triangle("sum(features[{i}] * features[{j}])", n_features),
-        per_slot("sum(features[{i}] * target)", n_features),
-    )
-    coefficients = np.zeros((n_models, n_features))
-    for model, gram, moments in sums.collect():
-        penalized = symmetric(gram) + penalty * np.eye(n_features)
-        coefficients[model] = np.linalg.solve(penalized, moments)
-    return coefficients.round(9).tolist()
-
-
-def with_fitted(rows: DataFrame, coefficients: Coefficients, n_features: int) -> DataFrame:
-    """Add `fitted`: each row's `features` times the coefficients of its `model`."""
-    own = F.get(constant(coefficients, "array<array<double>>"), "model")
-    fitted = sum_slots("features[{i}] * coefficients[{i}]", n_features)
-    return rows.withColumn("coefficients", own).withColumn("fitted", fitted).drop("coefficients")
+@dataclass(frozen=True)
+class Ridge:
+    """Linear models of a row's `features` array, with a row of coefficients per `model` number."""
+
+    coefficients: np.ndarray
+
+    @classmethod
+    def fit(
+        cls, examples: DataFrame, n_models: int, n_features: int, penalty: float = 0.1
+    ) -> "Ridge":
+        """Fit each model to the `target` of its examples.
+
+        The penalty pulls coefficients to 0, which is also what a model without examples gets.
+        They are rounded, so that the order of summation does not show in predictions.
+        """
+        sums = examples.groupBy("model").agg(
+            triangle("sum(features[{i}] * features[{j}])", n_features),
+            per_slot("sum(features[{i}] * target)", n_features),
+        )
+        coefficients = np.zeros((n_models, n_features))
+        for model, gram, moments in sums.collect():
+            penalized = symmetric(gram) + penalty * np.eye(n_features)
+            coefficients[model] = np.linalg.solve(penalized, moments)
+        return cls(coefficients.round(9))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `fitted` value."""
+        own = F.get(constant(self.coefficients.tolist(), "array<array<double>>"), "model")
+        fitted = sum_slots("features[{i}] * own[{i}]", self.coefficients.shape[1])
+        return rows.withColumn("own", own).withColumn("fitted", fitted).drop("own")

@@ -11,14 +11,13 @@ from equipanel.catalog import Catalog
 from equipanel.functions.literals import constant
 from equipanel.functions.numbers import clamp
 from equipanel.functions.vectors import per_slot, sum_slots
-from equipanel.models.linear import fit_ridge, with_fitted
+from equipanel.models.linear import Ridge
 from equipanel.operators.scoring import country_scores
 from equipanel.schema import CODE_YEAR, INDEX_YEARS
 from equipanel.session import checkpointed
 
 # Each year of distance multiplies the weight of a score by this.
 _YEARLY_DECAY = 0.6
-_PENALTY = 0.1
 
 
 def impute_bucket_scores(
@@ -42,7 +41,8 @@ def impute_bucket_scores(
     described = checkpointed(_with_surroundings(cells.withColumn("typical", typical)))
 
     examples = described.where("known IS NOT NULL").selectExpr("*", "known - guess AS target")
-    return with_fitted(described, fit_ridge(examples, slots, 4, _PENALTY), 4).select(
+    model = Ridge.fit(examples, n_models=slots, n_features=4)
+    return model.apply(described).select(
         *CODE_YEAR,
         F.get(catalog.bucket_names(), "model").alias("bucket"),
         "observed",
@@ -107,8 +107,9 @@ def nowcast_index(
     described = checkpointed(_with_track_record(past, len(catalog.buckets), year))
 
     examples = described.where(F.col("next_year") < year)
-    coefficients = fit_ridge(examples.selectExpr("*", "next_index - guess AS target"), 1, 5, _PENALTY)
-    return with_fitted(described.where(F.col("next_year") == year), coefficients, 5).select(
+    examples = examples.selectExpr("*", "next_index - guess AS target")
+    model = Ridge.fit(examples, n_models=1, n_features=5)
+    return model.apply(described.where(F.col("next_year") == year)).select(
         "country_iso3",
         F.col("year").alias("last_year"),
         F.col("inequity_index").alias("last_index"),

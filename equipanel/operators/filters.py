@@ -16,9 +16,9 @@ def filter_years(df: DataFrame, start: int, end: int) -> DataFrame:
 
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows in which any of the columns is null or NaN. Unlike `dropna`, this reaches scans."""
-    types = dict(df.dtypes)
+    floating = [name for name, kind in df.dtypes if name in columns and kind in ("float", "double")]
     tests = [f"{quoted(name)} IS NOT NULL" for name in columns]
-    tests += [f"NOT isnan({quoted(name)})" for name in columns if types[name] in ("float", "double")]
+    tests += [f"NOT isnan({quoted(name)})" for name in floating]
     return df.where(" AND ".join(tests)) if tests else df
 
 

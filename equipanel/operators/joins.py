@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,7 +87,6 @@ def _heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """
     tasks = shuffle_partitions(rows.sparkSession)
     counts = rows.select(*keys).sample(_PROFILED_SHARE, seed=0).groupBy(*keys).count()
-    top = counts.orderBy(F.desc("count")).limit(tasks)
-    share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    pieces = F.ceil(share * tasks).cast("int")
-    return checkpointed(top.select(F.struct(*keys).alias("_heavy"), pieces.alias("_pieces")))
+    top = checkpointed(counts.orderBy(F.desc("count")).limit(tasks))
+    pieces = F.ceil(F.col("count") * tasks / top.agg(F.sum("count")).first()[0]).cast("int")
+    return top.select(F.struct(*keys).alias("_heavy"), pieces.alias("_pieces"))

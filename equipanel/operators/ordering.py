@@ -39,6 +39,15 @@ def with_rank(df: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     return with_order(df, by, 0 - comparable(F.col(score))).drop("position", "group_size")
 
 
+def percentile_weight(share: float) -> Column:
+    """After `with_order`, a row's part in the percentile at position 1 + share * (n - 1).
+
+    Summing values under these weights interpolates linearly between the two nearest.
+    """
+    target = 1 + share * (F.col("group_size") - 1)
+    return F.greatest(1 - F.abs(F.col("position") - target), F.lit(0.0))
+
+
 def order_statistics(
     df: DataFrame, by: Sequence[str], value: str, positions: Mapping[str, Column]
 ) -> DataFrame:

@@ -3,13 +3,13 @@
 Scores that agree to nine decimals tie. Ties go to the smaller code, then the smaller name.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipanel.functions.numbers import comparable
 from equipanel.operators.filters import year_slice
 from equipanel.operators.ordering import first_per_group
-from equipanel.schema import INDEX, INDEX_YEARS, Years
+from equipanel.schema import INDEX_YEARS, Years
 from equipanel.session import checkpointed
 
 
@@ -27,12 +27,9 @@ def default_year(index: DataFrame, preferred: Years = INDEX_YEARS) -> int | None
 
 def year_menu(index: DataFrame, preferred: Years = INDEX_YEARS) -> DataFrame:
     """The years on offer, numbered from the earliest, with the default one marked."""
-    return distinct_years(index).select(
-        "year",
-        F.row_number().over(Window.orderBy("year")).alias("place"),
-        "n_rows",
-        (F.col("year") == default_year(index, preferred)).alias("is_default"),
-    )
+    is_default = (F.col("year") == default_year(index, preferred)).alias("is_default")
+    years = _numbered(distinct_years(index), [F.col("year")])
+    return years.select("year", "place", "n_rows", is_default)
 
 
 def top_k(index: DataFrame, year: int, k: int = 10) -> DataFrame:
@@ -59,9 +56,8 @@ def top_and_bottom(index: DataFrame, k: int = 10) -> DataFrame:
 
 def recent_best(index: DataFrame, k: int = 10) -> DataFrame:
     """The `k` best rows of the latest year, continued with earlier years if it has fewer."""
-    order = [F.desc("year"), *_best_first()]
-    place = F.row_number().over(Window.orderBy(*order))
-    return index.orderBy(*order).limit(k).select(place.alias("place"), *INDEX.names)
+    order = [-F.col("year"), *_best_first()]
+    return _numbered(index.orderBy(*order).limit(k), order)
 
 
 def latest_per_country(
@@ -72,10 +68,15 @@ def latest_per_country(
 
 
 def _best_first() -> list[Column]:
-    score = comparable(F.col("inequity_index"))
-    return [score.desc(), F.asc("country_iso3"), F.asc("country_name")]
+    return [-comparable(F.col("inequity_index")), F.col("country_iso3"), F.col("country_name")]
 
 
 def _worst_first() -> list[Column]:
-    score = comparable(F.col("inequity_index"))
-    return [score.asc(), F.desc("country_iso3"), F.desc("country_name")]
+    return [key.desc() for key in _best_first()]
+
+
+def _numbered(few: DataFrame, ascending: list[Column]) -> DataFrame:
+    """Put `place` before the rows of a short list, such as the years or a top ten."""
+    entry = F.struct(*ascending, F.struct(*few.columns).alias("row"))
+    listed = few.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return listed.select(F.posexplode("entries")).selectExpr("pos + 1 AS place", "col.row.*")

@@ -5,12 +5,14 @@ restores the publisher's headers, keeps the catalog's indicators and applies tha
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipanel.catalog import Catalog
 from equipanel.operators import layouts, tidy
+from equipanel.operators.reshape import union_indicators
 
 _BANK = {"country_name": layouts.BANK_NAME, "country_code": layouts.BANK_CODE}
 _PORTAL = {
@@ -25,6 +27,28 @@ _PLAIN = {"country": "Country", "code": "Code"}
 _LONG = {"location_name": "LOCATION_NAME", "ref_area": "REF_AREA", "time_period": "TIME_PERIOD"}
 
 
+class StagedSheets(NamedTuple):
+    """One table per layout, under the names that staging gives them."""
+
+    raw_bank_wide: DataFrame
+    raw_portal_wide: DataFrame
+    raw_plain_wide: DataFrame
+    raw_long: DataFrame
+
+
+def staged_observations(
+    sheets: StagedSheets, catalog: Catalog, aliases: DataFrame | None
+) -> DataFrame:
+    """The observations of all four layouts."""
+    parts = [
+        bank_observations(sheets.raw_bank_wide, catalog),
+        portal_observations(sheets.raw_portal_wide, catalog, aliases),
+        plain_observations(sheets.raw_plain_wide, catalog),
+        long_observations(sheets.raw_long, catalog),
+    ]
+    return union_indicators(parts)
+
+
 def year_columns(sheet: DataFrame) -> list[str]:
     """The columns named `y` and exactly four digits."""
     return [name for name in sheet.columns if name[:1] == "y" and layouts.is_year_header(name[1:])]

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from equipanel.operators import staged
-from equipanel.operators.reshape import union_indicators
 from equipanel.operators.sheets import sheet_layouts
-from equipanel.plans.harmonize import audit_landing, harmonize, harmonize_format
+from equipanel.plans.harmonize import audit_landing, harmonize, harmonize_format, harmonize_sheets
 from equipanel.queries import shared_sql as sql
 from equipanel.session import scratch_folder
 from equipanel.sources import landing
-from equipanel.sources.store import scan_indicators, write_indicators
 from equipanel.sources.tables import Tables
 
 
@@ -46,7 +44,8 @@ def _harmonize_format(tables: Tables, file_format: str, aliases: DataFrame | Non
 def detect_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The layout of each readable CSV file and workbook, and the columns that will be used."""
     tables = Tables(spark, tables_dir)
-    return sheet_layouts(landing.decode_formats(tables.landing_files, tables.catalog, "csv", "xlsx"))
+    blocks = landing.decode_formats(tables.landing_files, tables.catalog, "csv", "xlsx")
+    return sheet_layouts(blocks)
 
 
 def audit_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +141,8 @@ TIDY_PLAIN_WIDE_SQL = _observations_sql(_cells_sql("raw_plain_wide"), "code", "c
 def tidy_portal_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged portal sheet as observations, with codes looked up by name."""
     tables = Tables(spark, tables_dir)
-    return staged.portal_observations(tables.read("raw_portal_wide"), tables.catalog, tables.aliases)
+    sheet = tables.read("raw_portal_wide")
+    return staged.portal_observations(sheet, tables.catalog, tables.aliases)
 
 
 _PORTAL_CELLS = f"""
@@ -185,17 +185,8 @@ TIDY_PORTAL_BREAKDOWNS_SQL = _observations_sql(
 def harmonize_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observation store made from all four staged sheets."""
     tables = Tables(spark, tables_dir)
-    catalog = tables.catalog
-    parts = [
-        staged.bank_observations(tables.read("raw_bank_wide"), catalog),
-        staged.portal_observations(tables.read("raw_portal_wide"), catalog, tables.aliases),
-        staged.plain_observations(tables.read("raw_plain_wide"), catalog),
-        staged.long_observations(tables.read("raw_long"), catalog),
-    ]
     store_path = scratch_folder(spark, "observations")
-    write_indicators(union_indicators(parts), store_path)
-    stored, _ = scan_indicators(spark, store_path, catalog.ids)
-    return stored
+    return harmonize_sheets(tables.staged_sheets, store_path, tables.catalog, tables.aliases)
 
 
 HARMONIZE_STAGED_SQL = " UNION ALL ".join(

@@ -35,7 +35,9 @@ def match_free_form_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country behind each name in the portal sheet, even if reordered, official or misspelt."""
     tables = Tables(spark, tables_dir)
     sheet = tables.read("raw_portal_wide")
-    return free_names.match_free_form_names(sheet, "geo_area_name", tables.aliases, tables.countries)
+    return free_names.match_free_form_names(
+        sheet, "geo_area_name", tables.aliases, tables.countries
+    )
 
 
 def suggest_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equipanel.analytics import quality, sampling
+from equipanel.analytics import evidence, quality, sampling
+from equipanel.operators.staged import StagedSheets
 from equipanel.plans import validate
 from equipanel.queries import shared_sql as sql
 from equipanel.queries.shared_sql import BY_CODE, BY_NAME
@@ -10,8 +11,6 @@ from equipanel.schema import KEY
 from equipanel.session import scratch_folder
 from equipanel.sources.tables import Tables
 
-_STAGED_SHEETS = ("raw_bank_wide", "raw_portal_wide", "raw_plain_wide", "raw_long")
-
 
 def validate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observations that break a rule, as quarantined, with the first rule broken."""
@@ -38,8 +37,7 @@ VALIDATE_OBSERVATIONS_SQL = f"""
 
 def unparsed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The kinds of text in the staged sheets that silently become missing values."""
-    tables = Tables(spark, tables_dir)
-    return quality.unparsed_cells({name: tables.read(name) for name in _STAGED_SHEETS})
+    return quality.unparsed_cells(Tables(spark, tables_dir).staged_sheets._asdict())
 
 
 _VALUE_CELLS = " UNION ALL ".join(
@@ -47,7 +45,7 @@ _VALUE_CELLS = " UNION ALL ".join(
     SELECT '{name}' AS source_table, indicator_id, cell
     FROM {name} UNPIVOT (cell FOR header IN (COLUMNS('^(y[0-9]{{4}}|obs_value)$')))
     """
-    for name in _STAGED_SHEETS
+    for name in StagedSheets._fields
 )
 UNPARSED_CELLS_SQL = f"""
     SELECT source_table, indicator_id, regexp_replace(cell, '[0-9]+', '9', 'g') AS pattern,
@@ -118,6 +116,43 @@ INDEX_EXCLUSIONS_SQL = f"""
 """
 
 
+def index_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each index value rests on imputed, estimated or unscalable figures."""
+    return evidence.index_evidence(*Tables(spark, tables_dir).panel)
+
+
+INDEX_EVIDENCE_SQL = f"""
+    WITH weighted AS (
+        SELECT *, 1 / n_buckets / count(*) OVER (PARTITION BY {BY_NAME}, bucket) AS weight
+        FROM {sql.scored()} JOIN {sql.index(BY_NAME)} USING ({BY_NAME})
+    )
+    SELECT {BY_NAME}, n_buckets, count(*) AS n_rows,
+        sum(if(is_imputed OR obs_status = 'I', weight, 0)) AS imputed_share,
+        sum(if(obs_status IN ('E', 'P'), weight, 0)) AS estimated_share,
+        sum(if(low < high, 0, weight)) AS unscaled_share
+    FROM weighted GROUP BY ALL
+"""
+
+
+def range_setters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The countries whose extreme figures set each indicator's scale for everyone."""
+    return evidence.range_setters(*Tables(spark, tables_dir).panel)
+
+
+RANGE_SETTERS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT indicator_id, '{side}' AS side, setter AS country_iso3, {end}(x) AS bound,
+        {end}(x) FILTER (code != setter) AS next_bound
+    FROM (
+        SELECT indicator_id, x, country_iso3 AS code,
+            first(code) OVER (PARTITION BY indicator_id ORDER BY x {direction}, code) AS setter
+        FROM {sql.measured()} WHERE x IS NOT NULL
+    ) GROUP BY indicator_id, setter
+    """
+    for side, end, direction in [("low", "min", "ASC"), ("high", "max", "DESC")]
+)
+
+
 def audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty random observations per indicator and year, the same ones on every run."""
     return sampling.audit_sample(*Tables(spark, tables_dir).panel)

@@ -142,13 +142,10 @@ def breakdown_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BREAKDOWN_PARITY_SQL = f"""
-    WITH sides (disagg_type, one, other) AS (
-        VALUES ('sex', 'female', 'male'), ('location', 'rural', 'urban'),
-            ('wealth', 'poorest', 'richest'), ('disability', 'disabled', 'not_disabled')
-    ), means AS (
+    WITH means AS (
         SELECT {_SERIES}, year, disagg_type, avg(value) FILTER (disagg_value = one) AS group_value,
             avg(value) FILTER (disagg_value = other) AS other_value
-        FROM {sql.measured()} JOIN sides USING (disagg_type)
+        FROM {sql.measured()} JOIN {sql.PARITY_GROUPS} USING (disagg_type)
         WHERE isfinite(value) AND year BETWEEN 2010 AND 2024 GROUP BY {_SERIES}, year, disagg_type
     )
     SELECT *, group_value / nullif(other_value, 0) AS parity, 1 - abs(parity - 1) AS goodness

@@ -3,6 +3,8 @@
 from equipanel.catalog import DEFAULT_CATALOG
 from equipanel.schema import FIGURE_KEY, OBSERVATIONS
 
+BY_NAME = "country_iso3, country_name, year"
+BY_CODE = "country_iso3, year"
 OBSERVATION_COLUMNS = ", ".join(OBSERVATIONS.names)
 FIGURE = ", ".join(FIGURE_KEY)
 STANDARD_IDS = ", ".join(f"'{name}'" for name in DEFAULT_CATALOG.ids)
@@ -12,6 +14,11 @@ HAS_VALUE = "(value IS NOT NULL AND NOT isnan(value))"
 VALUE_OR_NULL = "CASE WHEN NOT isnan(value) THEN value END"
 NAMES_A_FIGURE = "country_iso3 IS NOT NULL AND year IS NOT NULL"
 
+PARITY_GROUPS = """(
+    VALUES ('sex', 'female', 'male'), ('location', 'rural', 'urban'),
+        ('wealth', 'poorest', 'richest'), ('disability', 'disabled', 'not_disabled')
+) sides (disagg_type, one, other)"""
+
 
 def number(cell: str) -> str:
     """A text cell as a double."""
@@ -101,7 +108,3 @@ def yearly(first_year: int = 2010, areas: str = IS_COUNTRY) -> str:
         FROM {measured(areas=areas)}
         WHERE isfinite(value) AND year BETWEEN {first_year} AND 2024 GROUP BY ALL
     )"""
-
-
-BY_NAME = "country_iso3, country_name, year"
-BY_CODE = "country_iso3, year"

@@ -1,4 +1,4 @@
-"""Queries that backfill a streaming job from a table, restarting it between deliveries."""
+"""Queries that feed a table to a streaming job, restarting the job between deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 

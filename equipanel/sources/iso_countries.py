@@ -5,6 +5,7 @@ Codes and English names come from the ISO 3166 list of the Java runtime that Spa
 
 from pyspark.sql import DataFrame, SparkSession
 
+from equipanel.functions.literals import constant_frame
 from equipanel.schema import ALIASES, COUNTRIES
 
 # A code that publishers use although ISO 3166 does not assign it.
@@ -66,11 +67,8 @@ def iso_countries(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         for code, name in names.items()
         for alias in (code, *_spelled_out(name), *_PUBLISHED_NAMES.get(code, ()))
     }
-    countries = [{"country_iso3": code, "name_short": name} for code, name in names.items()]
-    return (
-        spark.createDataFrame(countries, COUNTRIES),
-        spark.createDataFrame(sorted(aliases), ALIASES),
-    )
+    countries = constant_frame(spark, names.items(), COUNTRIES)
+    return countries, constant_frame(spark, sorted(aliases), ALIASES)
 
 
 def _spelled_out(name: str) -> tuple[str, str, str]:

@@ -175,7 +175,8 @@ def decode_files(files: DataFrame, decoder: Decoder = download_lines) -> DataFra
             for label, content in zip(labels, batch["content"]):
                 yield from _blocks(label, content.as_py(), decoder)
 
-    return files.select("path", "indicator_id", "file_format", "content").mapInArrow(decode, _BLOCKS)
+    contents = files.select("path", "indicator_id", "file_format", "content")
+    return contents.mapInArrow(decode, _BLOCKS)
 
 
 def _blocks(label: dict[str, str], content: bytes, decoder: Decoder) -> list[pa.RecordBatch]:

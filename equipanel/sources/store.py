@@ -31,6 +31,8 @@ def write_indicators(observations: DataFrame, path: str) -> None:
     Each task writes its own rows. Gathering an indicator first would put it on one task.
     """
     require_columns(observations, OBSERVATIONS)
+    if StreamedStore(path).exists(observations.sparkSession):
+        raise ValueError(f"The store at {path} belongs to a stream; batch jobs can only read it.")
     writer = observations.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("indicator_id").parquet(path)
 

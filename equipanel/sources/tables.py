@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from equipanel import schema
 from equipanel.catalog import Catalog, Weights, weight_schemes
+from equipanel.operators.staged import StagedSheets
 
 
 @dataclass
@@ -40,6 +41,11 @@ class Tables:
         """The downloads, byte for byte."""
         return self.read("landing_files", schema.LANDING_FILES)
 
+    @cached_property
+    def staged_sheets(self) -> StagedSheets:
+        """The publishers' sheets as text, whose year columns vary."""
+        return StagedSheets(*map(self.read, StagedSheets._fields))
+
     @cached_property
     def countries(self) -> DataFrame:
         """The recognized countries."""

@@ -51,7 +51,7 @@ class StreamJob(ABC):
 
 
 def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Backfill a new job from a stored table, and return the job's result.
+    """Run a new job over a stored table as if it were a live feed, and return its result.
 
     Every row is dealt to one of several deliveries. They enter a feed folder one at a time, and
     the job is stopped after each and resumed from its saved progress.

@@ -77,7 +77,7 @@ _SHEETS = {
 
 
 def write_awkward_tables(folder: Path, seed: int = 0, n_rows: int = 2_400) -> str:
-    """Write every input table into `folder`, with `n_rows` observations besides their copies."""
+    """Write every input table into `folder`, with about `n_rows` distinct observations."""
     chance = random.Random(seed)
     ids = [entry.indicator_id for entry in _CATALOG[:-1]] + ["not in the catalog"]
 
@@ -111,6 +111,11 @@ def write_awkward_tables(folder: Path, seed: int = 0, n_rows: int = 2_400) -> st
         pq.write_table(samples.arrow_table(shuffled, columns), folder / f"{name}.parquet")
 
     figures = [samples.observation(*figure()) for _ in range(n_rows)]
+    # One country also reports a single year in great detail, with its figures' status.
+    for number in range(n_rows // 10):
+        breakdown = chance.choice([("district", mostly(str(number % 9), [None])), figure()[5:]])
+        detail = samples.observation("C00", "Land C00", 2020, *figure()[3:5], *breakdown)
+        figures.append((*detail[:-2], chance.random() < 0.2, chance.choice([None, "E", "P", "I"])))
     revised = [each for each in (figure() for _ in range(n_rows // 4)) if each[3] in ids[3:]]
     messages = [
         samples.revision(
@@ -129,7 +134,7 @@ def write_awkward_tables(folder: Path, seed: int = 0, n_rows: int = 2_400) -> st
             f"Land {code}",
             chance.choice(["R1", "R1", "R2", "C00", None]),
             chance.choice(["North", "South", None]),
-            None,
+            chance.choice(["low", "high", None]),
             chance.choice([None, 0, -3, 10, 700, 2 * 10**9]),
         )
         for code in _CODES

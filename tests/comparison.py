@@ -17,7 +17,7 @@ def run_sql(statement: str, tables_dir: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(tables_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:

@@ -12,10 +12,13 @@ from tests.plain_landing import PlainLanding
 
 pytest.register_assert_rewrite("tests.comparison")
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = get_session(cores=4)
+    # Tests run many tiny jobs, which the JVM's optimizing compiler only slows down.
+    session = get_session(4, {"spark.driver.extraJavaOptions": _QUICK_START})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

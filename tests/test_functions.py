@@ -75,7 +75,7 @@ def test_array_median(spark):
 
 
 def test_folding_ignores_case_accents_spaces_and_punctuation(spark):
-    spellings = ["Côte d'Ivoire", "CO\N{COMBINING CIRCUMFLEX ACCENT}TE D’IVOIRE", " cote-divoire\xa0"]
+    spellings = ["Côte d'Ivoire", "CO\u0302TE D’IVOIRE", " cote-divoire\xa0"]
     assert set(evaluate(spark, text.fold, spellings)) == {"cotedivoire"}
     assert evaluate(spark, text.fold, ["", "--", None]) == [None] * 3
     assert evaluate(spark, text.folded_words, spellings[:2]) == [["cote", "d", "ivoire"]] * 2

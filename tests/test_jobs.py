@@ -41,7 +41,8 @@ def test_absent_indicators_are_skipped_with_a_warning(spark, store, caplog):
 
 def test_any_id_survives_as_a_folder_name(spark, tmp_path, caplog):
     ids = ["1.10", "a/b=c %41+", "é"]
-    write_indicators(samples.observations(spark, [("A", "a", 1, i, NAN) for i in ids]), str(tmp_path))
+    stored = samples.observations(spark, [("A", "a", 1, name, NAN) for name in ids])
+    write_indicators(stored, str(tmp_path))
     assert rows(read_indicators(spark, str(tmp_path), ids), "indicator_id", "value") == bag(
         (name, NAN) for name in ids
     )
@@ -127,8 +128,10 @@ def test_validation_splits_the_rows_and_checks_the_columns(spark, tmp_path, capl
     stored = samples.observations(spark, [*PANEL, (" ", None, 5, "unknown", -1.0)])
     paths = (f"{tmp_path}/clean", f"{tmp_path}/quarantine")
     quarantined = validate_observations(stored, *paths)
-    assert rows(quarantined, "value", "reason") == [(-1, "unknown_indicator"), (500, "out_of_range")] + [
-        (samples.INF, "infinite_value")
+    assert rows(quarantined, "value", "reason") == [
+        (-1, "unknown_indicator"),
+        (500, "out_of_range"),
+        (samples.INF, "infinite_value"),
     ]
     assert rows(read_store(spark, paths[0]).union(quarantined.drop("reason"))) == rows(stored)
     assert "1 observations are quarantined for out_of_range" in caplog.text
@@ -145,7 +148,8 @@ def feed(spark, *messages):
 def test_a_release_replaces_its_indicator_and_no_other_file(spark, store):
     others = files_of(f"{store}/indicator_id={PRESCHOOL}")
     figure = ("AAA", "Aland", 2020, PARITY, NAN)
-    revisions = feed(spark, (9, 0, *figure[:4], 1.0), (1, 5, *figure), (1, 5, *figure), (2, 5, *figure))
+    latest = [(number, 5, *figure) for number in (1, 1, 2)]
+    revisions = feed(spark, (9, 0, *figure[:4], 1.0), *latest)
     for _ in range(2):
         stored = revise.replace_indicators(revisions, store)
         assert rows(stored.where(F.col("indicator_id") == PARITY), "value") == [("NaN",)] * 2

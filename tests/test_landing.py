@@ -68,7 +68,7 @@ def test_the_batch_and_streamed_stores_against_plain_python(spark, sample_tables
 
 
 def test_layouts_and_yields_against_plain_python(spark, sample_tables, plain_landing):
-    layouts = [(path, *found) for path, found in plain_landing.layouts.items() if found[0] != "bank"]
+    layouts = [(path, *own) for path, own in plain_landing.layouts.items() if own[0] != "bank"]
     assert rows(queries.detect_layouts(spark, sample_tables)) == bag(layouts)
 
     loaded = {path: plain_landing.rows[path] or [] for path in plain_landing.chosen}

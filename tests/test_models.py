@@ -47,7 +47,8 @@ def as_points(spark, points: pd.DataFrame):
 
 
 def assert_nearest(found: pd.DataFrame, points: pd.DataFrame, k: int) -> None:
-    found = found.set_axis(["id", "place", "other", "distance"], axis=1).sort_values(["id", "place"])
+    found = found.set_axis(["id", "place", "other", "distance"], axis=1)
+    found = found.sort_values(["id", "place"])
     ordered = points.sort_index().to_numpy()
     true = np.sort(np.linalg.norm(ordered[:, None] - ordered, axis=2))[:, 1 : k + 1]
     np.testing.assert_allclose(found["distance"], true.ravel(), atol=1e-10)
@@ -106,7 +107,8 @@ def test_regional_intervals(spark, tables):
         SELECT region_code, year, list(inequity_index) AS scores
         FROM {sql.index(sql.BY_CODE)} JOIN countries USING (country_iso3) GROUP BY ALL
     """
-    groups = {(g["region_code"], g["year"]): g["scores"] for g in run_sql(statement, tables).to_pylist()}
+    listed = run_sql(statement, tables).to_pylist()
+    groups = {(group["region_code"], group["year"]): group["scores"] for group in listed}
     found = models.regional_confidence(spark, tables).collect()
     assert len(found) == len(groups)
     for row in found:
@@ -197,7 +199,8 @@ def test_imputation_beats_the_bucket_mean_on_held_out_scores(spark, sample_table
     assert found["predicted"].between(0, 1).all()
     held_out, training = found[found["is_held_out"]], found[~found["is_held_out"]]
     naive = held_out["bucket"].map(training.groupby("bucket")["observed"].mean())
-    errors = [np.linalg.norm(held_out["observed"] - guess) for guess in (held_out["predicted"], naive)]
+    guesses = (held_out["predicted"], naive)
+    errors = [np.linalg.norm(held_out["observed"] - guess) for guess in guesses]
     assert len(held_out) > 100
     assert errors[0] < 0.5 * errors[1]
 
@@ -206,7 +209,8 @@ def test_held_out_scores_do_not_reach_the_imputation(spark):
     def tampered(code, year, number):
         return 0.99 if (year + number) % 5 == 0 else scattered(code, year, number)
 
-    plain, other = (on_panel(spark, prediction.impute_bucket_scores, f) for f in (scattered, tampered))
+    plain = on_panel(spark, prediction.impute_bucket_scores, scattered)
+    other = on_panel(spark, prediction.impute_bucket_scores, tampered)
     assert rows(other.where("is_held_out"), "observed") == [(0.99,)] * 36
     assert rows(plain.drop("observed")) == rows(other.drop("observed"))
 
@@ -221,7 +225,9 @@ def test_the_nowcast_beats_the_last_known_index(spark, sample_tables):
     """
     assert_same_table(found.drop("predicted"), run_sql(statement, sample_tables))
     assert found.where("predicted BETWEEN 0 AND 1").count() == found.count()
-    errors = found.selectExpr("avg(abs(predicted - actual))", "avg(abs(last_index - actual))").first()
+    errors = found.selectExpr(
+        "avg(abs(predicted - actual))", "avg(abs(last_index - actual))"
+    ).first()
     assert errors[0] < errors[1]
 
 

@@ -50,7 +50,7 @@ def test_held_out_aliases_are_recognized_from_short_names_alone(spark, sample_ta
         if short_names[code] in alias and short_names[code] != alias
     }
     found = match(spark, held_out, frame(spark, [], schema.ALIASES), tables.countries)
-    matched = dict(found.where("status = 'matched'").select("country_name", "country_iso3").collect())
+    matched = dict(found.select("country_name", "country_iso3").dropna().collect())
     assert len(held_out) > 50
     assert matched.items() <= held_out.items()
     assert len(matched) >= 0.9 * len(held_out)
@@ -68,6 +68,6 @@ def test_in_the_portal_sheet_only_aggregates_stay_unmatched(spark, sample_tables
 def test_no_text_one_edit_away_is_missed(spark):
     chance = random.Random(0)
     words = [("".join(chance.choices("abж", k=chance.randint(1, 5))),) for _ in range(300)]
-    unknown, known = frame(spark, words[:150], "fold string"), frame(spark, words[150:], "fold string")
+    unknown, known = (frame(spark, half, "fold string") for half in (words[:150], words[150:]))
     pairs = unknown.crossJoin(known.toDF("known_fold")).where("levenshtein(fold, known_fold) = 1")
     assert_same_table(one_edit_apart(unknown, known), pairs.distinct())

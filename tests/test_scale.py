@@ -49,7 +49,7 @@ def test_the_index_shuffles_only_partial_sums_and_runs_no_python(spark, sample_t
     shuffled = [below for above, below in zip(lines, lines[1:]) if "Exchange hash" in above]
     assert len(shuffled) == 3
     assert all("partial_" in line for line in shuffled)
-    for absent in ("Python", "Window", "Cartesian", "NestedLoop", "SinglePartition", "disagg_value"):
+    for absent in ("Python", "Window", "Cartesian", "NestedLoop", "SinglePartition", "disagg_"):
         assert absent not in text
 
 
@@ -62,7 +62,10 @@ def test_filters_reach_the_store(spark, tmp_path, plan, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
     write_indicators(samples.observations(spark), str(tmp_path))
     stored = read_indicators(spark, str(tmp_path), DEFAULT_CATALOG.ids)
-    text = plan(build_index(stored, DEFAULT_CATALOG, None))
+    index = build_index(stored, DEFAULT_CATALOG, None)
+    index.collect()
+    # Only the executed plan shows which of the scans planned for partition pruning really run.
+    text = plan(index).partition("== Initial Plan ==")[0]
     assert text.count("FileScan") == 2
     assert "PartitionFilters: []" not in text
     # The ranges span all years, so only the scan for the scores may filter on them.

@@ -84,7 +84,8 @@ def test_a_catalog_must_be_small_and_without_repeats(spark):
 @pytest.mark.parametrize(("higher", "ends"), [(True, (0, 1)), (False, (1, 0))])
 def test_minmax_normalize(spark, higher, ends):
     values = [(None, v) for v in (10.0, 20.0, 30.0, None, INF)] + [("flat", 7.0), ("flat", None)]
-    scaled = scaling.minmax_normalize(frame(spark, values, "g string, v double"), "v", ["g"], higher)
+    table = frame(spark, values, "g string, v double")
+    scaled = scaling.minmax_normalize(table, "v", ["g"], higher)
     expected = [ends[0], 0.5, ends[1], None, None, 0, 0]
     assert rows(scaled) == bag((*row, norm) for row, norm in zip(values, expected))
 
@@ -102,12 +103,14 @@ FIGURES = st.tuples(
 @given(st.lists(FIGURES, min_size=60, max_size=120))
 def test_the_index_ignores_order_partitioning_doubling_and_the_scale_of_weights(spark, figures):
     countries = samples.countries(spark)
-    index = rows(scoring.build_index(samples.observations(spark, figures), DEFAULT_CATALOG, countries))
+    stored = samples.observations(spark, figures)
+    index = rows(scoring.build_index(stored, DEFAULT_CATALOG, countries))
     assert all(0 <= row[-1] <= 1 for row in index)
 
     scrambled = samples.observations(spark, figures[::-1] * 2).repartition(3)
     weights = dict.fromkeys(DEFAULT_CATALOG.buckets, 7.0)
-    assert rows(scoring.build_index(scrambled, DEFAULT_CATALOG, countries, weights=weights)) == index
+    again = scoring.build_index(scrambled, DEFAULT_CATALOG, countries, weights=weights)
+    assert rows(again) == index
 
 
 def test_the_matrix_counts_indicators_and_the_extract_counts_rows(panel):
