@@ -1,6 +1,7 @@
 """Session defaults, and the shared folder that holds checkpoints and scratch outputs."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -33,6 +34,8 @@ _UNLESS_SET = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def get_session(cores: int | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session: on `cores` local cores, or else wherever `spark-submit` points."""
@@ -53,6 +56,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the number of shuffle partitions for a moment, one thread at a time."""
+    with _SETTINGS_LOCK:
+        usual = shuffle_partitions(spark)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 

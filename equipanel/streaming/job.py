@@ -1,12 +1,15 @@
 """What the streaming jobs share: their life cycle, and the replay of a stored table."""
 
+import hashlib
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from equipanel.session import scratch_folder
+from equipanel.catalog import Catalog
+from equipanel.session import scratch_folder, shuffle_partitions, shuffling_into
 from equipanel.sources import filesystem
 
 
@@ -21,21 +24,33 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. Runs a batch every `interval`, or without one until it has caught up."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume. Runs a batch every `interval`, or without one until it has caught up.
+
+        The first start fixes the number of `state_partitions`, by default the session's number of
+        shuffle partitions, for the life of the job.
+        """
+        self.check_resumable()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.updates(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.apply)
             .trigger(**trigger)
-            .start()
         )
+        # A stream copies the session's settings as it starts.
+        with shuffling_into(self.spark, state_partitions):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
+
+    def check_resumable(self) -> None:
+        """Raise if the saved progress does not fit this job."""
 
     @abstractmethod
     def updates(self, stream: DataFrame) -> DataFrame:
@@ -50,6 +65,20 @@ class StreamJob(ABC):
         """The table as it stands."""
 
 
+class CatalogStreamJob(StreamJob):
+    """A stream whose saved progress makes sense only under the catalog that it was started with."""
+
+    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog) -> None:
+        super().__init__(spark, folder)
+        self.catalog = catalog
+
+    def check_resumable(self) -> None:
+        fingerprint = hashlib.sha256(json.dumps(sorted(self.catalog)).encode()).hexdigest()
+        if filesystem.children(self.spark, f"{self.folder}/catalog") not in ([], [fingerprint]):
+            raise ValueError(f"{self.folder} was started with another catalog; use a new folder.")
+        filesystem.touch(self.spark, f"{self.folder}/catalog/{fingerprint}")
+
+
 def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
     """Run a new job over a stored table as if it were a live feed, and return its result.
 
@@ -62,8 +91,12 @@ def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
     dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
     dealt.write.partitionBy("delivery").parquet(waiting)
 
+    # Spark never merges small state partitions, so their number follows the size of the table.
+    wanted = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    state_partitions = min(wanted, shuffle_partitions(spark))
     names = [name for name in filesystem.children(spark, waiting) if name.startswith("delivery=")]
     for number, name in enumerate(names):
         filesystem.move(spark, f"{waiting}/{name}", f"{feed}/{number}")
-        job.catch_up(spark.readStream.schema(table.schema).parquet(feed, recursiveFileLookup=True))
+        stream = spark.readStream.schema(table.schema).parquet(feed, recursiveFileLookup=True)
+        job.catch_up(stream, state_partitions)
     return job.result()

@@ -9,10 +9,10 @@ from equipanel.plans.harmonize import file_errors, report_problems
 from equipanel.session import cached, checkpointed
 from equipanel.sources.landing import candidate_files, decode_files, spread, superseded_paths
 from equipanel.sources.store import StreamedStore
-from equipanel.streaming.job import StreamJob
+from equipanel.streaming.job import CatalogStreamJob
 
 
-class LandingStream(StreamJob):
+class LandingStream(CatalogStreamJob):
     """Harmonizes files as they land into the store at `folder/store`, which `read_store` reads.
 
     A more preferred file replaces the rows of an earlier one, even if it yields none itself. A less
@@ -22,8 +22,7 @@ class LandingStream(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, catalog: Catalog, aliases: DataFrame | None
     ) -> None:
-        super().__init__(spark, folder)
-        self.catalog = catalog
+        super().__init__(spark, folder, catalog)
         self.aliases = aliases
         self.store = StreamedStore(f"{folder}/store")
 

@@ -20,19 +20,18 @@ from equipanel.schema import AREA_YEAR, BIGINT, DOUBLE, INDEX_YEARS, KEY, RANGES
 from equipanel.session import cached
 from equipanel.sources.batch_tables import KeyedTable
 from equipanel.sources.store import streamed_index
-from equipanel.streaming.job import StreamJob
+from equipanel.streaming.job import CatalogStreamJob
 
 _TALLY = table_schema(n_rows=BIGINT, n_finite=BIGINT, x=DOUBLE, least=DOUBLE, greatest=DOUBLE)
 
 
-class CoverageStream(StreamJob):
+class CoverageStream(CatalogStreamJob):
     """Per country and year, the indicators that have a value and the rows that do."""
 
     def __init__(
         self, spark: SparkSession, folder: str, catalog: Catalog, countries: DataFrame | None
     ) -> None:
-        super().__init__(spark, folder)
-        self.catalog = catalog
+        super().__init__(spark, folder, catalog)
         self.countries = countries
         schema = table_schema(AREA_YEAR, available_count=BIGINT, n_values=BIGINT)
         self.table = KeyedTable(f"{folder}/coverage", schema, KEY)
@@ -58,7 +57,7 @@ class CoverageStream(StreamJob):
         return self.table.read(self.spark)
 
 
-class IndexStream(StreamJob):
+class IndexStream(CatalogStreamJob):
     """The composite index, stored at `folder/index`, where `read_index` finds it.
 
     The state holds unscaled tallies per country, year and indicator, which stay valid when a range
@@ -69,8 +68,7 @@ class IndexStream(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, catalog: Catalog, countries: DataFrame | None
     ) -> None:
-        super().__init__(spark, folder)
-        self.catalog = catalog
+        super().__init__(spark, folder, catalog)
         self.countries = countries
         tallied = table_schema(AREA_YEAR, tallies=ArrayType(_TALLY))
         self.tallies = KeyedTable(f"{folder}/tallies", tallied, KEY)

@@ -21,7 +21,7 @@ from equipanel.schema import (
 )
 from equipanel.session import cached
 from equipanel.sources.batch_tables import BatchLog, KeyedTable
-from equipanel.streaming.job import StreamJob
+from equipanel.streaming.job import CatalogStreamJob, StreamJob
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -83,7 +83,7 @@ class ArrivalsStream(StreamJob):
         return self.table.read(self.spark)
 
 
-class BreachStream(StreamJob):
+class BreachStream(CatalogStreamJob):
     """An alert for each message outside its indicator's range, which would shift every score.
 
     The ranges are taken from `observations` on the first start and stored, so they do not move
@@ -98,9 +98,8 @@ class BreachStream(StreamJob):
         catalog: Catalog,
         countries: DataFrame | None,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, catalog)
         self.observations = observations
-        self.catalog = catalog
         self.countries = countries
         message = _feed_columns("revision_id", "indicator_id", "country_iso3", "year", "value")
         self.alerts = BatchLog(f"{folder}/alerts", table_schema(message, side=STRING, bound=DOUBLE))

@@ -20,10 +20,9 @@ def run_sql(statement: str, tables_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Assert equal column names, types and rows, in any row order."""
-    got = _ordered(actual.toArrow())
-    wanted = _ordered(expected.toArrow() if isinstance(expected, DataFrame) else expected)
+    got, wanted = _ordered(actual), _ordered(expected)
     assert got.column_names == wanted.column_names
     assert got.schema.types == wanted.schema.types
     assert got.num_rows == wanted.num_rows
@@ -54,7 +53,8 @@ def _settled(value):
     return int(rounded) if rounded.is_integer() else rounded
 
 
-def _ordered(table: pa.Table) -> pa.Table:
+def _ordered(result: pa.Table | DataFrame) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns

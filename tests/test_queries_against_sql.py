@@ -1,28 +1,50 @@
-"""Every query that has a plain SQL statement beside it must return that statement's rows."""
+"""Every query that has a plain SQL statement beside it must return that statement's rows.
+
+Each runs on the sample tables, and on awkward rows with broadcasts off and a distant time zone.
+"""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from equipanel.cli import named_queries
 from tests.comparison import assert_same_table, run_sql
 
-CASES = [
-    pytest.param(query, statement, id=name)
-    for name, query in named_queries().items()
+QUERIES = named_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-]
-
-
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_sample_tables(spark, sample_tables, query, statement):
-    expected = run_sql(statement, sample_tables)
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, sample_tables), expected)
-
-
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_awkward_rows_without_broadcasts(spark, awkward_tables, no_broadcast, query, statement):
-    expected = run_sql(statement, awkward_tables)
+}
+SETTINGS = {
+    "sample_tables": {},
+    "awkward_tables": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "Asia/Tokyo",
+    },
+}
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def outcomes(request, spark):
+    """Both results of each selected query. Small jobs mostly wait, so several run at once."""
+    tables, session = request.getfixturevalue(request.param), spark.newSession()
+    for setting, value in SETTINGS[request.param].items():
+        session.conf.set(setting, value)
+
+    def both(name):
+        return QUERIES[name](session, tables).toArrow(), run_sql(STATEMENTS[name], tables)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(both, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_a_query_returns_the_rows_of_its_statement(outcomes, name):
+    actual, expected = outcomes[name].result()
     assert expected.num_rows > 0
-    assert_same_table(query(spark, awkward_tables), expected)
+    assert_same_table(actual, expected)

@@ -9,7 +9,7 @@ from equipanel import schema
 from equipanel.catalog import DEFAULT_CATALOG
 from equipanel.operators.scoring import build_index
 from equipanel.sources.batch_tables import KeyedTable
-from equipanel.sources.store import read_index
+from equipanel.sources.store import read_index, write_indicators
 from equipanel.streaming.landing import LandingStream
 from equipanel.streaming.observations import CoverageStream, IndexStream
 from equipanel.streaming.revisions import ArrivalsStream, BreachStream, CurrentValuesStream
@@ -67,6 +67,15 @@ def test_coverage_counts_repeats_but_not_a_repeated_batch(spark, tmp_path):
     ]
 
 
+def test_a_stream_refuses_to_resume_under_another_catalog(spark, tmp_path):
+    def job(indicator_id):
+        return CoverageStream(spark, str(tmp_path), DEFAULT_CATALOG.only([indicator_id]), None)
+
+    deliver(job(PRESCHOOL), [observation(*FIGURE, 1.0)], schema.OBSERVATIONS)
+    with pytest.raises(ValueError, match="another catalog"):
+        deliver(job(PARITY), [], schema.OBSERVATIONS)
+
+
 def test_a_late_older_revision_does_not_undo_a_withdrawal(spark, tmp_path):
     job = CurrentValuesStream(spark, str(tmp_path))
     deliver(job, [revision(1, 30, *FIGURE, 5.0), revision(2, 30, *FIGURE, NAN)], schema.REVISIONS)
@@ -121,6 +130,8 @@ def test_only_a_more_preferred_file_replaces_rows(spark, tmp_path, caplog):
     later = {"a_xlsx": as_workbook, "b_csv": as_csv, "b_xlsx": as_workbook, "c_xls": b"binary"}
     assert land(crash=True, **later) == [("a", 2), ("b", 2)]
     assert f"c/unesco/{PARITY}.xls is unsupported" in caplog.text
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        write_indicators(samples.observations(spark), job.store.path)
 
 
 def test_a_keyed_table_compacts_and_ignores_an_unfinished_batch(spark, tmp_path):
