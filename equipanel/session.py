@@ -30,8 +30,6 @@ _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    # Lets a task write its few indicators side by side instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 _SETTINGS_LOCK = threading.Lock()
