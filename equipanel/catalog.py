@@ -111,6 +111,12 @@ class Catalog:
         ]
 
 
+def indicators_in(df: DataFrame) -> list[str]:
+    """The distinct `indicator_id` values of a table, in code point order."""
+    found = collect_settings(df.select("indicator_id").distinct(), "indicators")
+    return sorted(row.indicator_id for row in found)
+
+
 def column_name(indicator_id: str) -> str:
     """An indicator's id as a column name that needs no quoting."""
     return indicator_id.lower().replace(".", "_")

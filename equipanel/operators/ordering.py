@@ -27,8 +27,8 @@ _HELPERS = ("_value", "_band", "_piece", "_size", "_before_band", "_before_piece
 def with_order(df: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
     """Order each group by a finite `value`, ascending.
 
-    Adds `rank` (ties share it and leave a gap), `position` (1 to `group_size`, ties in any order)
-    and `group_size`. Nulls in `by` form groups of their own.
+    Adds `rank` (ties share it and leave a gap), `position` (from 1, without repeats) and
+    `group_size`. Nulls in `by` form groups of their own.
     """
     banded = _banded(df, value)
     return _placed(banded, _offsets(banded, by), by).drop(*_HELPERS)
@@ -114,10 +114,13 @@ def _offsets(banded: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _placed(banded: DataFrame, offsets: DataFrame, by: Sequence[str]) -> DataFrame:
     piece = ["_band", "_piece", *by]
-    within = Window.partitionBy(*piece).orderBy("_value")
+    within = Window.partitionBy(*piece)
+    # Ties are ordered by their other columns, so a rerun task gives each row the same position.
+    tiebreak = [name for name in banded.columns if name not in (*piece, "_value")]
+    number = F.row_number().over(within.orderBy("_value", *tiebreak))
     return lookup_join(banded, checkpointed(offsets), piece, nulls_match=True).withColumns(
         {
-            "rank": F.col("_before_band") + F.rank().over(within),
-            "position": F.col("_before_piece") + F.row_number().over(within),
+            "rank": F.col("_before_band") + F.rank().over(within.orderBy("_value")),
+            "position": F.col("_before_piece") + number,
         }
     )

@@ -8,11 +8,12 @@ the order of arrival never matters.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from equipanel.catalog import indicators_in
 from equipanel.functions.numbers import is_finite, nan_to_null
 from equipanel.operators.joins import lookup_join
 from equipanel.operators.ordering import first_per_group
 from equipanel.schema import FIGURE_KEY, OBSERVATIONS, VERSIONED_OBSERVATIONS
-from equipanel.session import checkpointed, collect_settings
+from equipanel.session import checkpointed
 
 RELEASE = ("indicator_id", "released_at")
 
@@ -36,8 +37,7 @@ def latest_releases(revisions: DataFrame) -> DataFrame:
 
 def is_revised(revisions: DataFrame) -> Column:
     """Whether the feed mentions a row's indicator, as a filter that prunes the store's folders."""
-    mentioned = collect_settings(revisions.select("indicator_id").distinct(), "revised indicators")
-    return F.col("indicator_id").isin([row.indicator_id for row in mentioned])
+    return F.col("indicator_id").isin(indicators_in(revisions))
 
 
 def with_latest_releases(observations: DataFrame, revisions: DataFrame) -> DataFrame:

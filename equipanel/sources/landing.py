@@ -58,7 +58,7 @@ def read_landing(spark: SparkSession, landing: Landing) -> DataFrame:
     root = filesystem.absolute(spark, landing)
     filled = scan.select(_relative(F.col("_metadata.file_path"), root), "content")
     listed = filesystem.listed_files(scan).select(_relative(F.col("uri"), root))
-    empty = listed.join(filled.select("path"), "path", "left_anti")
+    empty = checkpointed(listed.join(filled.select("path"), "path", "left_anti"))
     return filled.unionByName(empty.withColumn("content", F.lit(b"")))
 
 

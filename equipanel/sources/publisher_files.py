@@ -4,6 +4,7 @@ These readers pair with `operators.tidy`. For a landing area with many differing
 `plans.harmonize` instead.
 """
 
+import io
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from equipanel.functions.literals import constant
 from equipanel.functions.text import null_if_placeholder
 from equipanel.session import checkpointed, collect_settings
-from equipanel.sources.decoders import archive_lines, workbook_lines
+from equipanel.sources.decoders import archive_lines, csv_lines, workbook_lines
 from equipanel.sources.landing import Decoder, decode_files
 
 
@@ -26,11 +27,14 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read CSV files of any size that share one header.
+    """Read CSV files, aligning columns by header.
 
-    With `multiline=False`, which requires that no cell holds a line break, a file is split over
-    many tasks.
+    A single file goes through Spark's own reader, which takes any size and ignores surplus cells.
+    With `multiline=False`, which requires that no cell holds a line break, it is split over many
+    tasks. That reader would apply one header to several files, so those are decoded one by one.
     """
+    if len(spark.read.load(path, "binaryFile").select("path").take(2)) > 1:
+        return _read_decoded(spark, path, lambda content, _: csv_lines(io.BytesIO(content)))
     reader = spark.read.options(escape='"', multiLine=multiline)
     first_line = reader.csv(path).first()
     if first_line is None:

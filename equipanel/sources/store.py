@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from equipanel.catalog import indicators_in
 from equipanel.errors import MissingInputError
 from equipanel.operators.joins import lookup_join
 from equipanel.schema import INDEX, INT, KEY, OBSERVATIONS, STRING, require_columns, table_schema
@@ -64,7 +65,7 @@ def scan_indicators(
     if folders:
         stored = {unquote(name.removeprefix(_PARTITION)) for name in folders}
     else:
-        stored = {row.indicator_id for row in rows.select("indicator_id").distinct().collect()}
+        stored = set(indicators_in(rows))
     for absent in sorted(set(ids) - stored):
         log.warning("Indicator %s is absent from %s and is skipped.", absent, path)
     return rows, stored & set(ids)

@@ -126,6 +126,8 @@ def test_the_matrix_counts_indicators_and_the_extract_counts_rows(panel):
         ("World", 2020, 1),
         ("Aland", 2010, 1),
     ]
+    in_the_data = coverage.coverage_matrix(panel[0]).columns[3:-1]
+    assert in_the_data == [PRESCHOOL, PARITY, ELECTRICITY, COMPLETION]
     counts = extracts.export_coverage(*panel).where("Year = 2020")
     assert rows(counts, "Country", "AvailableIndicators") == bag(
         [("Aland", 4), ("Bland", 4), ("Cland", 1), ("Cland, Rep.", 1)]

@@ -108,11 +108,12 @@ def test_a_bulk_archive_keeps_aggregates_and_fillers(spark, tmp_path):
         tidy.tidy_worldbank(table.drop("Country Code"), samples.COMPLETION, "percent")
 
 
-def test_files_read_together_are_aligned_by_header(spark, tmp_path):
-    first = samples.workbook([["Country", 2019, 2020], ["Aland", 1, 2]])
-    second = samples.workbook([[2020, "Country"], [3, "Bland"]])
-    samples.write_files(tmp_path, {"a.xlsx": first, "b.xlsx": second})
-    table = publisher_files.read_workbook(spark, f"{tmp_path}/*.xlsx")
+@pytest.mark.parametrize("extension", WRITERS)
+def test_files_read_together_are_aligned_by_header(spark, tmp_path, extension):
+    first = WRITERS[extension]([["Country", 2019, 2020], ["Aland", 1, 2]])
+    second = WRITERS[extension]([[2020, "Country"], [3, "Bland"]])
+    samples.write_files(tmp_path, {f"a.{extension}": first, f"b.{extension}": second})
+    table = publisher_files.read_table(spark, f"{tmp_path}/*.{extension}")
     assert rows(unpivot_years(table).dropna()) == [
         ("Aland", 2019, 1),
         ("Aland", 2020, 2),
