@@ -19,6 +19,7 @@ from equipanel.plans.harmonize import audit_landing
 from equipanel.plans.refresh import Refresh
 from equipanel.plans.validate import validate_observations
 from equipanel.session import get_session
+from equipanel.sources import filesystem
 from equipanel.sources.iso_countries import iso_countries
 from equipanel.sources.landing import watch_landing
 from equipanel.sources.store import read_store
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("equipanel").setLevel(logging.INFO)
     try:
         args.command(get_session(args.cores), args)
-    except (MissingInputError, SchemaError) as error:
+    except (MissingInputError, SchemaError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -93,7 +94,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     files = audit_landing(
         spark, f"{args.data_dir}/raw", f"{checks}/broken_files", _catalog(spark, args)
     )
-    files.write.mode("overwrite").parquet(f"{checks}/files")
+    filesystem.replacing(files, f"{checks}/files").parquet(f"{checks}/files")
     spark.read.parquet(f"{checks}/files").groupBy("status").count().orderBy("status").show()
 
 
@@ -206,8 +207,11 @@ def _parser() -> argparse.ArgumentParser:
         "--whole-releases", action="store_true", help="replace indicators, not single figures"
     )
     command(_watch, staged).add_argument("--every", help="such as '5 minutes'; default: once")
+    summaries = {name: each.__doc__.splitlines()[0] for name, each in named_queries().items()}
     query = command(_query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:27} {summary}" for name, summary in summaries.items())
+    query.add_argument("name", choices=summaries, metavar="NAME", help="one of those below")
     query.add_argument("tables_dir")
     query.add_argument("--out", help="a new folder for the result as Parquet; default: print it")
     return parser

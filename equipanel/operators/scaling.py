@@ -40,13 +40,16 @@ def indicator_ranges(
     measured: DataFrame, countries: DataFrame | None, by: Sequence[str] = ("indicator_id",)
 ) -> DataFrame:
     """Per indicator: `n_rows`, `n_finite`, `min_x` and `max_x` over the recognized countries."""
-    per_country = measured.groupBy("country_iso3", *by).agg(
+    keys = by if countries is None else ("country_iso3", *by)
+    ranges = measured.groupBy(*keys).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(x) AS n_finite"),
         F.expr("min(x) AS min_x"),
         F.expr("max(x) AS max_x"),
     )
-    recognized = keep_country_groups(per_country, countries)
+    if countries is None:
+        return ranges
+    recognized = keep_country_groups(ranges, countries)
     return recognized.groupBy(*by).agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("sum(n_finite) AS n_finite"),

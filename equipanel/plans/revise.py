@@ -37,7 +37,7 @@ def upsert_revisions(revisions: DataFrame, store_path: str, quarantine_path: str
 def store_history(revisions: DataFrame, path: str) -> DataFrame:
     """Write every version of every figure as a table, and return it."""
     history = feed.revision_history(revisions)
-    history.write.mode("overwrite").parquet(path)
+    filesystem.replacing(history, path).parquet(path)
     return revisions.sparkSession.read.schema(history.schema).parquet(path)
 
 

@@ -28,9 +28,10 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows."""
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        folder = self._folder(batch_id)
+        writer = filesystem.replacing(rows.select(*self.schema.names), folder)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(self._folder(batch_id))
+        writer.partitionBy(*self.partition_by).parquet(folder)
 
     def batches(self, spark: SparkSession, before: float = math.inf) -> list[int]:
         """The ids of the finished batches, ascending. Only the newest can be unfinished."""
@@ -87,8 +88,12 @@ class KeyedTable:
         since = [n for n in self._upserts.batches(spark, before) if n > max(snapshot, default=-1)]
         rows = self._snapshots.read_batches(spark, snapshot)
         if since:
-            versions = rows.unionByName(self._upserts.read_batches(spark, since))
-            rows = first_per_group(versions, self.key, [F.desc("batch")], 1, "_age")
+            # While the upserts are few, Spark applies them without shuffling the snapshot.
+            upserts = self._upserts.read_batches(spark, since)
+            same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
+            untouched = rows.alias("old").join(upserts.alias("new"), same_key, "left_anti")
+            newest = first_per_group(upserts, self.key, [F.desc("batch")], 1, "_age")
+            rows = untouched.unionByName(newest.drop("_age"))
         return rows.select(*self.schema.names)
 
     @property

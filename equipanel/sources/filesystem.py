@@ -3,8 +3,14 @@
 They go through the session's Hadoop client, so paths and credentials are the same as for reads.
 """
 
+from itertools import islice
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What Spark leaves in an output folder: parts, markers, their checksums, and partitions.
+_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging-", "indicator_id=")
+_INSPECTED_ENTRIES = 200
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,6 +27,21 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at `path`, but nothing that is not one.
+
+    Spark's overwrite mode empties whatever folder it is given, so a mistyped path could cost the
+    downloads or a whole data directory.
+    """
+    system, location = _open(df.sparkSession, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    for entry in islice(entries, _INSPECTED_ENTRIES):
+        name = entry.getPath().getName()
+        if not name.startswith(_OUTPUT_PREFIXES):
+            raise FileExistsError(f"{path} holds {name}, which no job wrote; it is not replaced.")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
     system, location = _open(spark, path)

@@ -73,7 +73,7 @@ def scan_indicators(
 
 def write_index(index: DataFrame, path: str) -> None:
     """Store the unrounded index in place of the previous one."""
-    index.write.mode("overwrite").parquet(path)
+    filesystem.replacing(index, path).parquet(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
