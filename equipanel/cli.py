@@ -1,6 +1,7 @@
 """Build and publish the education equity index."""
 
 import argparse
+import dataclasses
 import importlib
 import inspect
 import logging
@@ -15,7 +16,7 @@ from equipanel.errors import MissingInputError, SchemaError
 from equipanel.operators.scoring import MIN_BUCKETS
 from equipanel.plans import revise
 from equipanel.plans.dashboard import Dashboard
-from equipanel.plans.harmonize import audit_landing
+from equipanel.plans.harmonize import audit_landing, harmonize_file
 from equipanel.plans.refresh import Refresh
 from equipanel.plans.validate import validate_observations
 from equipanel.session import get_session
@@ -23,12 +24,18 @@ from equipanel.sources import filesystem
 from equipanel.sources.iso_countries import iso_countries
 from equipanel.sources.landing import watch_landing
 from equipanel.sources.store import read_store
+from equipanel.streaming.job import read_feed
 from equipanel.streaming.landing import LandingStream
+from equipanel.streaming.observations import CoverageStream, IndexStream
+from equipanel.streaming.revisions import ArrivalsStream, BreachStream, CurrentValuesStream
 
 log = logging.getLogger(__name__)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_OBSERVATION_STREAMS = {"coverage": CoverageStream, "index": IndexStream}
+_REVISION_STREAMS = {"values": CurrentValuesStream, "arrivals": ArrivalsStream}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -58,27 +65,36 @@ def named_queries() -> dict[str, Query]:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all four stages, resuming an interrupted run."""
-    _pipeline(spark, args).run(resume=not args.restart)
+    _stages(spark, args).run(resume=not args.restart)
 
 
 def _harmonize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the downloads into the observation store."""
-    _pipeline(spark, args).harmonize()
+    _stages(spark, args).harmonize()
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the index from the store."""
-    _pipeline(spark, args).index()
+    _stages(spark, args).index()
 
 
 def _coverage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the coverage matrix."""
-    _pipeline(spark, args).coverage()
+    _stages(spark, args).coverage()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the four BI extracts."""
-    _pipeline(spark, args).export()
+    _stages(spark, args).export()
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace one indicator in the store by a single file."""
+    pipeline = _pipeline(spark, args)
+    listed = {indicator.indicator_id: indicator for indicator in pipeline.catalog}
+    if args.indicator not in listed:
+        raise MissingInputError(f"The catalog does not list {args.indicator}.")
+    harmonize_file(spark, args.file, listed[args.indicator], pipeline.store_path, pipeline.aliases)
 
 
 def _rankings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,12 +132,26 @@ def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a store under live/ current as downloads land."""
+    """Keep a store under live/landing/ current as downloads land."""
     pipeline = _pipeline(spark, args)
-    job = LandingStream(spark, f"{args.data_dir}/live", pipeline.catalog, pipeline.aliases)
+    job = LandingStream(spark, f"{args.data_dir}/live/landing", pipeline.catalog, pipeline.aliases)
     job.start(watch_landing(spark, f"{args.data_dir}/raw"), args.every).awaitTermination()
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table under live/ current from a feed of observations or revisions."""
+    pipeline, folder = _pipeline(spark, args), f"{args.data_dir}/live/{args.table}"
+    lookups = (pipeline.catalog, pipeline.countries)
+    if args.table in _OBSERVATION_STREAMS:
+        job = _OBSERVATION_STREAMS[args.table](spark, folder, *lookups)
+    elif args.table in _REVISION_STREAMS:
+        job = _REVISION_STREAMS[args.table](spark, folder)
+    else:
+        job = BreachStream(spark, folder, read_store(spark, pipeline.store_path), *lookups)
+    columns = schema.OBSERVATIONS if args.table in _OBSERVATION_STREAMS else schema.REVISIONS
+    job.start(read_feed(spark, args.feed, columns), args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     result = named_queries()[args.name](spark, args.tables_dir)
@@ -137,12 +167,14 @@ def _pipeline(spark: SparkSession, args: argparse.Namespace) -> Refresh:
         countries = _read_settings(spark, args.countries)
     if args.aliases:
         aliases = _read_settings(spark, args.aliases)
-    return Refresh(
-        spark,
-        args.data_dir,
-        _catalog(spark, args),
-        None if args.all_areas else countries,
-        aliases,
+    if args.all_areas:
+        countries = None
+    return Refresh(spark, args.data_dir, _catalog(spark, args), countries, aliases)
+
+
+def _stages(spark: SparkSession, args: argparse.Namespace) -> Refresh:
+    return dataclasses.replace(
+        _pipeline(spark, args),
         years=tuple(args.years),
         min_buckets=args.min_buckets,
         weights=dict(args.weight),
@@ -174,16 +206,22 @@ def _parser() -> argparse.ArgumentParser:
     cataloged = argparse.ArgumentParser(add_help=False, parents=[located])
     cataloged.add_argument("--catalog", help="CSV or Parquet; default: the standard indicators")
 
-    staged = argparse.ArgumentParser(add_help=False, parents=[cataloged])
-    option = staged.add_argument
+    with_areas = argparse.ArgumentParser(add_help=False, parents=[cataloged])
+    option = with_areas.add_argument
     option("--countries", help="CSV or Parquet with country_iso3; default: ISO 3166")
     option("--aliases", help="CSV or Parquet with alias and country_iso3; default: built in")
     option("--all-areas", action="store_true", help="keep regions and other aggregates")
+
+    staged = argparse.ArgumentParser(add_help=False, parents=[with_areas])
+    option = staged.add_argument
     option("--years", type=int, nargs=2, default=schema.INDEX_YEARS, metavar=("FIRST", "LAST"))
     option("--min-buckets", type=int, default=MIN_BUCKETS)
     option("--weight", type=_weight, action="append", default=[], metavar="BUCKET=WEIGHT")
     option("--single-file", action="store_true", help="write each CSV output as one file")
 
+    repeated = argparse.ArgumentParser(add_help=False, parents=[with_areas])
+    repeated.add_argument("--every", help="such as '5 minutes'; default: catch up and stop")
+
     parser = argparse.ArgumentParser("equipanel", description=__doc__)
     parser.add_argument("--cores", type=int, help="run locally on this many cores")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -198,6 +236,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--restart", action="store_true", help="do not resume an earlier run")
     for stage in (_harmonize, _index, _coverage, _export):
         command(stage, staged)
+    load = command(_load, with_areas)
+    load.add_argument("indicator", help="an id in the catalog")
+    load.add_argument("file", help="a .csv, .xlsx or .zip file, or a glob of them")
     command(_rankings, located).add_argument("--year", type=int, help="default: the latest")
     command(_audit, cataloged)
     command(_validate, cataloged)
@@ -206,7 +247,10 @@ def _parser() -> argparse.ArgumentParser:
     revisions.add_argument(
         "--whole-releases", action="store_true", help="replace indicators, not single figures"
     )
-    command(_watch, staged).add_argument("--every", help="such as '5 minutes'; default: once")
+    command(_watch, repeated)
+    follow = command(_follow, repeated)
+    follow.add_argument("table", choices=[*_OBSERVATION_STREAMS, *_REVISION_STREAMS, "breaches"])
+    follow.add_argument("feed", help="a folder in which Parquet files arrive")
     summaries = {name: each.__doc__.splitlines()[0] for name, each in named_queries().items()}
     query = command(_query)
     query.formatter_class = argparse.RawDescriptionHelpFormatter

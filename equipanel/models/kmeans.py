@@ -4,6 +4,7 @@ MLlib's random start depends on how rows are partitioned, so the same countries
 types after a rewrite of the store. This one starts from equal groups cut by each point's level.
 """
 
+import json
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, Row
@@ -60,22 +61,23 @@ def _groups(assigned: DataFrame, dims: int) -> list[Row]:
     return sorted(summary.collect())
 
 
-def _squared_distances(centres: Centres) -> Column:
-    def squared(centre: list[float]) -> str:
-        gaps = [f"(point[{axis}] - ({value!r}D))" for axis, value in enumerate(centre)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return F.expr(f"array({', '.join(map(squared, centres))})")
+def _squared_distances(centres: Centres) -> str:
+    """SQL for a point's squared distance to each centre."""
+    squares = "zip_with(point, centre, (here, there) -> (here - there) * (here - there))"
+    return f"""transform(
+        from_json('{json.dumps(centres)}', 'array<array<double>>'),
+        centre -> reduce({squares}, 0D, (total, square) -> total + square)
+    )"""
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    numbered = f"transform({_squared_distances(centres)}, (gap, at) -> struct(gap, at AS at))"
+    return F.array_min(F.expr(numbered))["at"]
 
 
 def _farthest(points: DataFrame, centres: Centres) -> Centres:
     """The point farthest from all centres, to refill an empty cluster; none if all lie on one."""
-    gaps = points.withColumn("gap", F.array_min(_squared_distances(centres)))
+    gaps = points.withColumn("gap", F.array_min(F.expr(_squared_distances(centres))))
     farthest = gaps.where(F.col("gap") > _COINCIDENT).orderBy(F.desc("gap"), "id").take(1)
     return [row.point for row in farthest]
 
@@ -87,5 +89,5 @@ def _labelled(points: DataFrame, borders: Centres, means: Centres) -> DataFrame:
     return points.withColumn("own", _nearest(borders)).select(
         "id",
         F.get(numbers, "own").alias("cluster"),
-        F.sqrt(F.get(_squared_distances(means), "own")).alias("distance"),
+        F.sqrt(F.get(F.expr(_squared_distances(means)), "own")).alias("distance"),
     )

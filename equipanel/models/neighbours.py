@@ -88,8 +88,8 @@ def _reached_cells(balls: DataFrame, levels: list[DataFrame]) -> DataFrame:
     children = F.expr(f"if(cuts IS NULL, array(cell), transform({parts}, n -> concat(cell, n)))")
     reached = balls.withColumn("cell", F.lit(""))
     for cuts in levels:
-        reached = lookup_join(reached, cuts, "cell", "left")
-        reached = checkpointed(reached.select(*balls.columns, F.explode(children).alias("cell")))
+        reached = lookup_join(checkpointed(reached), cuts, "cell", "left")
+        reached = reached.select(*balls.columns, F.explode(children).alias("cell"))
     return reached
 
 

@@ -56,11 +56,11 @@ def order_statistics(
     Positions count from 1 in ascending order and are expressions over `group_size`. Only the
     bands that hold one of them are shuffled and sorted.
     """
-    banded = _banded(df.select(*by, value), F.col(value))
+    banded = _banded(df.select(*by, F.col(value).alias("_value")), F.col("_value"))
     first, last = F.col("_before_piece") + 1, F.col("_before_piece") + F.col("_size")
     is_wanted = F.exists(F.array(*positions.values()), lambda at: at.between(first, last))
     found = [
-        F.max(F.when(F.col("position") == at, F.col(value))).alias(name)
+        F.max(F.when(F.col("position") == at, F.col("_value"))).alias(name)
         for name, at in positions.items()
     ]
     return _placed(banded, _offsets(banded, by).where(is_wanted), by).groupBy(*by).agg(*found)

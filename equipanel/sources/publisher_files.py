@@ -26,16 +26,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return readers[extension](spark, path)
 
 
-def read_csv_table(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files, aligning columns by header.
 
-    A single file goes through Spark's own reader, which takes any size and ignores surplus cells.
-    With `multiline=False`, which requires that no cell holds a line break, it is split over many
-    tasks. That reader would apply one header to several files, so those are decoded one by one.
+    A single file goes through Spark's own reader, which takes any size, ignores surplus cells, and
+    splits the file over many tasks unless a cell holds a line break. That reader would apply one
+    header to several files, so those are decoded one by one.
     """
     if len(spark.read.load(path, "binaryFile").select("path").take(2)) > 1:
         return _read_decoded(spark, path, lambda content, _: csv_lines(io.BytesIO(content)))
-    reader = spark.read.options(escape='"', multiLine=multiline)
+    # A line with an odd number of quotes ends inside a cell.
+    unclosed = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    reader = spark.read.options(escape='"', multiLine=not unclosed.isEmpty())
     first_line = reader.csv(path).first()
     if first_line is None:
         raise ValueError(f"Cannot read {path}: the file is empty.")

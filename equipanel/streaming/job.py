@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from equipanel.catalog import Catalog
 from equipanel.session import scratch_folder, shuffle_partitions, shuffling_into
@@ -79,6 +80,20 @@ class CatalogStreamJob(StreamJob):
         filesystem.touch(self.spark, f"{self.folder}/catalog/{fingerprint}")
 
 
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream; none is too old to be read."""
+    return spark.readStream.load(
+        folder,
+        "parquet",
+        schema,
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge="36500d",
+    )
+
+
 def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
     """Run a new job over a stored table as if it were a live feed, and return its result.
 
@@ -97,6 +112,5 @@ def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
     names = [name for name in filesystem.children(spark, waiting) if name.startswith("delivery=")]
     for number, name in enumerate(names):
         filesystem.move(spark, f"{waiting}/{name}", f"{feed}/{number}")
-        stream = spark.readStream.schema(table.schema).parquet(feed, recursiveFileLookup=True)
-        job.catch_up(stream, state_partitions)
+        job.catch_up(read_feed(spark, feed, table.schema), state_partitions)
     return job.result()

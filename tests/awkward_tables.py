@@ -15,7 +15,7 @@ from tests import samples
 from tests.samples import INF, NAN
 
 _CODES = [f"C{number:02d}" for number in range(24)]
-_OTHER_CODES = [None, "", " ", "c01", " C02", "R1", "R2", "OLD"]
+_OTHER_CODES = [None, "", " ", "c01", " C02", "EAST", "WEST", "OLD"]
 _ODD_NAMES = [
     None,
     "",
@@ -132,7 +132,7 @@ def write_awkward_tables(folder: Path, seed: int = 0, n_rows: int = 2_400) -> st
         (
             code,
             f"Land {code}",
-            chance.choice(["R1", "R1", "R2", "C00", None]),
+            chance.choice(["EAST", "EAST", "WEST", "C00", None]),
             chance.choice(["North", "South", None]),
             chance.choice(["low", "high", None]),
             chance.choice([None, 0, -3, 10, 700, 2 * 10**9]),

@@ -121,6 +121,17 @@ def test_files_read_together_are_aligned_by_header(spark, tmp_path, extension):
     ]
 
 
+@pytest.mark.parametrize("note", ['a, "b"', "two\nlines"])
+def test_a_large_csv_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, configure, note):
+    configure("spark.sql.files.maxPartitionBytes", "4k")
+    cell = note.replace('"', '""')
+    lines = "".join(f'{number},"{cell}"\r\n' for number in range(2_000))
+    samples.write_files(tmp_path, {"large.csv": f'\ufeff"Value",Note\r\n{lines}'.encode()})
+    table = publisher_files.read_table(spark, f"{tmp_path}/large.csv")
+    assert rows(table, "Value", "Note") == bag((str(number), note) for number in range(2_000))
+    assert (table.rdd.getNumPartitions() == 1) == ("\n" in note)
+
+
 # These contents are deliberately broken for the test.
 @pytest.mark.parametrize(
     ("name", "content", "message"),
