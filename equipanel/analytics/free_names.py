@@ -10,17 +10,19 @@ decides. If that key belongs to several countries, the name is ambiguous and get
 5. `misspelt`: the short form is one edit away, and long enough for that to be telling.
 
 A name is never matched merely for containing a country's name, which would turn aggregates such as
-"Australia and New Zealand" into countries.
+"Australia and New Zealand" into countries. The last two methods can still mistake a territory for
+its country, so review their matches before adding them to the alias table.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equipanel.analytics.names import name_counts, one_edit_apart
+from equipanel.analytics.names import name_counts
 from equipanel.functions.literals import constant
 from equipanel.functions.text import folded_words
 from equipanel.operators.countries import match_status, sole_codes
 from equipanel.operators.joins import lookup_join
+from equipanel.operators.near_texts import one_edit_apart
 from equipanel.session import checkpointed
 
 METHODS = ("alias", "same_words", "short_form", "first_clause", "misspelt")

@@ -1,17 +1,15 @@
 """Reports for the curator of the alias table: unknown spellings and codes that belong together."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equipanel.functions.text import fold, splice_hashes
+from equipanel.functions.text import fold
 from equipanel.operators.components import connected_components
 from equipanel.operators.countries import match_names
 from equipanel.operators.joins import lookup_join
+from equipanel.operators.near_texts import one_edit_apart
 from equipanel.session import checkpointed
 
-# Stands for any one character; folds never contain it.
-_WILDCARD = "*"
-
 
 def name_counts(df: DataFrame, column: str = "country_name") -> DataFrame:
     """Each distinct non-null text of a column as `country_name`, with its `n_rows`."""
@@ -30,26 +28,6 @@ def name_resolution(observations: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def one_edit_apart(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    """Every `fold` of `unknown` with each `known_fold` one insertion, deletion or change away.
-
-    Both sides are keyed by what they look like with one position blanked out, so texts meet only
-    if they really are near. Nothing is missed, and no block of similar names is compared pairwise.
-    """
-    text = F.col("fold")
-    changed = splice_hashes(text, 1, _WILDCARD)
-    lengthened, shortened = splice_hashes(text, 0, _WILDCARD), splice_hashes(text, 1, "")
-
-    def keyed(folds: DataFrame, *keys: Column) -> DataFrame:
-        distinct = folds.where("fold != ''").select("fold").distinct()
-        return distinct.select("fold", F.explode(F.concat(*keys)).alias("key"))
-
-    targets = keyed(known, changed, F.array(F.xxhash64(text))).toDF("known_fold", "key")
-    # Spark's size estimate ignores that a text has many keys, so it must not pick a broadcast.
-    met = keyed(unknown, changed, lengthened, shortened).join(targets.hint("merge"), "key")
-    return met.drop("key").distinct().where(F.levenshtein("fold", "known_fold", 1) == 1)
-
-
 def suggest_aliases(observations: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each name that no alias matches, the codes that have an alias one edit away."""
     known = checkpointed(aliases.withColumn("fold", fold(F.col("alias"))))

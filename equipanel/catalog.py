@@ -5,6 +5,8 @@ their size, and enter plans as constants: labelling rows needs no join, and the
 reaches the scan as a filter.
 """
 
+import hashlib
+import json
 import math
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
@@ -66,6 +68,11 @@ class Catalog:
         """The distinct buckets in code point order, which is the order of every score array."""
         return sorted({indicator.bucket for indicator in self})
 
+    def fingerprint(self, *other_settings) -> str:
+        """A digest by which saved progress is recognized as made under the same settings."""
+        settings = json.dumps([sorted(self), *other_settings], sort_keys=True)
+        return hashlib.sha256(settings.encode()).hexdigest()
+
     def only(self, ids: Collection[str]) -> "Catalog":
         """The part of the catalog with the given ids."""
         return Catalog(tuple(entry for entry in self if entry.indicator_id in ids))

@@ -65,7 +65,8 @@ def named_queries() -> dict[str, Query]:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all four stages, resuming an interrupted run."""
-    _stages(spark, args).run(resume=not args.restart)
+    stages = dataclasses.replace(_stages(spark, args), indicators_per_step=args.indicators_per_step)
+    stages.run(resume=not args.restart)
 
 
 def _harmonize(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -234,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command(_refresh, staged)
     refresh.add_argument("--restart", action="store_true", help="do not resume an earlier run")
+    refresh.add_argument("--indicators-per-step", type=int, help="save progress this often")
     for stage in (_harmonize, _index, _coverage, _export):
         command(stage, staged)
     load = command(_load, with_areas)

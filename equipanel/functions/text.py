@@ -35,9 +35,3 @@ def folded_words(text: Column) -> Column:
     """The words of a text, each folded; joined together they give its `fold`."""
     unaccented = F.regexp_replace(_decomposed(text), r"\p{M}+", "")
     return F.array_remove(F.split(unaccented, _SEPARATORS), "")
-
-
-def splice_hashes(text: Column, remove: int, insert: str) -> Column:
-    """A hash of each text made by putting `insert` in the place of `remove` adjacent characters."""
-    places = F.sequence(F.lit(1), F.length(text) + (1 - remove))
-    return F.transform(places, lambda at: F.xxhash64(F.overlay(text, F.lit(insert), at, remove)))

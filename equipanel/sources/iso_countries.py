@@ -51,6 +51,7 @@ _PUBLISHED_NAMES = {
     "VCT": ["Saint Vincent and the Grenadines", "St. Vincent and the Grenadines"],
     "VEN": ["Venezuela (Bolivarian Republic of)", "Venezuela, RB"],
     "VIR": ["United States Virgin Islands", "Virgin Islands (U.S.)"],
+    "YEM": ["Yemen, Rep."],
 }
 
 

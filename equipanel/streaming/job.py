@@ -1,7 +1,5 @@
 """What the streaming jobs share: their life cycle, and the replay of a stored table."""
 
-import hashlib
-import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +72,7 @@ class CatalogStreamJob(StreamJob):
         self.catalog = catalog
 
     def check_resumable(self) -> None:
-        fingerprint = hashlib.sha256(json.dumps(sorted(self.catalog)).encode()).hexdigest()
+        fingerprint = self.catalog.fingerprint()
         if filesystem.children(self.spark, f"{self.folder}/catalog") not in ([], [fingerprint]):
             raise ValueError(f"{self.folder} was started with another catalog; use a new folder.")
         filesystem.touch(self.spark, f"{self.folder}/catalog/{fingerprint}")

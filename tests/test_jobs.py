@@ -1,5 +1,6 @@
 """The stored stages: what they write, what they leave alone, and how they fail and resume."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -234,6 +235,13 @@ def test_a_refresh_resumes_after_a_crash_and_then_starts_anew(refresh, monkeypat
     assert first_step.keys().isdisjoint(files_of(refresh.store_path))
 
 
+def test_a_run_is_not_resumed_under_other_settings(refresh):
+    steps = refresh.steps()
+    assert [next(steps) for _ in range(3)] == ["harmonize", "harmonize", "index"]
+    assert next(refresh.steps()) == "coverage"
+    assert next(replace(refresh, min_buckets=1).steps()) == "harmonize"
+
+
 def test_a_refresh_fails_when_no_source_is_readable(spark, tmp_path):
     samples.write_files(tmp_path / "raw", {f"a/unesco/{PARITY}.xls": b"binary"})
     with pytest.raises(MissingInputError, match="absent or unreadable"):

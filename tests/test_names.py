@@ -4,7 +4,7 @@ import random
 
 from equipanel import schema
 from equipanel.analytics.free_names import match_free_form_names
-from equipanel.analytics.names import one_edit_apart
+from equipanel.operators.near_texts import one_edit_apart
 from equipanel.queries import names as queries
 from equipanel.sources.iso_countries import iso_countries
 from equipanel.sources.tables import Tables
@@ -65,6 +65,15 @@ def test_in_the_portal_sheet_only_aggregates_stay_unmatched(spark, sample_tables
     assert found.where("status = 'unmatched'").join(of_countries, "country_name").isEmpty()
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    text = "".join(random.Random(0).choices("abcdefgh", k=100_001))
+    near = [f"x{text}", f"{text}x", text[1:], text[:-1], f"{text[:70_000]}x{text[70_001:]}"]
+    far = f"{text[:70_000]}xx{text[70_002:]}"
+    unknown = frame(spark, [(each,) for each in (*near, far)], "fold string")
+    found = one_edit_apart(unknown, frame(spark, [(text,)], "fold string")).collect()
+    assert sorted(row.fold for row in found) == sorted(near)
+
+
 def test_no_text_one_edit_away_is_missed(spark):
     chance = random.Random(0)
     words = [("".join(chance.choices("abж", k=chance.randint(1, 5))),) for _ in range(300)]
