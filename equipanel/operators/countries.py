@@ -22,10 +22,11 @@ def keep_countries(rows: DataFrame, countries: DataFrame | None) -> DataFrame:
 
 
 def keep_country_groups(groups: DataFrame, countries: DataFrame | None) -> DataFrame:
-    """`keep_countries` for the result of an aggregation by code, where no country is hot any more.
+    """`keep_countries` for the result of an aggregation by code, which has shrunk hot ones.
 
     Spark moves this filter below the aggregation only when `countries` is under its broadcast
-    threshold. Otherwise just the aggregated rows are shuffled.
+    threshold. Otherwise just the aggregated rows are shuffled, and adaptive execution splits a
+    country that still has very many, as it may under many names.
     """
     if countries is None:
         return groups

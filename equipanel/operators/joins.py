@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,20 +24,24 @@ def lookup_join(
     """Join rows, of which any share may have one key, to a table with few rows per key.
 
     The lookup is measured, and broadcast only if it is within the session's broadcast threshold.
-    Otherwise both sides are shuffled with the heavy keys salted. Either side may be evaluated
-    twice, so checkpoint one that is costly. `how` is inner, left, left_semi or left_anti.
+    Otherwise the rows are split. Those with a heavy key stay where they are and meet a broadcast of
+    just these keys' entries; only the rest are shuffled. Either side may be evaluated more than
+    once, so checkpoint one that is costly. `how` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    else:
-        rows, lookup = _salted(rows, lookup, keys)
-        keys.append("_salt")
-    renamed = {name: f"_lookup_{number}" for number, name in enumerate(keys)}
-    equals = "<=>" if nulls_match else "="
-    condition = " AND ".join(f"{quoted(own)} {equals} {other}" for own, other in renamed.items())
-    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop("_salt", *renamed.values())
+        return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
+    heavy = _heavy_keys(rows, keys)
+    if heavy is None:
+        return _join(rows, lookup.hint("merge"), keys, how, nulls_match)
+
+    def part(side: DataFrame, kind: str) -> DataFrame:
+        return _join(side, F.broadcast(heavy), keys, kind, nulls_match=True)
+
+    heavy_entries = F.broadcast(part(lookup, "left_semi"))
+    in_place = _join(part(rows, "left_semi"), heavy_entries, keys, how, nulls_match)
+    shuffled = _join(part(rows, "left_anti"), lookup.hint("merge"), keys, how, nulls_match)
+    return in_place.union(shuffled)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -60,33 +64,24 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t").index(prefix)
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Add a `_salt` that splits each heavy key in proportion to its rows, and copies its lookups.
-
-    The salt is the input partition's number. Unlike a hash of the row it separates exact copies,
-    and unlike a random number it is the same when a lost task is rerun.
-    """
-    heavy = F.broadcast(_heavy_keys(rows, keys))
-    pieces = F.coalesce("_pieces", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        flagged = side.join(heavy, F.struct(*keys) == F.col("_heavy"), "left")
-        return flagged.withColumn("_salt", salt).drop("_heavy", "_pieces")
-
-    return (
-        with_salt(rows, F.spark_partition_id() % pieces),
-        with_salt(lookup, F.explode(F.sequence(F.lit(0), pieces - 1))),
-    )
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, nulls_match: bool
+) -> DataFrame:
+    """The columns of `rows` in their order, then those of `lookup` that are no keys."""
+    renamed = {name: f"_lookup_{number}" for number, name in enumerate(keys)}
+    equals = "<=>" if nulls_match else "="
+    condition = " AND ".join(f"{quoted(own)} {equals} {other}" for own, other in renamed.items())
+    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())
 
 
-def _heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The most frequent keys, one per shuffle task at most, and how many pieces each needs.
+def _heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that hold over half of a shuffle task's fair share: under two per task, if any.
 
-    Any other key holds less than a task's fair share. Frequencies are estimated; they steer only
-    where rows go, never which rows are joined.
+    Frequencies are estimated. They steer only where rows go, never which rows are joined.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    counts = rows.select(*keys).sample(_PROFILED_SHARE, seed=0).groupBy(*keys).count()
-    top = checkpointed(counts.orderBy(F.desc("count")).limit(tasks))
-    pieces = F.ceil(F.col("count") * tasks / top.agg(F.sum("count")).first()[0]).cast("int")
-    return top.select(F.struct(*keys).alias("_heavy"), pieces.alias("_pieces"))
+    profiled = rows.select(*keys).sample(_PROFILED_SHARE, seed=0)
+    counts = checkpointed(profiled.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).first()
+    limit = (total or 0) / (2 * shuffle_partitions(rows.sparkSession))
+    return counts.where(F.col("_rows") > limit).select(*keys) if (largest or 0) > limit else None

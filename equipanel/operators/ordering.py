@@ -31,7 +31,7 @@ def with_order(df: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
     `group_size`. Nulls in `by` form groups of their own.
     """
     banded = _banded(df, value)
-    return _placed(banded, _offsets(banded, by), by).drop(*_HELPERS)
+    return _placed(_with_offsets(banded, _offsets(banded, by), by), by).drop(*_HELPERS)
 
 
 def with_rank(df: DataFrame, by: Sequence[str], score: str) -> DataFrame:
@@ -63,7 +63,8 @@ def order_statistics(
         F.max(F.when(F.col("position") == at, F.col("_value"))).alias(name)
         for name, at in positions.items()
     ]
-    return _placed(banded, _offsets(banded, by).where(is_wanted), by).groupBy(*by).agg(*found)
+    wanted = checkpointed(_with_offsets(banded, _offsets(banded, by).where(is_wanted), by))
+    return _placed(wanted, by).groupBy(*by).agg(*found)
 
 
 def first_per_group(
@@ -79,10 +80,11 @@ def first_per_group(
 
 
 def _banded(df: DataFrame, value: Column) -> DataFrame:
-    """Pin the rows, so that every pass sees the same values, and give each its band and piece."""
+    """Pin the rows, so that every pass and rerun sees them alike; add their band and piece."""
     n_bands = _BANDS_PER_TASK * shuffle_partitions(df.sparkSession)
     # Adding zero turns -0.0 into 0.0, which a binary search would tell apart.
-    pinned = checkpointed(df.withColumns({"_value": value + 0.0, "_piece": F.spark_partition_id()}))
+    valued = df.withColumn("_value", value + 0.0)
+    pinned = checkpointed(valued.withColumn("_piece", F.monotonically_increasing_id()))
     shares = [step / n_bands for step in range(1, n_bands)]
     cuts = Counter(pinned.approxQuantile("_value", shares, 0.25 / n_bands) or [0.0])
     edges = sorted({-math.inf, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
@@ -112,13 +114,19 @@ def _offsets(banded: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _placed(banded: DataFrame, offsets: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_offsets(banded: DataFrame, offsets: DataFrame, by: Sequence[str]) -> DataFrame:
+    return lookup_join(banded, checkpointed(offsets), ["_band", "_piece", *by], nulls_match=True)
+
+
+def _placed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sort each piece, and add its offsets to the places within it."""
     piece = ["_band", "_piece", *by]
     within = Window.partitionBy(*piece)
     # Ties are ordered by their other columns, so a rerun task gives each row the same position.
-    tiebreak = [name for name in banded.columns if name not in (*piece, "_value")]
+    tiebreak = [name for name in rows.columns if name not in (*by, *_HELPERS)]
     number = F.row_number().over(within.orderBy("_value", *tiebreak))
-    return lookup_join(banded, checkpointed(offsets), piece, nulls_match=True).withColumns(
+    # There are too few pieces for hashing to deal them out evenly.
+    return rows.repartitionByRange(*piece).withColumns(
         {
             "rank": F.col("_before_band") + F.rank().over(within.orderBy("_value")),
             "position": F.col("_before_piece") + number,
