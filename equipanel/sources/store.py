@@ -24,6 +24,8 @@ from equipanel.sources.landing import superseded_paths
 log = logging.getLogger(__name__)
 
 _PARTITION = "indicator_id="
+# Spark files an empty id here, and would read it back as null.
+_BLANK_PARTITION = f"{_PARTITION}__HIVE_DEFAULT_PARTITION__"
 
 
 def write_indicators(observations: DataFrame, path: str) -> None:
@@ -45,7 +47,10 @@ def read_store(spark: SparkSession, path: str, schema: StructType = OBSERVATIONS
     streamed = StreamedStore(path)
     if streamed.exists(spark):
         return streamed.read(spark).select(*schema.names)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    rows = spark.read.schema(schema).parquet(path).select(*schema.names)
+    if filesystem.exists(spark, f"{path}/{_BLANK_PARTITION}"):
+        return rows.fillna("", ["indicator_id"])
+    return rows
 
 
 def read_indicators(spark: SparkSession, path: str, ids: Sequence[str]) -> DataFrame:
@@ -62,7 +67,7 @@ def scan_indicators(
     """The observations of some indicators and the ids found, with a warning for each other one."""
     rows = read_store(spark, path).where(F.col("indicator_id").isin(list(ids)))
     folders = [name for name in filesystem.children(spark, path) if name.startswith(_PARTITION)]
-    if folders:
+    if folders and _BLANK_PARTITION not in folders:
         stored = {unquote(name.removeprefix(_PARTITION)) for name in folders}
     else:
         stored = set(indicators_in(rows))

@@ -79,7 +79,7 @@ _SHEETS = {
 def write_awkward_tables(folder: Path, seed: int = 0, n_rows: int = 2_400) -> str:
     """Write every input table into `folder`, with about `n_rows` distinct observations."""
     chance = random.Random(seed)
-    ids = [entry.indicator_id for entry in _CATALOG[:-1]] + ["not in the catalog"]
+    ids = [entry.indicator_id for entry in _CATALOG[:-1]] + ["not in the catalog", ""]
 
     def mostly(usual, odd: list):
         return chance.choice(odd) if chance.random() < 0.12 else usual
