@@ -21,6 +21,9 @@ PARITY_GROUPS = {
 
 _QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
+# The running sums of this many correlations still fit whole-stage code generation.
+_STRIP_WIDTH = 4
+
 
 def indicator_panel(
     observations: DataFrame, catalog: Catalog, countries: DataFrame, years: Years = REPORT_YEARS
@@ -64,27 +67,26 @@ def indicator_correlations(
 ) -> DataFrame:
     """The Pearson correlation of every two indicators, over the countries and years with both.
 
-    Each yearly value carries its country's other values of that year along, and its indicator
-    accumulates one row of the correlation matrix. There is no self-join and no row per pair.
+    Each yearly value carries its country's other values of that year along, and adds them to its
+    indicator's row of the correlation matrix, a strip of columns at a time. There is no self-join.
     """
-    both = "FILTER (WHERE slot < {i} AND means[{i}] IS NOT NULL)"
+    other = "get(means, strip + {i})"
+    both = f"FILTER (WHERE {other} IS NOT NULL)"
     moments = f"""struct(
-        count(*) {both} AS n_pairs,
-        covar_pop(own, means[{{i}}]) {both} AS covariance,
-        stddev_pop(own) {both} * stddev_pop(means[{{i}}]) {both} AS spread,
-        least(
-            max(own) {both} - min(own) {both},
-            max(means[{{i}}]) {both} - min(means[{{i}}]) {both}
-        ) AS span
+        count({other}) AS n_pairs,
+        covar_pop(own, {other}) AS covariance,
+        stddev_pop(own) {both} * stddev_pop({other}) AS spread,
+        least(max(own) {both} - min(own) {both}, max({other}) - min({other})) AS span
     )"""
     matrix = (
         keep_country_groups(_indicator_means(observations, catalog, years), countries)
         .selectExpr("means", "posexplode(means) AS (slot, own)")
-        .where("own IS NOT NULL")
-        .groupBy("slot")
-        .agg(per_slot(moments, len(catalog.ids)).alias("entries"))
-        .selectExpr("slot", "posexplode(entries) AS (other_slot, entry)")
-        .select("slot", "other_slot", "entry.*")
+        .where("own IS NOT NULL AND slot + 1 < size(means)")
+        .selectExpr("*", f"explode(sequence(slot + 1, size(means) - 1, {_STRIP_WIDTH})) AS strip")
+        .groupBy("slot", "strip")
+        .agg(per_slot(moments, _STRIP_WIDTH).alias("entries"))
+        .selectExpr("slot", "strip", "posexplode(entries) AS (at, entry)")
+        .selectExpr("slot", "strip + at AS other_slot", "entry.*")
     )
     ids = catalog.indicator_ids()
     correlation = clamp(F.try_divide("covariance", "spread"), -1.0, 1.0)

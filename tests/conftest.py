@@ -15,7 +15,8 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = get_session(cores=4)
+    # Any join that loses its keys, and so would pair all rows, fails its test.
+    session = get_session(cores=4, conf={"spark.sql.crossJoin.enabled": "false"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
