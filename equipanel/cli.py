@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from equipanel import queries, schema
 from equipanel.catalog import DEFAULT_CATALOG, Catalog
-from equipanel.errors import MissingInputError, SchemaError
+from equipanel.errors import MissingInputError, SchemaError, UnreadableFileError
 from equipanel.operators.scoring import MIN_BUCKETS
 from equipanel.plans import revise
 from equipanel.plans.dashboard import Dashboard
@@ -44,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("equipanel").setLevel(logging.INFO)
     try:
         args.command(get_session(args.cores), args)
-    except (MissingInputError, SchemaError, FileExistsError) as error:
+    except (MissingInputError, SchemaError, UnreadableFileError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -5,5 +5,9 @@ class MissingInputError(RuntimeError):
     """A job has nothing to work on; the message names the stage that provides its input."""
 
 
+class UnreadableFileError(ValueError):
+    """A file that was asked for by name is empty, damaged or of an unsupported kind."""
+
+
 class SchemaError(ValueError):
     """A table lacks a required column or holds it under another type."""

@@ -10,6 +10,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equipanel.errors import UnreadableFileError
 from equipanel.functions.literals import constant
 from equipanel.functions.text import null_if_placeholder
 from equipanel.session import checkpointed, collect_settings
@@ -22,7 +23,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     readers = {".csv": read_csv_table, ".xlsx": read_workbook, ".zip": read_zipped_csv}
     extension = PurePosixPath(path).suffix.lower()
     if extension not in readers:
-        raise ValueError(f"Cannot read {path}: expected one of {', '.join(readers)}.")
+        raise UnreadableFileError(f"Cannot read {path}: expected one of {', '.join(readers)}.")
     return readers[extension](spark, path)
 
 
@@ -40,7 +41,7 @@ def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.options(escape='"', multiLine=not unclosed.isEmpty())
     first_line = reader.csv(path).first()
     if first_line is None:
-        raise ValueError(f"Cannot read {path}: the file is empty.")
+        raise UnreadableFileError(f"Cannot read {path}: the file is empty.")
     slots = [f"_{at}" for at in range(len(first_line))]
     table = reader.csv(path, ", ".join(f"{slot} string" for slot in slots), header=True)
     cells = table.select(*(null_if_placeholder(F.col(slot)) for slot in slots))
@@ -64,12 +65,12 @@ def _read_decoded(spark: SparkSession, path: str, decoder: Decoder) -> DataFrame
     files = spark.read.load(path, "binaryFile").withColumns(unlabelled)
     blocks = checkpointed(decode_files(files, decoder))
     if broken := blocks.where("error IS NOT NULL").select("path", "error").first():
-        raise ValueError(f"Cannot read {broken.path}: {broken.error}")
+        raise UnreadableFileError(f"Cannot read {broken.path}: {broken.error}")
 
     places = blocks.select(F.posexplode("header")).groupBy("col").agg(F.min("pos").alias("pos"))
     headers = [name for _, name in sorted(collect_settings(places.select("pos", "col"), "headers"))]
     if not headers:
-        raise ValueError(f"Cannot read {path}: the file is empty.")
+        raise UnreadableFileError(f"Cannot read {path}: the file is empty.")
     positions = F.transform(
         constant(headers, "array<string>"),
         lambda name: F.array_position("header", name).cast("int") - 1,

@@ -4,7 +4,7 @@ import pytest
 
 from equipanel import schema
 from equipanel.catalog import DEFAULT_CATALOG
-from equipanel.errors import SchemaError
+from equipanel.errors import SchemaError, UnreadableFileError
 from equipanel.operators import tidy
 from equipanel.operators.countries import resolve_country_codes
 from equipanel.operators.reshape import resolve_columns, unpivot_years
@@ -146,7 +146,7 @@ def test_a_large_csv_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, co
 )
 def test_an_unreadable_file_is_an_error(spark, tmp_path, name, content, message):
     samples.write_files(tmp_path, {name: content})
-    with pytest.raises(ValueError, match=message):
+    with pytest.raises(UnreadableFileError, match=message):
         publisher_files.read_table(spark, f"{tmp_path}/{name}")
 
 
