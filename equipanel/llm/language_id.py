@@ -131,7 +131,9 @@ def _features(words: Words, chosen: np.ndarray, order: int) -> tuple[np.ndarray,
     """
     if order == _WHOLE_WORD:
         return np.arange(len(chosen)), words.hashes[chosen]
-    firsts, ends = words.starts[chosen] - 1, words.ends[chosen] + 1
+    # On its own, a space would tell nothing.
+    padding = int(order > 1)
+    firsts, ends = words.starts[chosen] - padding, words.ends[chosen] + padding
     owners, starts = expand_ranges(firsts, np.maximum(ends - firsts - order + 1, 0))
     return owners, words.hash_spans(starts, starts + order, salt=order)
 
