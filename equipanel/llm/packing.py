@@ -1,10 +1,13 @@
 """Packing pieces into sequences by minimum bin slack (Gupta and Ho, 1999).
 
-For each sequence, a subset-sum search over the lengths that are still available finds the fullest
-combination that fits, and its pieces are taken away. Pieces of one length are interchangeable, so
-the search needs only the number of pieces of each length. That input is bounded by the capacity,
-not by the corpus, so the whole corpus is packed as one problem, without the waste of packing
-shards apart. Spark counts the lengths, numbers the pieces of each, and seats them.
+Each sequence starts with the longest piece that is left (Fleszar and Hindi, 2002), since long
+pieces that wait until the end find nothing to go with. A subset-sum search over the available
+lengths then finds the fullest combination that fits beside it, and those pieces are taken away.
+
+Pieces of one length are interchangeable, so the search needs only the number of each length. That
+input is bounded by the capacity, not by the corpus, so the whole corpus is packed as one problem,
+without the waste of packing shards apart. Spark counts the lengths, numbers the pieces of each,
+and seats them.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -28,10 +31,10 @@ class Pattern(NamedTuple):
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every row of `doc_id`, `piece` and `length` a `sequence_id` and its `offset` in there.
 
-    Sequences are numbered from 0, fullest first, and hold their pieces without gaps. All other
-    columns are kept, but for any of those two names. Every row is seated, even if it repeats; rows
-    of equal length take their seats in a fixed, pseudo-random order. A row whose length is null,
-    below 1 or above `capacity` cannot be seated, and gets nulls.
+    Sequences are numbered from 0 and hold their pieces without gaps. All other columns are kept,
+    but for any of those two names. Every row is seated, even if it repeats; rows of equal length
+    take their seats in a fixed, pseudo-random order. A row whose length is null, below 1 or above
+    `capacity` cannot be seated, and gets nulls.
     """
     fits = F.col("length").between(1, capacity)
     rows = checkpointed(
@@ -76,14 +79,18 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
-    """Fill one sequence after another as fully as the remaining pieces allow.
+    """Fill one sequence after another: the longest piece, and as much as fits beside it.
 
     Taking pieces away makes no fuller combination possible, so the same one is used for as many
     sequences as its pieces last.
     """
     available = dict(sorted(histogram.items()))
     while available:
-        contents = fullest_combination(available, capacity)
+        longest = next(reversed(available))
+        room = capacity - longest
+        others = {own: count - (own == longest) for own, count in available.items() if own <= room}
+        beside = dict(fullest_combination(others, room))
+        contents = [(longest, 1 + beside.pop(longest, 0)), *beside.items()]
         repeats = min(available[length] // count for length, count in contents)
         for length, count in contents:
             available[length] -= count * repeats
