@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from equipanel.analytics.standings import regional_scores
 from equipanel.catalog import Catalog
 from equipanel.functions.numbers import clamp
-from equipanel.operators.joins import lookup_join
+from equipanel.operators.ordering import with_order
 from equipanel.session import checkpointed
 
 
@@ -17,7 +17,7 @@ def regional_confidence(
 ) -> DataFrame:
     """Per region and year, the mean index and its 95% interval over resampled countries."""
     scores = regional_scores(observations, catalog, countries).selectExpr(
-        "struct(region_code, year) AS grouping", "country_iso3 AS id", "inequity_index AS value"
+        "struct(region_code, year) AS grouping", "inequity_index AS value"
     )
     return bootstrap_means(checkpointed(scores), resamples).selectExpr(
         "grouping.*", "n AS n_countries", "mean AS mean_index", "low", "high"
@@ -27,27 +27,28 @@ def regional_confidence(
 def bootstrap_means(
     values: DataFrame, resamples: int = 1_000, level: float = 0.95, shard_size: int = 2_000
 ) -> DataFrame:
-    """For rows of `grouping`, unique `id` and `value`: each group's `n`, `mean`, `low` and `high`.
+    """For rows of `grouping` and `value`: each group's `n`, `mean`, `low` and `high`.
 
-    A large group is dealt by hash into shards, each of which resamples as many values as it holds,
-    and the shards' sums are added up. Shards are random parts of the group, so this narrows the
-    interval by only about one part in twice `shard_size`, and no task ever holds a whole group.
+    No task holds a whole group. Its values lie in shards, and each resample's draws are shared out
+    among the shards by one multinomial, so this is the plain bootstrap at any `shard_size`.
     """
 
-    def resampled_sums(shards: pd.Series, seeds: pd.Series) -> pd.Series:
-        draws = (
-            np.random.default_rng(abs(int(seed))).choice(shard, (resamples, len(shard)))
-            for shard, seed in zip(shards, seeds)
-        )
-        return pd.Series([draw.sum(axis=1) for draw in draws])
+    def resampled_sums(shards: pd.DataFrame) -> pd.Series:
+        sums = []
+        for members, shard, group_size, seed in shards.itertuples(index=False):
+            draws = shard_draws(seed, shard, group_size, shard_size, resamples)
+            drawn = np.random.default_rng([seed, shard, shard + 1]).choice(members, draws.sum())
+            sums.append(np.bincount(np.repeat(range(resamples), draws), drawn, resamples))
+        return pd.Series(sums)
 
-    plan = values.groupBy("grouping").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
     shards = (
-        lookup_join(values, plan, "grouping")
-        .groupBy("grouping", F.pmod(F.xxhash64("id"), "n_shards").alias("shard"))
+        with_order(values, ["grouping"], F.col("value"))
+        .groupBy("grouping", "group_size", F.expr(f"(position - 1) DIV {shard_size:d} AS shard"))
         .agg(F.sort_array(F.collect_list("value")).alias("members"))
+        .withColumn("seed", F.shiftrightunsigned(F.xxhash64("grouping"), 1))
     )
-    sums = F.pandas_udf(resampled_sums, "array<double>")("members", F.xxhash64("grouping", "shard"))
+    shard = F.struct("members", "shard", "group_size", "seed")
+    sums = F.pandas_udf(resampled_sums, "array<double>")(shard)
     tails = [(1 - level) / 2, (1 + level) / 2]
     intervals = (
         shards.select("grouping", F.posexplode(sums).alias("resample", "total"))
@@ -67,3 +68,20 @@ def bootstrap_means(
         for at, name in enumerate(("low", "high"))
     ]
     return facts.join(intervals, "grouping").select("grouping", "n", "mean", *ends)
+
+
+def shard_draws(
+    seed: int, shard: int, group_size: int, shard_size: int, resamples: int
+) -> np.ndarray:
+    """How many of each resample's draws fall on one shard.
+
+    The shards are halved again and again, and a binomial splits the draws between the halves. Each
+    split is seeded by its range, so all shards agree on it without meeting.
+    """
+    low, high, draws = 0, -(-group_size // shard_size), np.full(resamples, group_size)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (middle - low) / (min(high, group_size / shard_size) - low)
+        lower = np.random.default_rng([seed, low, high]).binomial(draws, share)
+        low, high, draws = (low, middle, lower) if shard < middle else (middle, high, draws - lower)
+    return draws

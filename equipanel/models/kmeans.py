@@ -20,12 +20,10 @@ Centres = list[list[float]]
 _COINCIDENT = 1e-25
 
 
-def kmeans(
-    points: DataFrame, dims: int, k: int, settled: float = 0.99, max_passes: int = 100
-) -> DataFrame:
+def kmeans(points: DataFrame, dims: int, k: int, settled: float = 0.99) -> DataFrame:
     """Cluster rows of `id` and `point`, giving `id`, `cluster` and `distance` to its centre.
 
-    Stops once a share `settled` of the points has no nearer centre than its own. Clusters are
+    Runs until a share `settled` of the points has no nearer centre than its own. Clusters are
     numbered from 1 by descending level, and there are fewer than `k` only if there are fewer
     distinct points. `points` is read once per pass.
     """
@@ -36,20 +34,22 @@ def kmeans(
     if not centres:
         return points.selectExpr("id", "int(NULL) AS cluster", "double(NULL) AS distance")
 
-    previous = None
-    for passes_left in reversed(range(max_passes)):
+    previous, tried = None, []
+    # Every pass lowers the squared error, so only rounding could make the search go round.
+    while (previous, centres) not in tried:
+        tried.append((previous, centres))
         was = _nearest(previous) if previous else F.lit(None)
         groups = _groups(points.withColumns({"cluster": _nearest(centres), "was": was}), dims)
         stayed, total = sum(group.stayed for group in groups), sum(group.size for group in groups)
         # Here `centres` are the means of the clusters that `previous` defines.
-        if previous and (stayed >= settled * total or not passes_left):
+        if previous and stayed >= settled * total:
             return _labelled(points, previous, centres)
         means = [group.mean for group in groups]
         extra = _farthest(points, means) if len(means) < k else []
         is_regular = len(means) == len(centres) and not extra
         previous = centres if is_regular else None
         centres = means + extra
-    raise RuntimeError(f"k-means kept losing clusters for {max_passes} passes.")
+    raise RuntimeError("k-means came back to earlier centres without settling.")
 
 
 def _groups(assigned: DataFrame, dims: int) -> list[Row]:

@@ -1,10 +1,9 @@
 """Exact nearest neighbours in a few dimensions, without comparing all points.
 
 Space is cut like a k-d tree until every cell is small. A point first searches its own cell, which
-bounds how far away its neighbours can be, and then only the cells that this bound reaches into.
+bounds how far away its neighbours can be, and then only the cells within that distance.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equipanel.functions.vectors import per_slot
+from equipanel.functions.numbers import NOISE
+from equipanel.functions.vectors import per_slot, sum_slots
 from equipanel.operators.joins import lookup_join
 from equipanel.operators.ordering import first_per_group
 from equipanel.session import checkpointed
@@ -28,9 +28,7 @@ def nearest_neighbours(points: DataFrame, dims: int, k: int, cell_size: int = 10
     members, levels = _into_cells(members, dims, max(cell_size, wanted))
 
     at_home = checkpointed(_search(members.where("copy = 1"), members, wanted))
-    radius = F.coalesce(F.get("distance", k), F.lit(math.inf))
-    balls = at_home.select("point", F.col("cell").alias("home"), radius.alias("radius"))
-    elsewhere = _search(_reached_cells(balls, levels).where("cell != home"), members, wanted)
+    elsewhere = _search(_other_cells(at_home, levels, dims, k), members, wanted)
 
     found = at_home.union(elsewhere).selectExpr("point", "inline(arrays_zip(distance, neighbour))")
     nearest = (
@@ -51,46 +49,66 @@ def _into_cells(points: DataFrame, dims: int, cell_size: int) -> tuple[DataFrame
     members, levels = checkpointed(points.withColumn("cell", F.lit(""))), []
     while not (cuts := checkpointed(_cuts(members, dims, cell_size))).isEmpty():
         levels.append(cuts)
-        child = F.expr(f"if(cuts IS NULL, cell, concat(cell, {_part('point[axis]')}))")
+        part = "size(filter(cuts, cut -> cut < point[axis]))"
+        child = F.expr(f"if(cuts IS NULL, cell, concat(cell, {part}))")
         split = lookup_join(members, cuts, "cell", "left").withColumn("cell", child)
         members = checkpointed(split.drop("axis", "cuts"))
     return members, levels
 
 
 def _cuts(members: DataFrame, dims: int, cell_size: int) -> DataFrame:
-    """For each overfull cell, the `axis` on which it varies most and its quartiles there."""
-    spread = """struct(
-        if(min(point[{i}]) < max(point[{i}]), var_pop(point[{i}]), -1) AS variance,
-        {i} AS axis,
-        min(point[{i}]) AS least,
-        max(point[{i}]) AS greatest,
-        percentile_approx(point[{i}], array(0.25, 0.5, 0.75), 200) AS quartiles
+    """For each overfull cell, the `axis` on which it varies most and its quartiles there.
+
+    A quartile is left out if ties would leave under a twentieth of the cell on one side of it. A
+    part with too few points could not bound their search.
+    """
+    shares = "array(0.05, 0.25, 0.45, 0.5, 0.7, 0.75, 0.95)"
+    spread = f"""struct(
+        var_pop(point[{{i}}]) AS variance,
+        {{i}} AS axis,
+        min(point[{{i}}]) AS least,
+        max(point[{{i}}]) AS greatest,
+        percentile_approx(point[{{i}}], {shares}, 200) AS q
     )"""
-    widest = F.array_max(per_slot(spread, dims)).alias("widest")
+    ranked = "transform(axes, a -> struct(a.q[0] < a.q[6], a.least < a.greatest, a AS a))"
+    quartiles = "array(q[1], if(q[2] > q[1], q[3], NULL), if(q[4] > q[3], q[5], NULL))"
     # A cut below the greatest value always separates something, however many values tie.
+    lowest = "if(q[0] < q[6], q[0], least)"
     return (
         members.groupBy("cell")
-        .agg(F.count("*").alias("size"), widest)
+        .agg(F.count("*").alias("size"), per_slot(spread, dims).alias("axes"))
         .where(F.col("size") > cell_size)
+        .selectExpr("cell", f"array_max({ranked}).a AS widest")
         .select("cell", "widest.*")
-        .selectExpr("*", "array_distinct(array_remove(quartiles, greatest)) AS cuts")
-        .selectExpr("cell", "axis", "if(size(cuts) > 0, cuts, array(least)) AS cuts")
+        .selectExpr("*", f"filter({quartiles}, cut -> cut < q[6]) AS cuts")
+        .selectExpr("cell", "axis", f"if(size(cuts) > 0, cuts, array({lowest})) AS cuts")
     )
 
 
-def _part(position: str) -> str:
-    return f"size(filter(cuts, cut -> cut < {position}))"
-
-
-def _reached_cells(balls: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """One row per ball of `radius` around a `point` and `cell` that it may reach into."""
-    parts = f"sequence({_part('point[axis] - radius')}, {_part('point[axis] + radius')})"
-    children = F.expr(f"if(cuts IS NULL, array(cell), transform({parts}, n -> concat(cell, n)))")
-    reached = balls.withColumn("cell", F.lit(""))
+def _other_cells(at_home: DataFrame, levels: list[DataFrame], dims: int, k: int) -> DataFrame:
+    """Each `point` with every other `cell` that is no farther than its kth neighbour at home.
+
+    On the way down the tree, `gaps` holds the point's distance to the cell along each axis.
+    """
+    gap = "greatest(gap, get(cuts, n - 1) - point[axis], point[axis] - get(cuts, n))"
+    children = f"""transform(sequence(0, size(cuts)), n -> struct(
+        concat(cell, n) AS cell, transform(gaps, (gap, at) -> if(at = axis, {gap}, gap)) AS gaps
+    ))"""
+    reached = at_home.selectExpr(
+        "point",
+        "cell AS home",
+        f"coalesce(get(distance, {k:d}), double('inf')) + {NOISE} AS radius",
+        "'' AS cell",
+        f"array_repeat(0D, {dims:d}) AS gaps",
+    )
     for cuts in levels:
-        reached = lookup_join(checkpointed(reached), cuts, "cell", "left")
-        reached = reached.select(*balls.columns, F.explode(children).alias("cell"))
-    return reached
+        below = f"inline(if(cuts IS NULL, array(struct(cell, gaps)), {children}))"
+        reached = (
+            lookup_join(checkpointed(reached), cuts, "cell", "left")
+            .selectExpr("point", "home", "radius", below)
+            .where(F.sqrt(sum_slots("gaps[{i}] * gaps[{i}]", dims)) <= F.col("radius"))
+        )
+    return reached.where("cell != home")
 
 
 def _search(probes: DataFrame, members: DataFrame, wanted: int) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from equipanel import schema
 from equipanel.analytics.sampling import audit_sample
 from equipanel.catalog import DEFAULT_CATALOG
-from equipanel.models import bootstrap, prediction, structure, trend
+from equipanel.models import bootstrap, neighbours, prediction, structure, trend
 from equipanel.models.kmeans import kmeans
 from equipanel.models.neighbours import nearest_neighbours
 from equipanel.queries import models, quality, series
@@ -70,6 +70,20 @@ def test_neighbours_are_exact_across_cells_with_ties_and_copies(spark, n_points)
     assert_nearest(nearest_neighbours(as_points(spark, points), 3, 5, 40).toPandas(), points, 5)
 
 
+def test_a_point_searches_few_cells_even_beside_outliers(spark, monkeypatch):
+    values = np.random.default_rng(0).random((8_000, 4)) * [1, 1, 1, 0]
+    values[:3, 3] = 0.05
+    points = pd.DataFrame(values, index=map(str, range(8_000)))
+    searched, search = [], neighbours._search
+    monkeypatch.setattr(neighbours, "_search", lambda *own: searched.append(own[0]) or search(*own))
+    nearest_neighbours(as_points(spark, points), 4, 5, cell_size=200)
+    homes, elsewhere = searched
+    assert homes.select("cell").distinct().count() == 64
+    # A ball of five neighbours has a fifth of a cell's side as radius, so it meets 1.4 others.
+    assert elsewhere.count() < 1.5 * 8_000
+    assert elsewhere.groupBy("point").count().where("count > 10").isEmpty()
+
+
 def test_clusters_are_settled_ordered_and_better_than_equal_cuts(spark, tables, profiles):
     found = models.cluster_countries(spark, tables).toPandas().set_index("country_iso3")
     found = found.loc[profiles.index]
@@ -94,6 +108,15 @@ def test_points_of_one_level_still_fill_every_cluster_they_can(spark, n_distinct
     assert rows(clusters) == [(number + 1,) for number in range(min(n_distinct, 5))]
 
 
+def test_clustering_goes_on_until_every_point_has_settled(spark):
+    values = np.random.default_rng(0).lognormal(size=(300, 1))
+    points = pd.DataFrame(values, index=map(str, range(300)))
+    found = kmeans(as_points(spark, points), 1, 4, settled=1).toPandas().set_index("id")
+    centres = points.groupby(found["cluster"]).mean().to_numpy()
+    nearest = np.abs(values - centres.T).min(axis=1)
+    np.testing.assert_allclose(found.loc[points.index, "distance"], nearest, atol=1e-10)
+
+
 def assert_near_normal_theory(row, values: np.ndarray) -> None:
     mean, error = values.mean(), values.std() / np.sqrt(len(values))
     assert values.min() - 1e-12 <= row.low <= row.high <= values.max() + 1e-12
@@ -126,6 +149,15 @@ def test_a_sharded_bootstrap_is_right_and_repeatable(spark):
     assert rows(intervals[0]) == rows(intervals[1])
 
 
+def test_shards_share_out_each_resample_as_one_multinomial():
+    draws = np.array([bootstrap.shard_draws(7, shard, 4_500, 2_000, 20_000) for shard in range(3)])
+    shares = np.array([2_000, 2_000, 500]) / 4_500
+    assert set(draws.sum(axis=0)) == {4_500}
+    np.testing.assert_allclose(draws.mean(axis=1), 4_500 * shares, rtol=0.002)
+    covariance = 4_500 * (np.diag(shares) - np.outer(shares, shares))
+    np.testing.assert_allclose(np.cov(draws), covariance, rtol=0.08)
+
+
 def test_the_adjusted_trend_equals_a_regression_on_dummies(spark, tables, scores):
     found = models.coverage_adjusted_trend(spark, tables).toPandas().sort_values("year")
     for bucket in scores:
