@@ -1,135 +1,20 @@
-"""Recognizing countries in names that no alias lists.
+"""The report on free-form names: which country each is, and by what evidence."""
 
-Names and aliases are reduced to ever looser keys, and the strictest key that meets any alias
-decides. If that key belongs to several countries, the name is ambiguous and gets no code.
-
-1. `alias`: the fold, as in the ordinary lookup.
-2. `same_words`: the same words in any order, abbreviations spelled out ("Korea, Rep.").
-3. `short_form`: the same once the form of state is left out ("Kingdom of Norway").
-4. `first_clause`: the same for the part before a comma or bracket ("Norway (mainland)").
-5. `misspelt`: the short form is one edit away, and long enough for that to be telling.
-
-A name is never matched merely for containing a country's name, which would turn aggregates such as
-"Australia and New Zealand" into countries. The last two methods can still mistake a territory for
-its country, so review their matches before adding them to the alias table.
-"""
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from equipanel.analytics.names import name_counts
-from equipanel.functions.literals import constant
-from equipanel.functions.text import folded_words
-from equipanel.operators.countries import match_status, sole_codes
+from equipanel.operators.free_names import recognize_names
 from equipanel.operators.joins import lookup_join
-from equipanel.operators.near_texts import one_edit_apart
 from equipanel.session import checkpointed
 
-METHODS = ("alias", "same_words", "short_form", "first_clause", "misspelt")
-
-# English abbreviations that publishers use in country names.
-_ABBREVIATIONS = {
-    "dem": "democratic",
-    "fed": "federated",
-    "is": "islands",
-    "isl": "islands",
-    "rep": "republic",
-    "st": "saint",
-    "sts": "states",
-    "utd": "united",
-}
-# Words that only connect others.
-_CONNECTIVES = ("and", "of", "s", "the")
-# Forms of state, and the adjectives that come with them in official names.
-_STATE_FORMS = (
-    "commonwealth confederation duchy federation kingdom principality republic state states "
-    "sultanate union"
-).split()
-_STATE_ADJECTIVES = (
-    "bolivarian democratic federal federated federative independent islamic people peoples "
-    "plurinational socialist"
-).split()
-
-_MIN_MISSPELT_LENGTH = 6
-
 
 def match_free_form_names(
     df: DataFrame, column: str, aliases: DataFrame, countries: DataFrame
 ) -> DataFrame:
-    """One row per distinct name in `column`, with its country and the `method` that found it."""
+    """One row per distinct name in `column`, as `recognize_names` judges it."""
     short_names = countries.selectExpr("name_short AS alias", "country_iso3")
-    known = checkpointed(_with_keys(aliases.unionByName(short_names), "alias"))
-    names = checkpointed(_with_keys(name_counts(df, column), "country_name"))
-
-    by_key = checkpointed(_key_matches(names, known))
-    left_over = names.join(by_key, "country_name", "left_anti")
-    votes = by_key.unionByName(_near_matches(left_over, known))
-    verdicts = votes.groupBy("country_name", "step").agg(
-        F.expr("bool_or(is_ambiguous) OR min(country_iso3) != max(country_iso3) AS is_ambiguous"),
-        F.expr("min(country_iso3) AS code"),
-    )
-    strictest = verdicts.groupBy("country_name").agg(
-        F.expr("min(struct(step, is_ambiguous, code)) AS verdict")
-    )
-    decided = (
-        names.join(strictest, "country_name", "left")
-        .select("country_name", "n_rows", "verdict.*")
-        .withColumn("country_iso3", F.expr("if(is_ambiguous, NULL, code)"))
-    )
+    judged = recognize_names(name_counts(df, column), aliases.unionByName(short_names))
     labels = countries.select("country_iso3", "name_short")
-    return lookup_join(decided, labels, "country_iso3", "left").select(
-        "country_name",
-        "country_iso3",
-        "name_short",
-        match_status().alias("status"),
-        F.get(constant(list(METHODS), "array<string>"), "step").alias("method"),
-        "n_rows",
+    return lookup_join(checkpointed(judged), labels, "country_iso3", "left").select(
+        "country_name", "country_iso3", "name_short", "status", "method", "suggested_iso3", "n_rows"
     )
-
-
-def _key_matches(names: DataFrame, known: DataFrame) -> DataFrame:
-    """Matches by the first four methods. A first clause is compared with whole short forms."""
-    listed = known.selectExpr("country_iso3", "posexplode(slice(keys, 1, 3)) AS (kind, key)")
-    codes = checkpointed(sole_codes(listed.where("key != ''"), "kind", "key"))
-    tried = names.selectExpr("country_name", "posexplode(keys) AS (step, key)")
-    tried = tried.withColumn("kind", F.least("step", F.lit(METHODS.index("short_form"))))
-    return lookup_join(tried, codes, ["kind", "key"]).drop("kind", "key")
-
-
-def _near_matches(names: DataFrame, known: DataFrame) -> DataFrame:
-    """Matches by one edit. Codes are left out: a code one edit away is simply another code."""
-    names = names.where(F.length("fold") >= _MIN_MISSPELT_LENGTH)
-    known = known.where("alias != country_iso3")
-    codes = sole_codes(known, "fold").withColumnRenamed("fold", "known_fold")
-    near = one_edit_apart(names, known).join(codes, "known_fold").join(names, "fold")
-    step = F.lit(METHODS.index("misspelt")).alias("step")
-    return near.select("country_name", step, "country_iso3", "is_ambiguous")
-
-
-def _with_keys(df: DataFrame, column: str) -> DataFrame:
-    """Add the `keys` of the first four methods, and the short form as a `fold`."""
-    clause = F.regexp_extract(column, r"\A[^,;(\[]*", 0)
-    worded = df.withColumns({"raw": folded_words(F.col(column)), "clause": folded_words(clause)})
-    worded = worded.withColumns({"words": _spelled_out("raw"), "clause": _spelled_out("clause")})
-    worded = worded.withColumns({"short": _short_form("words"), "clause": _short_form("clause")})
-    unordered = (_without(F.col("words"), _CONNECTIVES), F.col("short"), F.col("clause"))
-    keys = [F.array_join("raw", ""), *(F.array_join(F.sort_array(each), " ") for each in unordered)]
-    return worded.select(
-        *df.columns, F.array(*keys).alias("keys"), F.array_join("short", "").alias("fold")
-    )
-
-
-def _spelled_out(words: str) -> Column:
-    in_full = constant(_ABBREVIATIONS, "map<string,string>")
-    return F.transform(words, lambda word: F.coalesce(F.try_element_at(in_full, word), word))
-
-
-def _short_form(words: str) -> Column:
-    """Drop a leading title up to "republic of" or the like, and any such words elsewhere."""
-    title = rf"\A.*?\b({'|'.join(_STATE_FORMS)}) of "
-    untitled = F.split(F.regexp_replace(F.array_join(words, " "), title, ""), " ")
-    return _without(untitled, (*_CONNECTIVES, *_STATE_FORMS, *_STATE_ADJECTIVES))
-
-
-def _without(words: Column, dropped: tuple[str, ...]) -> Column:
-    return F.array_except(words, constant(list(dropped), "array<string>"))

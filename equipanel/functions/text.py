@@ -31,7 +31,6 @@ def fold(text: Column) -> Column:
     return F.nullif(F.regexp_replace(_decomposed(text), _SEPARATORS, ""), F.lit(""))
 
 
-def folded_words(text: Column) -> Column:
-    """The words of a text, each folded; joined together they give its `fold`."""
-    unaccented = F.regexp_replace(_decomposed(text), r"\p{M}+", "")
-    return F.array_remove(F.split(unaccented, _SEPARATORS), "")
+def unaccented(text: Column) -> Column:
+    """A text in lower case and without accents; its letters and digits are its `fold`."""
+    return F.regexp_replace(_decomposed(text), r"\p{M}+", "")

@@ -58,7 +58,7 @@ _PUBLISHED_NAMES = {
 def iso_countries(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     """The countries table, without regions or pupils, and the aliases table."""
     locale = spark._jvm.java.util.Locale
-    places = (locale("", code) for code in locale.getISOCountries())
+    places = [locale("", code) for code in locale.getISOCountries()]
     english = locale.ENGLISH
     names = {place.getISO3Country(): place.getDisplayCountry(english) for place in places}
     names |= _USER_ASSIGNED
@@ -68,6 +68,7 @@ def iso_countries(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         for code, name in names.items()
         for alias in (code, *_spelled_out(name), *_PUBLISHED_NAMES.get(code, ()))
     }
+    aliases |= {(place.getCountry(), place.getISO3Country()) for place in places}
     countries = constant_frame(spark, names.items(), COUNTRIES)
     return countries, constant_frame(spark, sorted(aliases), ALIASES)
 

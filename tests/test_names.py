@@ -9,6 +9,7 @@ from equipanel.queries import names as queries
 from equipanel.sources.iso_countries import iso_countries
 from equipanel.sources.tables import Tables
 from tests.comparison import assert_same_table, bag, rows
+from tests.labelled_names import COUNTRY_NAMES, OTHER_AREAS
 from tests.samples import frame
 
 
@@ -30,7 +31,12 @@ def test_real_names_are_matched_by_the_strictest_method_that_fits(spark):
         ("Denmark (excluding Greenland)", "DNK", "first_clause"),
         ("Republic of Mozambiqe", "MOZ", "misspelt"),
         ("Korea", None, "short_form"),
-        ("Irak", None, None),
+        ("Irak", None, "misspelt"),
+        ("Cuba.", "CUB", "alias"),
+        ("Kuba", None, "misspelt"),
+        ("DRC", "COD", "initials"),
+        ("Trin. & Tob.", "TTO", "abbreviated"),
+        ("Lebanese Republic", "LBN", "adjective"),
         ("Australia and New Zealand", None, None),
         ("Sub-Saharan Africa (excluding South Africa)", None, None),
         ("Republic of", None, None),
@@ -38,7 +44,18 @@ def test_real_names_are_matched_by_the_strictest_method_that_fits(spark):
     ]
     found = match(spark, [None, *(row[0] for row in expected)], aliases, countries)
     assert rows(found, "country_name", "country_iso3", "method") == bag(expected)
-    assert rows(found.where("status = 'ambiguous'"), "country_name") == [("Korea",)]
+    assert rows(found.where("status = 'ambiguous'"), "country_name") == [("Irak",), ("Korea",)]
+    doubtful = found.where("status = 'doubtful'")
+    assert rows(doubtful, "country_name", "suggested_iso3") == [("Kuba", "CUB")]
+
+
+def test_no_labelled_name_gets_a_wrong_code_and_most_get_the_right_one(spark):
+    countries, aliases = iso_countries(spark)
+    true_codes = {name: code for code, names in COUNTRY_NAMES.items() for name in names}
+    found = match(spark, [*true_codes, *OTHER_AREAS], aliases, countries)
+    matched = dict(rows(found.where("status = 'matched'"), "country_name", "country_iso3"))
+    assert matched.items() - true_codes.items() == set()
+    assert len(matched) >= 0.9 * len(true_codes), true_codes.keys() - matched.keys()
 
 
 def test_held_out_aliases_are_recognized_from_short_names_alone(spark, sample_tables):
