@@ -8,7 +8,7 @@ from equipanel.functions.literals import constant_rows, explode_years
 from equipanel.functions.numbers import has_value
 from equipanel.operators.countries import keep_countries
 from equipanel.operators.filters import filter_years
-from equipanel.schema import REPORT_YEARS, SERIES_KEY, Years, each_year
+from equipanel.schema import REPORT_YEARS, SERIES_KEY, Years
 
 # 2**14 registers estimate a distinct count with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
@@ -22,8 +22,7 @@ def coverage_by_indicator(
     reached = (
         _reported_years(observations, catalog, years)
         .join(sizes, "country_iso3")
-        .select("*", explode_years(years))
-        .where(F.getbit("year_bits", F.col("year") - years[0]) == 1)
+        .withColumn("year", F.explode("years"))
         .groupBy("indicator_id", "year")
         .agg(F.count("*").alias("n_countries"), F.sum("pupils").alias("pupils"))
     )
@@ -48,21 +47,22 @@ def series_gaps(
     observations: DataFrame, catalog: Catalog, countries: DataFrame, years: Years = REPORT_YEARS
 ) -> DataFrame:
     """For every country and indicator, how complete and how fresh its series is."""
-    # As text, the bits run from the last year to the first; the runs of zeros are the gaps.
-    calendar = F.lpad(F.bin("year_bits"), len(each_year(years)), "0")
-    gaps = F.transform(F.split(calendar, "1"), lambda run: F.length(run))
-    is_reported = F.col("year_bits") != 0
+    reported = F.coalesce("years", F.array())
+    # A gap lies between two reported years, or between one and the end of the range.
+    gaps = F.zip_with(
+        F.array_prepend(reported, years[0] - 1),
+        F.array_append(reported, years[1] + 1),
+        lambda before, after: after - before - 1,
+    )
     return (
         countries.select("country_iso3", catalog.explode_ids())
         .join(_reported_years(observations, catalog, years), list(SERIES_KEY), "left")
-        .fillna(0, ["year_bits"])
-        .withColumn("gaps", gaps)
         .select(
             *SERIES_KEY,
-            F.bit_count("year_bits").cast("bigint").alias("n_years"),
-            F.when(is_reported, years[0] + F.element_at("gaps", -1)).alias("first_year"),
-            F.when(is_reported, years[1] - F.element_at("gaps", 1)).alias("last_year"),
-            F.array_max("gaps").alias("longest_gap"),
+            F.size(reported).cast("bigint").alias("n_years"),
+            F.array_min(reported).alias("first_year"),
+            F.array_max(reported).alias("last_year"),
+            F.array_max(gaps).alias("longest_gap"),
         )
     )
 
@@ -94,8 +94,7 @@ def _figures(observations: DataFrame, catalog: Catalog, years: Years) -> DataFra
 
 
 def _reported_years(observations: DataFrame, catalog: Catalog, years: Years) -> DataFrame:
-    """Per code and indicator, `year_bits`: bit n says that the nth of `years` is reported."""
-    if len(each_year(years)) > 64:
-        raise ValueError("Completeness is measured over at most 64 years at a time.")
-    bits = F.expr(f"bit_or(shiftleft(1L, year - ({years[0]:d}))) AS year_bits")
-    return _figures(observations, catalog, years).groupBy(*SERIES_KEY).agg(bits)
+    """Per code and indicator, the `years` of the range that are reported, ascending."""
+    reported = F.sort_array(F.collect_set("year")).alias("years")
+    distinct = _figures(observations, catalog, years).select(*SERIES_KEY, "year").distinct()
+    return distinct.groupBy(*SERIES_KEY).agg(reported)

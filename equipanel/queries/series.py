@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equipanel.analytics import indicators, reporting, series
+from equipanel.analytics import indicators, recovery, reporting, series
 from equipanel.catalog import DEFAULT_CATALOG, column_name
 from equipanel.queries import shared_sql as sql
 from equipanel.sources.tables import Tables
@@ -188,3 +188,30 @@ def approx_indicator_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_reporting_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The estimated number of reporting countries by indicator, by year, by both and overall."""
     return reporting.approx_reporting_countries(*Tables(spark, tables_dir).panel)
+
+
+def crisis_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each country's indicators fell in 2020 and 2021, and when they recovered."""
+    return recovery.crisis_recovery(*Tables(spark, tables_dir).panel)
+
+
+CRISIS_RECOVERY_SQL = f"""
+    WITH yearly AS (
+        SELECT country_iso3, indicator_id, year, avg(norm) AS score
+        FROM {sql.scored()} WHERE year BETWEEN 2015 AND 2024 GROUP BY ALL
+    ), baselines AS (
+        SELECT country_iso3, indicator_id, max(year) AS baseline_year,
+            arg_max(score, year) AS baseline
+        FROM yearly WHERE year < 2020 GROUP BY ALL
+    ), compared AS (
+        SELECT country_iso3, indicator_id, baseline_year, baseline, max(year) AS last_year,
+            {sql.denoised("baseline - min(score) FILTER (year IN (2020, 2021))")} AS loss,
+            min(year) FILTER (year >= 2022 AND score >= baseline - 1e-9) AS regained
+        FROM baselines JOIN yearly USING (country_iso3, indicator_id) GROUP BY 1, 2, 3, 4
+    )
+    SELECT country_iso3, indicator_id, baseline_year, baseline, loss,
+        CASE WHEN loss <= 0 THEN 'no_loss' WHEN last_year < 2022 THEN 'unknown'
+            WHEN regained IS NULL THEN 'not_recovered' ELSE 'recovered' END AS status,
+        CASE WHEN loss > 0 THEN regained END AS recovery_year
+    FROM compared WHERE loss IS NOT NULL
+"""
