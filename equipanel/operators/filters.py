@@ -24,8 +24,10 @@ def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def clean_index(index: DataFrame) -> DataFrame:
     """Make the year an integer and drop rows without a code, a score or a usable year."""
-    typed = index.withColumn("year", to_year(F.col("year")))
-    return drop_missing(typed, ["country_iso3", "year", "inequity_index"])
+    if dict(index.dtypes)["year"] != "int":
+        # Parsing keeps filters on the year from reaching the scan, so it is done only if needed.
+        index = index.withColumn("year", to_year(F.col("year")))
+    return drop_missing(index, ["country_iso3", "year", "inequity_index"])
 
 
 def year_slice(index: DataFrame, year: int) -> DataFrame:

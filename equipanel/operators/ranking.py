@@ -20,6 +20,8 @@ def distinct_years(index: DataFrame) -> DataFrame:
 
 def default_year(index: DataFrame, preferred: Years = INDEX_YEARS) -> int | None:
     """The latest year within `preferred`, else the latest of all; `None` for an empty index."""
+    if not year_slice(index, preferred[1]).isEmpty():
+        return preferred[1]
     year = F.col("year")
     latest = F.coalesce(F.max(F.when(year.between(*preferred), year)), F.max(year))
     return index.agg(latest).first()[0]
