@@ -120,8 +120,7 @@ class Catalog:
 
 def indicators_in(df: DataFrame) -> list[str]:
     """The distinct `indicator_id` values of a table, in code point order."""
-    found = collect_settings(df.select("indicator_id").distinct(), "indicators")
-    return sorted(row.indicator_id for row in found)
+    return sorted(row.indicator_id for row in df.select("indicator_id").distinct().collect())
 
 
 def column_name(indicator_id: str) -> str:

@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from equipanel import queries, schema
 from equipanel.catalog import DEFAULT_CATALOG, Catalog
 from equipanel.errors import MissingInputError, SchemaError, UnreadableFileError
+from equipanel.operators.name_rules import NameRules
 from equipanel.operators.scoring import MIN_BUCKETS
 from equipanel.plans import revise
 from equipanel.plans.dashboard import Dashboard
 from equipanel.plans.harmonize import audit_landing, harmonize_file
+from equipanel.plans.lineage import store_lineage
 from equipanel.plans.refresh import Refresh
 from equipanel.plans.validate import validate_observations
 from equipanel.session import get_session
-from equipanel.sources import filesystem
 from equipanel.sources.iso_countries import iso_countries
 from equipanel.sources.landing import watch_landing
+from equipanel.sources.outputs import replace_output
 from equipanel.sources.store import read_store
 from equipanel.streaming.job import read_feed
 from equipanel.streaming.landing import LandingStream
@@ -90,12 +92,14 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace one indicator in the store by a single file."""
+    """Replace one indicator in the store by a file, or by all files of a glob."""
     pipeline = _pipeline(spark, args)
     listed = {indicator.indicator_id: indicator for indicator in pipeline.catalog}
     if args.indicator not in listed:
         raise MissingInputError(f"The catalog does not list {args.indicator}.")
-    harmonize_file(spark, args.file, listed[args.indicator], pipeline.store_path, pipeline.aliases)
+    indicator = listed[args.indicator]
+    count = harmonize_file(spark, args.file, indicator, pipeline.store_path, pipeline.aliases)
+    log.info("Loaded %d rows of %s.", count, args.indicator)
 
 
 def _rankings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,10 +115,17 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     files = audit_landing(
         spark, f"{args.data_dir}/raw", f"{checks}/broken_files", _catalog(spark, args)
     )
-    filesystem.replacing(files, f"{checks}/files").parquet(f"{checks}/files")
+    replace_output(files, f"{checks}/files", "audit")
     spark.read.parquet(f"{checks}/files").groupBy("status").count().orderBy("status").show()
 
 
+def _trace(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Link every score to the downloads behind it, under checks/."""
+    pipeline, data = _pipeline(spark, args), args.data_dir
+    lookups = (pipeline.catalog, pipeline.countries, pipeline.aliases)
+    store_lineage(spark, f"{data}/raw", f"{data}/checks/index_sources", *lookups)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split the store into clean and quarantined observations, under checks/."""
     checks = f"{args.data_dir}/checks"
@@ -167,7 +178,8 @@ def _pipeline(spark: SparkSession, args: argparse.Namespace) -> Refresh:
     if args.countries:
         countries = _read_settings(spark, args.countries)
     if args.aliases:
-        aliases = _read_settings(spark, args.aliases)
+        own = _read_settings(spark, args.aliases).select(*aliases.columns)
+        aliases = own if args.no_built_in_aliases else aliases.union(own)
     if args.all_areas:
         countries = None
     return Refresh(spark, args.data_dir, _catalog(spark, args), countries, aliases)
@@ -180,6 +192,7 @@ def _stages(spark: SparkSession, args: argparse.Namespace) -> Refresh:
         min_buckets=args.min_buckets,
         weights=dict(args.weight),
         single_file=args.single_file,
+        name_rules=NameRules(args.recognize_names, args.keep_names),
     )
 
 
@@ -210,7 +223,8 @@ def _parser() -> argparse.ArgumentParser:
     with_areas = argparse.ArgumentParser(add_help=False, parents=[cataloged])
     option = with_areas.add_argument
     option("--countries", help="CSV or Parquet with country_iso3; default: ISO 3166")
-    option("--aliases", help="CSV or Parquet with alias and country_iso3; default: built in")
+    option("--aliases", help="CSV or Parquet with alias and country_iso3; adds to those built in")
+    option("--no-built-in-aliases", action="store_true", help="use only the given --aliases")
     option("--all-areas", action="store_true", help="keep regions and other aggregates")
 
     staged = argparse.ArgumentParser(add_help=False, parents=[with_areas])
@@ -218,7 +232,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--years", type=int, nargs=2, default=schema.INDEX_YEARS, metavar=("FIRST", "LAST"))
     option("--min-buckets", type=int, default=MIN_BUCKETS)
     option("--weight", type=_weight, action="append", default=[], metavar="BUCKET=WEIGHT")
-    option("--single-file", action="store_true", help="write each CSV output as one file")
+    option("--single-file", action="store_true", help="write each CSV output as a file NAME.csv")
+    option("--recognize-names", action="store_true", help="also match misspelt and official names")
+    option("--keep-names", action="store_true", help="let a name without a code serve as its own")
 
     repeated = argparse.ArgumentParser(add_help=False, parents=[with_areas])
     repeated.add_argument("--every", help="such as '5 minutes'; default: catch up and stop")
@@ -243,6 +259,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("file", help="a .csv, .xlsx or .zip file, or a glob of them")
     command(_rankings, located).add_argument("--year", type=int, help="default: the latest")
     command(_audit, cataloged)
+    command(_trace, with_areas)
     command(_validate, cataloged)
     revisions = command(_revise, located)
     revisions.add_argument("revisions", help="Parquet table of revision messages")

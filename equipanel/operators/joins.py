@@ -1,6 +1,5 @@
 """A lookup join that is safe for any size of lookup table and any skew of the rows."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equipanel.functions.literals import quoted
-from equipanel.session import checkpointed, shuffle_partitions
+from equipanel.session import checkpointed, shuffle_partitions, size_setting
 
 _ROW_OVERHEAD_BYTES = 24
 _PROFILED_SHARE = 0.02
@@ -46,7 +45,7 @@ def lookup_join(
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the uncompressed size of `df` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = _broadcast_threshold(df.sparkSession)
+    limit = size_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit <= 0:
         return False
     sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(df.schema))] + [
@@ -58,12 +57,6 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (total or 0) <= limit
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, prefix = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t").index(prefix)
-
-
 def _join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, nulls_match: bool
 ) -> DataFrame:

@@ -8,7 +8,6 @@ the order of arrival never matters.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipanel.catalog import indicators_in
 from equipanel.functions.numbers import is_finite, nan_to_null
 from equipanel.operators.joins import lookup_join
 from equipanel.operators.ordering import first_per_group
@@ -35,14 +34,16 @@ def latest_releases(revisions: DataFrame) -> DataFrame:
     return without_redeliveries(rows.select("revision_id", *OBSERVATIONS.names)).drop("revision_id")
 
 
-def is_revised(revisions: DataFrame) -> Column:
-    """Whether the feed mentions a row's indicator, as a filter that prunes the store's folders."""
-    return F.col("indicator_id").isin(indicators_in(revisions))
+def join_revised(rows: DataFrame, revisions: DataFrame, how: str) -> DataFrame:
+    """The rows of the indicators that the feed mentions (`left_semi`) or does not (`left_anti`)."""
+    counts = checkpointed(revisions.groupBy("indicator_id").count())
+    # Spark prunes the store's folders by a join only if its other side is filtered.
+    return lookup_join(rows, counts.where("count > 0").drop("count"), "indicator_id", how)
 
 
 def with_latest_releases(observations: DataFrame, revisions: DataFrame) -> DataFrame:
     """The observations as they are once the latest releases are loaded, without storing them."""
-    untouched = observations.where(~is_revised(revisions))
+    untouched = join_revised(observations, revisions, "left_anti")
     return untouched.unionByName(checkpointed(latest_releases(revisions)))
 
 

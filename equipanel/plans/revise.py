@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from equipanel.operators import revisions as feed
 from equipanel.schema import REVISIONS, VERSIONED_OBSERVATIONS
 from equipanel.sources import filesystem
+from equipanel.sources.outputs import replace_output
 from equipanel.sources.store import read_store, write_indicators
 
 
@@ -28,7 +29,7 @@ def upsert_revisions(revisions: DataFrame, store_path: str, quarantine_path: str
     stored = read_store(spark, store_path, VERSIONED_OBSERVATIONS)
     _quarantine(revisions.where(~feed.names_a_figure()), quarantine_path)
 
-    affected = stored.where(feed.is_revised(revisions))
+    affected = feed.join_revised(stored, revisions, "left_semi")
     # The new files are staged and swapped in at the end, so the store can be read meanwhile.
     write_indicators(feed.merge_revisions(affected, revisions), store_path)
     return read_store(spark, store_path, VERSIONED_OBSERVATIONS)
@@ -37,7 +38,7 @@ def upsert_revisions(revisions: DataFrame, store_path: str, quarantine_path: str
 def store_history(revisions: DataFrame, path: str) -> DataFrame:
     """Write every version of every figure as a table, and return it."""
     history = feed.revision_history(revisions)
-    filesystem.replacing(history, path).parquet(path)
+    replace_output(history, path, "history")
     return revisions.sparkSession.read.schema(history.schema).parquet(path)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from equipanel.analytics.quality import with_broken_rule
 from equipanel.catalog import DEFAULT_CATALOG, Catalog
 from equipanel.schema import OBSERVATIONS, require_columns
-from equipanel.sources import filesystem
+from equipanel.sources.outputs import replace_output
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +25,8 @@ def validate_observations(
     require_columns(observations, OBSERVATIONS)
     checked = with_broken_rule(observations, catalog)
     clean = checked.where("reason IS NULL").drop("reason")
-    filesystem.replacing(clean, clean_path).partitionBy("indicator_id").parquet(clean_path)
-    failing = checked.where("reason IS NOT NULL")
-    filesystem.replacing(failing, quarantine_path).parquet(quarantine_path)
+    replace_output(clean, clean_path, "clean_observations", ["indicator_id"])
+    replace_output(checked.where("reason IS NOT NULL"), quarantine_path, "quarantine")
 
     quarantined = observations.sparkSession.read.schema(checked.schema).parquet(quarantine_path)
     for reason, count in sorted(quarantined.groupBy("reason").count().collect()):

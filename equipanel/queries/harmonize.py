@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from equipanel.operators import staged
+from equipanel.operators.name_rules import NameRules
 from equipanel.operators.sheets import sheet_layouts
 from equipanel.plans.harmonize import audit_landing, harmonize, harmonize_format, harmonize_sheets
+from equipanel.plans.index import store_index
+from equipanel.plans.lineage import store_lineage
 from equipanel.queries import shared_sql as sql
 from equipanel.session import scratch_folder
 from equipanel.sources import landing
@@ -18,6 +21,34 @@ def harmonize_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return harmonize(spark, tables.landing_files, store_path, tables.catalog, tables.aliases)
 
 
+def harmonize_unlisted_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store with unlisted names recognized, or kept as codes; all its areas are scored too."""
+    tables, folder = Tables(spark, tables_dir), scratch_folder(spark, "harmonize")
+    path, rules = f"{folder}/observations", NameRules(recognize=True, keep=True)
+    store = harmonize(spark, tables.landing_files, path, tables.catalog, tables.aliases, rules)
+    store_index(spark, path, f"{folder}/index", tables.catalog, countries=None)
+    return store
+
+
+def trace_index_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The downloaded files behind every score, and how much of the score each of them decides."""
+    tables, path = Tables(spark, tables_dir), scratch_folder(spark, "lineage")
+    lookups = (tables.catalog, tables.countries, tables.aliases)
+    return store_lineage(spark, tables.landing_files, path, *lookups)
+
+
+# Over harmonized `observations` that carry the `path` of their file.
+SOURCES_OF_SCORES_SQL = f"""
+    SELECT {sql.BY_NAME}, path, indicator_id, count(*) AS n_figures,
+        sum(1 / (n_buckets * n_rows)) AS weight,
+        {sql.denoised("sum(norm / (n_buckets * n_rows))")} AS contribution
+    FROM {sql.scored()}
+    JOIN {sql.buckets(sql.BY_NAME)} USING ({sql.BY_NAME}, bucket)
+    JOIN {sql.index(sql.BY_NAME)} USING ({sql.BY_NAME})
+    GROUP BY {sql.BY_NAME}, path, indicator_id
+"""
+
+
 def harmonize_bank_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observations in all zipped bulk downloads, which carry their own codes."""
     return _harmonize_format(Tables(spark, tables_dir), "zip", aliases=None)

@@ -44,6 +44,7 @@ OBSERVATIONS = table_schema(
     is_imputed=BOOLEAN,
     obs_status=STRING,
 )
+TRACED_OBSERVATIONS = table_schema(OBSERVATIONS, code_origin=STRING)
 INDEX = table_schema(AREA_YEAR, inequity_index=DOUBLE)
 RANGES = table_schema(indicator_id=STRING, min_x=DOUBLE, max_x=DOUBLE)
 
@@ -61,6 +62,7 @@ COUNTRIES = table_schema(
     pupils=BIGINT,
 )
 ALIASES = table_schema(alias=STRING, country_iso3=STRING)
+NAME_CODES = table_schema(country_name=STRING, country_iso3=STRING, code_origin=STRING)
 CATALOG = table_schema(
     indicator_id=STRING,
     bucket=STRING,

@@ -1,5 +1,8 @@
 """Session defaults, and the shared folder that holds checkpoints and scratch outputs."""
 
+import atexit
+import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -54,30 +57,43 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as `32m` in bytes."""
+    setting = spark.conf.get(name).strip().lower()
+    amount, prefix = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t").index(prefix)
+
+
 @contextmanager
-def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the number of shuffle partitions for a moment, one thread at a time."""
+def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for a moment, one thread at a time."""
     with _SETTINGS_LOCK:
-        usual = shuffle_partitions(spark)
-        spark.conf.set("spark.sql.shuffle.partitions", partitions or usual)
+        usual = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set("spark.sql.shuffle.partitions", usual)
+            for name, value in usual.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may fall back to a temporary folder of its own machine.
+    Only a session on a single machine may fall back to a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="equipanel-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -94,6 +110,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def tabled(df: DataFrame, folder: str) -> DataFrame:
+    """Compute `df` once into a new Parquet table, of which a reader can skip columns and rows."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached within a block; blocks lost with an executor are recomputed."""

@@ -6,7 +6,8 @@ its own folder, and readers skip folders that were never finished, so each batch
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from equipanel.operators.ordering import first_per_group
 from equipanel.schema import BIGINT, table_schema
 from equipanel.session import empty_frame
 from equipanel.sources import filesystem
+from equipanel.sources.filesystem import OwnFolders
+from equipanel.sources.outputs import replace_output
 
 
 @dataclass(frozen=True)
@@ -25,13 +28,19 @@ class BatchLog:
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
+    _own: OwnFolders = field(default_factory=OwnFolders, compare=False, repr=False)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows."""
-        folder = self._folder(batch_id)
-        writer = filesystem.replacing(rows.select(*self.schema.names), folder)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(folder)
+        folder, rows = self._folder(batch_id), rows.select(*self.schema.names)
+        self._own.claim(rows.sparkSession, folder)
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        replace_output(rows, folder, "batch", self.partition_by, **marked)
+
+    def retire(self, spark: SparkSession, before: int) -> None:
+        """Remove the batches before a given one, as far as this run has written them."""
+        for batch_id in self.batches(spark, before):
+            self._own.remove(spark, self._folder(batch_id))
 
     def batches(self, spark: SparkSession, before: float = math.inf) -> list[int]:
         """The ids of the finished batches, ascending. Only the newest can be unfinished."""
@@ -62,7 +71,9 @@ class BatchLog:
 class KeyedTable:
     """A table with one current row per key: a snapshot and the upserts made since.
 
-    After `compact_after` upserts a new snapshot is written, so reads stay short.
+    After `compact_after` upserts a new snapshot is written, so reads stay short. The snapshot
+    before it and the upserts in between stay, for a repeated batch and for readers still at work.
+    Older ones are removed by the run that wrote them.
     """
 
     path: str
@@ -72,20 +83,28 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the whole table."""
+        spark = rows.sparkSession
         self._snapshots.append(rows, batch_id)
+        if earlier := self._snapshots.batches(spark, before=batch_id):
+            self._snapshots.retire(spark, before=earlier[-1])
+            self._upserts.retire(spark, before=earlier[-1] + 1)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace `rows`, which hold each key once."""
         spark = rows.sparkSession
         self._upserts.append(rows, batch_id)
-        if (batch_id + 1) % self.compact_after == 0:
-            if batch_id not in self._snapshots.batches(spark):
-                self.replace(self.read(spark), batch_id)
+        _, since = self._current(spark)
+        if len(since) >= self.compact_after:
+            self.replace(self.read(spark), batch_id)
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """The id of the last batch that is stored, or -1."""
+        snapshot, since = self._current(spark)
+        return max(snapshot + since, default=-1)
 
     def read(self, spark: SparkSession, before: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they stood before a given batch."""
-        snapshot = self._snapshots.batches(spark, before)[-1:]
-        since = [n for n in self._upserts.batches(spark, before) if n > max(snapshot, default=-1)]
+        snapshot, since = self._current(spark, before)
         rows = self._snapshots.read_batches(spark, snapshot)
         if since:
             # While the upserts are few, Spark applies them without shuffling the snapshot.
@@ -96,10 +115,16 @@ class KeyedTable:
             rows = untouched.unionByName(newest.drop("_age"))
         return rows.select(*self.schema.names)
 
-    @property
+    def _current(self, spark: SparkSession, before: float = math.inf) -> tuple[list, list]:
+        """The id of the latest snapshot, if there is one, and the ids of the upserts since."""
+        snapshot = self._snapshots.batches(spark, before)[-1:]
+        upserts = self._upserts.batches(spark, before)
+        return snapshot, [batch_id for batch_id in upserts if batch_id > max(snapshot, default=-1)]
+
+    @cached_property
     def _snapshots(self) -> BatchLog:
         return BatchLog(f"{self.path}/snapshots", self.schema)
 
-    @property
+    @cached_property
     def _upserts(self) -> BatchLog:
         return BatchLog(f"{self.path}/upserts", self.schema)

@@ -3,14 +3,11 @@
 They go through the session's Hadoop client, so paths and credentials are the same as for reads.
 """
 
-from itertools import islice
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-
-# What Spark leaves in an output folder: parts, markers, their checksums, and partitions.
-_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging-", "indicator_id=")
-_INSPECTED_ENTRIES = 200
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -19,27 +16,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a plain file is there."""
+    system, location = _open(spark, path)
+    return system.isFile(location)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of few entries; none if it is missing or is a file."""
+    """The sorted names in one folder; none if it is missing or is a file."""
     system, location = _open(spark, folder)
     if not system.isDirectory(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
-
-
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at `path`, but nothing that is not one.
-
-    Spark's overwrite mode empties whatever folder it is given, so a mistyped path could cost the
-    downloads or a whole data directory.
-    """
-    system, location = _open(df.sparkSession, path)
-    entries = system.listStatus(location) if system.exists(location) else []
-    for entry in islice(entries, _INSPECTED_ENTRIES):
-        name = entry.getPath().getName()
-        if not name.startswith(_OUTPUT_PREFIXES):
-            raise FileExistsError(f"{path} holds {name}, which no job wrote; it is not replaced.")
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    # One call for all entries, where iterating would take several for each.
+    joined = spark._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -57,21 +48,52 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"Could not move {path} to {target}.")
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, without scheme and host."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, so that it means the same on every executor."""
     system, location = _open(spark, path)
-    return system.makeQualified(location).toUri().getPath()
-
+    return system.makeQualified(location).toString()
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of every file that Spark listed for a scan, including empty ones, which it skips.
 
-    The names come from the listing that planning the scan has made anyway. They are fetched in one
-    call, where `inputFiles()` would make one per file.
-    """
-    spark = scan.sparkSession
-    names = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
-    return spark.createDataFrame(pa.table({"uri": pa.array(names.splitlines(), pa.string())}))
+def publish_file(spark: SparkSession, path: str, target: str) -> None:
+    """Make a finished file the new version of `target`: by renaming it, or else by copying it."""
+    system, location = _open(spark, path)
+    _, destination = _open(spark, target)
+    if system.getUri().getScheme() == "file":
+        # Leave no checksum file beside it, which would outlive a change made by hand.
+        system = system.getRawFileSystem()
+    if not system.rename(location, destination):
+        copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(system, location, system, destination, False, True, system.getConf())
+
+
+class OwnFolders:
+    """The folders that this run has made. They are the only ones that it ever removes."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def claim(self, spark: SparkSession, path: str) -> None:
+        """Note a folder that is about to be made, unless something is there already."""
+        if not exists(spark, path):
+            self._paths.add(path)
+
+    def remove(self, spark: SparkSession, path: str) -> None:
+        """Remove a folder if this run made it."""
+        if path in self._paths:
+            system, location = _open(spark, path)
+            system.delete(location, True)
+            self._paths.remove(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A fresh folder whose path starts with `prefix`, removed when the block ends."""
+    own, path = OwnFolders(), f"{prefix}-{uuid.uuid4().hex}"
+    own.claim(spark, path)
+    try:
+        yield path
+    finally:
+        own.remove(spark, path)
 
 
 def _open(spark: SparkSession, path: str):

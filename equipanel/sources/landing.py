@@ -4,19 +4,23 @@ Downloads are rows of `path` and `content`, whether they come from a directory o
 Paths are relative: `FOLDER/wb_ID.zip` or `FOLDER/unesco/ID.EXT`, one folder per delivery.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import batched, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from equipanel.catalog import UNESCO, WORLD_BANK, Catalog
 from equipanel.errors import MissingInputError
 from equipanel.functions.literals import constant
 from equipanel.operators.joins import lookup_join
+from equipanel.schema import INT, STRING, table_schema
 from equipanel.session import checkpointed
-from equipanel.sources import filesystem
+from equipanel.sources import directories, filesystem
 from equipanel.sources.decoders import Line, download_lines
 
 Landing = str | DataFrame
@@ -28,52 +32,40 @@ _FILE_NAMES = {
     UNESCO: ("unesco/{}.xlsx", "unesco/{}.xls", "unesco/{}.csv"),
 }
 
-_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-_BLOCKS = (
-    "path string, indicator_id string, file_format string, error string, block int, "
-    "header array<string>, records array<array<string>>"
-)
-_ARROW_BLOCKS = pa.schema(
-    dict.fromkeys(("path", "indicator_id", "file_format", "error"), pa.string())
-    | {
-        "block": pa.int32(),
-        "header": pa.list_(pa.string()),
-        "records": pa.list_(pa.list_(pa.string())),
-    }
+_BLOCK = table_schema(
+    error=STRING, block=INT, header=ArrayType(STRING), records=ArrayType(ArrayType(STRING))
 )
 _BLOCK_RECORDS = 2_000
+_BLOCKS_HELD = 25
 _TASKS_PER_CORE = 4
+_SOURCE = ("path", "indicator_id", "file_format", "content")
 
 
 def read_landing(spark: SparkSession, landing: Landing) -> DataFrame:
     """The `path` and `content` of every file in a landing directory, or in a table of files.
 
     Downloads that lie in the directory itself, not in a delivery's folder, form the delivery `.`.
+    `version` is a number that changes when a file does.
     """
     if isinstance(landing, DataFrame):
-        return landing.select("path", "content")
+        return landing.select("path", "content", F.xxhash64("content").alias("version"))
     if not filesystem.exists(spark, landing):
         raise MissingInputError(f"There is no landing directory at {landing}.")
-    scan = spark.read.load(landing, "binaryFile", recursiveFileLookup=True)
-    root = filesystem.absolute(spark, landing)
-    filled = scan.select(_relative(F.col("_metadata.file_path"), root), "content")
-    listed = filesystem.listed_files(scan).select(_relative(F.col("uri"), root))
-    empty = checkpointed(listed.join(filled.select("path"), "path", "left_anti"))
-    return filled.unionByName(empty.withColumn("content", F.lit(b"")))
-
-
-def watch_landing(spark: SparkSession, directory: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`read_landing` as a stream. Spark does not deliver files of zero bytes to it."""
-    scan = spark.readStream.load(
-        directory,
-        "binaryFile",
-        _BINARY_FILES,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge="36500d",
+    root = filesystem.qualified(spark, landing)
+    return directories.spread_by_size(directories.list_files(spark, root), "name").select(
+        F.regexp_replace("name", r"\A((unesco/)?[^/]+)\z", "./$1").alias("path"),
+        directories.file_content(root, "name").alias("content"),
+        F.xxhash64("size", "modified").alias("version"),
     )
-    root = filesystem.absolute(spark, directory)
-    return scan.select(_relative(F.col("_metadata.file_path"), root), "content")
+
+
+def watch_landing(spark: SparkSession, directory: str) -> DataFrame:
+    """A stream that names the `directory` once per batch, for `LandingStream` to list anew.
+
+    Spark's file source would never deliver empty files, nor folders that begin with `_` or `.`.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return ticks.select(F.lit(directory).alias("directory"))
 
 
 def with_source(files: DataFrame, catalog: Catalog) -> DataFrame:
@@ -139,23 +131,28 @@ def select_sources(files: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def decode_chosen(files: DataFrame, catalog: Catalog) -> DataFrame:
-    """The decoded blocks of the files that `select_sources` picks, computed once.
+    """The decoded blocks of the files that `select_sources` picks.
 
     The choice is made on paths alone and applied as a filter, so contents are not shuffled for it.
     """
-    superseded = checkpointed(superseded_paths(candidate_files(files.select("path"), catalog)))
-    chosen = lookup_join(candidate_files(spread(files), catalog), superseded, "path", "left_anti")
-    return checkpointed(decode_files(chosen))
+    superseded = superseded_paths(candidate_files(files.select("path"), catalog))
+    return decode_paths(candidate_files(spread(files), catalog), superseded, "left_anti")
+
+
+def decode_paths(candidates: DataFrame, paths: DataFrame, how: str) -> DataFrame:
+    """Decode the candidates with the given paths (`left_semi`), or all others (`left_anti`)."""
+    chosen = lookup_join(candidates, checkpointed(paths.select("path")), "path", how)
+    return decode_files(chosen.select(*_SOURCE))
 
 
 def decode_formats(files: DataFrame, catalog: Catalog, *formats: str) -> DataFrame:
     """The decoded blocks of all candidates with the given extensions, chosen or not."""
     candidates = candidate_files(spread(files), catalog)
-    return decode_files(candidates.where(F.col("file_format").isin(*formats)))
+    return decode_files(candidates.where(F.col("file_format").isin(*formats)).select(*_SOURCE))
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Deal the files of a small scan out over all cores; a large scan is parallel as it is."""
+    """Deal the files of a small table out over all cores; a large one is parallel as it is."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() >= _TASKS_PER_CORE * cores:
         return files
@@ -163,47 +160,46 @@ def spread(files: DataFrame) -> DataFrame:
 
 
 def decode_files(files: DataFrame, decoder: Decoder = download_lines) -> DataFrame:
-    """Split files into numbered blocks of `records`, each with its file's `header`.
+    """Replace each `content` by numbered blocks of `records`, each with its file's `header`.
 
     A readable file has a block 0, even without records. An unreadable one has only a row with its
     `error`. Blocks keep rows small, so later steps can share out the work on a large file.
     """
+    columns = table_schema(files.drop("content").schema, _BLOCK).toNullable()
+    arrow_columns = to_arrow_schema(columns)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.drop_columns("content").to_pylist()
             for label, content in zip(labels, batch["content"]):
-                yield from _blocks(label, content.as_py(), decoder)
-
-    contents = files.select("path", "indicator_id", "file_format", "content")
-    return contents.mapInArrow(decode, _BLOCKS)
+                for block in _sound_blocks(content.as_py(), label["file_format"], decoder):
+                    yield pa.RecordBatch.from_pylist([label | block], arrow_columns)
 
+    return files.mapInArrow(decode, columns)
 
-def _blocks(label: dict[str, str], content: bytes, decoder: Decoder) -> list[pa.RecordBatch]:
-    """Decode one file to its end before giving any of it, as a late fault voids it all."""
 
-    def row(**fields) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([label | fields], _ARROW_BLOCKS)
+def _sound_blocks(content: bytes, file_format: str, decoder: Decoder) -> Iterator[dict]:
+    """Decode one file to its end before giving any of it, as a late fault voids it all.
 
+    A file with too many blocks to hold is decoded a second time, and then passed on as it goes.
+    """
     try:
-        lines = decoder(content, label["file_format"])
-        header = next(lines, None)
-        if header is None:
-            raise ValueError("the file is empty")
-        blocks = [
-            row(block=number, header=header, records=records)
-            for number, records in enumerate(batched(lines, _BLOCK_RECORDS))
-        ]
-        return blocks or [row(block=0, header=header, records=[])]
+        blocks = _blocks(decoder(content, file_format) if content else iter(()))
+        held = list(islice(blocks, _BLOCKS_HELD))
+        has_more = bool(deque(blocks, maxlen=1))
     except MemoryError:
         raise
     except Exception as error:
         # Damaged bytes surface as many kinds of error from the ZIP, XML and CSV parsers.
-        return [row(error=f"{type(error).__name__}: {error}")]
-
-
-def _relative(uri: Column, root: str) -> Column:
-    encoded = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    below = F.substr(path, F.lit(len(root.rstrip("/")) + 2))
-    return F.regexp_replace(below, r"\A((unesco/)?[^/]+)\z", "./$1").alias("path")
+        return iter([{"error": f"{type(error).__name__}: {error}"}])
+    return _blocks(decoder(content, file_format)) if has_more else iter(held)
+
+
+def _blocks(lines: Iterator[Line]) -> Iterator[dict]:
+    header = next(lines, None)
+    if header is None:
+        raise ValueError("the file is empty")
+    chunks = batched(lines, _BLOCK_RECORDS)
+    yield {"block": 0, "header": header, "records": next(chunks, ())}
+    for number, records in enumerate(chunks, 1):
+        yield {"block": number, "header": header, "records": records}

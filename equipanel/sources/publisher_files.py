@@ -1,7 +1,8 @@
-"""Reading one publisher's table as a DataFrame of text columns under its own headers.
+"""Reading publishers' tables by path or glob, as text columns under their own headers.
 
 These readers pair with `operators.tidy`. For a landing area with many differing files, use
-`plans.harmonize` instead.
+`plans.harmonize` instead. Both use the same decoders, so a file is accepted or rejected by the same
+rules whatever its size, and whatever lies beside it.
 """
 
 import io
@@ -13,64 +14,71 @@ from pyspark.sql import functions as F
 from equipanel.errors import UnreadableFileError
 from equipanel.functions.literals import constant
 from equipanel.functions.text import null_if_placeholder
-from equipanel.session import checkpointed, collect_settings
-from equipanel.sources.decoders import archive_lines, csv_lines, workbook_lines
+from equipanel.session import scratch_folder, size_setting, tabled
+from equipanel.sources import decoders, directories
+from equipanel.sources.csv_pieces import csv_pieces
 from equipanel.sources.landing import Decoder, decode_files
 
+_DECODERS: dict[str, Decoder] = {
+    ".csv": lambda content, _: decoders.csv_lines(io.BytesIO(content)),
+    ".xlsx": lambda content, _: decoders.workbook_lines(content),
+    ".zip": lambda content, _: decoders.archive_lines(content),
+}
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a .csv, .xlsx or .zip file, or a glob of them, with the reader for its extension."""
-    readers = {".csv": read_csv_table, ".xlsx": read_workbook, ".zip": read_zipped_csv}
-    extension = PurePosixPath(path).suffix.lower()
-    if extension not in readers:
-        raise UnreadableFileError(f"Cannot read {path}: expected one of {', '.join(readers)}.")
-    return readers[extension](spark, path)
+    return _aligned(decode_table(spark, path))
 
 
 def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files, aligning columns by header.
-
-    A single file goes through Spark's own reader, which takes any size, ignores surplus cells, and
-    splits the file over many tasks unless a cell holds a line break. That reader would apply one
-    header to several files, so those are decoded one by one.
-    """
-    if len(spark.read.load(path, "binaryFile").select("path").take(2)) > 1:
-        return _read_decoded(spark, path, lambda content, _: csv_lines(io.BytesIO(content)))
-    # A line with an odd number of quotes ends inside a cell.
-    unclosed = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    reader = spark.read.options(escape='"', multiLine=not unclosed.isEmpty())
-    first_line = reader.csv(path).first()
-    if first_line is None:
-        raise UnreadableFileError(f"Cannot read {path}: the file is empty.")
-    slots = [f"_{at}" for at in range(len(first_line))]
-    table = reader.csv(path, ", ".join(f"{slot} string" for slot in slots), header=True)
-    cells = table.select(*(null_if_placeholder(F.col(slot)) for slot in slots))
-    return cells.toDF(*(header or "" for header in first_line))
+    """Read CSV files of any size, aligning columns by header."""
+    return _aligned(_decode(spark, path, _DECODERS[".csv"], in_pieces=True))
 
 
 def read_zipped_csv(
     spark: SparkSession, path: str, prefix: str = "API_", header_row: int = 2
 ) -> DataFrame:
     """Read the first `prefix*.csv` member of each archive, aligning columns by header."""
-    return _read_decoded(spark, path, lambda content, _: archive_lines(content, prefix, header_row))
+    return _aligned(
+        _decode(spark, path, lambda content, _: decoders.archive_lines(content, prefix, header_row))
+    )
 
 
 def read_workbook(spark: SparkSession, path: str) -> DataFrame:
     """Read the first sheet of each .xlsx workbook, aligning columns by header."""
-    return _read_decoded(spark, path, lambda content, _: workbook_lines(content))
+    return _aligned(_decode(spark, path, _DECODERS[".xlsx"]))
 
 
-def _read_decoded(spark: SparkSession, path: str, decoder: Decoder) -> DataFrame:
-    unlabelled = dict.fromkeys(("indicator_id", "file_format"), F.lit(None).cast("string"))
-    files = spark.read.load(path, "binaryFile").withColumns(unlabelled)
-    blocks = checkpointed(decode_files(files, decoder))
-    if broken := blocks.where("error IS NOT NULL").select("path", "error").first():
-        raise UnreadableFileError(f"Cannot read {broken.path}: {broken.error}")
-
+def decode_table(spark: SparkSession, path: str) -> DataFrame:
+    """The blocks of a file or glob, each under its own file's header. Fails if any is broken."""
+    extension = PurePosixPath(path).suffix.lower()
+    if extension not in _DECODERS:
+        raise UnreadableFileError(f"Cannot read {path}: expected one of {', '.join(_DECODERS)}.")
+    return _decode(spark, path, _DECODERS[extension], in_pieces=extension == ".csv")
+
+
+def _decode(spark: SparkSession, path: str, decoder: Decoder, in_pieces: bool = False) -> DataFrame:
+    root, files = directories.matching_files(spark, path)
+    if in_pieces:
+        contents = csv_pieces(root, files, size_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    else:
+        content = directories.file_content(root, "name").alias("content")
+        contents = directories.spread_by_size(files, "name").select("name", content)
+    labelled = contents.selectExpr("name AS path", "'' AS file_format", "content")
+    blocks = tabled(decode_files(labelled, decoder), scratch_folder(spark, "decoded"))
+
+    count, fault = blocks.selectExpr("count(*)", "min(concat(path, ': ', error))").first()
+    if fault:
+        raise UnreadableFileError(f"Cannot read {root}/{fault}")
+    if not count:
+        raise UnreadableFileError(f"Cannot read {path}: there is no such file.")
+    return blocks
+
+
+def _aligned(blocks: DataFrame) -> DataFrame:
     places = blocks.select(F.posexplode("header")).groupBy("col").agg(F.min("pos").alias("pos"))
-    headers = [name for _, name in sorted(collect_settings(places.select("pos", "col"), "headers"))]
-    if not headers:
-        raise UnreadableFileError(f"Cannot read {path}: the file is empty.")
+    headers = [name for _, name in sorted(places.select("pos", "col").collect())]
     positions = F.transform(
         constant(headers, "array<string>"),
         lambda name: F.array_position("header", name).cast("int") - 1,

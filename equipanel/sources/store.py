@@ -6,6 +6,7 @@ Readers accept what batch jobs write and what streams maintain, so every later j
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from equipanel.session import checkpointed
 from equipanel.sources import filesystem
 from equipanel.sources.batch_tables import BatchLog, KeyedTable
 from equipanel.sources.landing import superseded_paths
+from equipanel.sources.outputs import counting, replace_output
 
 log = logging.getLogger(__name__)
 
@@ -28,16 +30,24 @@ _PARTITION = "indicator_id="
 _BLANK_PARTITION = f"{_PARTITION}__HIVE_DEFAULT_PARTITION__"
 
 
-def write_indicators(observations: DataFrame, path: str) -> None:
+def write_indicators(
+    observations: DataFrame, path: str, counted: Sequence[str] = ()
+) -> dict[str, int]:
     """Store observations per indicator, replacing only the indicators among them.
 
-    Each task writes its own rows. Gathering an indicator first would put it on one task.
+    Each task writes its own rows. Gathering an indicator first would put it on one task. Returns
+    the number of rows of each `counted` indicator that has any.
     """
     require_columns(observations, OBSERVATIONS)
     if StreamedStore(path).exists(observations.sparkSession):
         raise ValueError(f"The store at {path} belongs to a stream; batch jobs can only read it.")
-    writer = observations.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("indicator_id").parquet(path)
+
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("indicator_id").parquet(path)
+
+    counts = counting(observations, write, *(F.col("indicator_id") == name for name in counted))
+    return {name: count for name, count in sorted(zip(counted, counts)) if count}
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType = OBSERVATIONS) -> DataFrame:
@@ -76,9 +86,12 @@ def scan_indicators(
     return rows, stored & set(ids)
 
 
-def write_index(index: DataFrame, path: str) -> None:
-    """Store the unrounded index in place of the previous one."""
-    filesystem.replacing(index, path).parquet(path)
+def write_index(index: DataFrame, path: str) -> int:
+    """Store the unrounded index in place of the previous one, and return the number of its rows.
+
+    Files are in order of year, so a reader of one year skips the pages of all others.
+    """
+    return replace_output(index.sortWithinPartitions("year"), path, "index")
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -112,11 +125,11 @@ class StreamedStore:
         schema = table_schema(table_schema(path=STRING), OBSERVATIONS)
         return BatchLog(f"{self.path}/rows", schema, partition_by=["indicator_id"])
 
-    @property
-    def ledger(self) -> BatchLog:
+    @cached_property
+    def ledger(self) -> KeyedTable:
         """Every source file seen."""
         schema = table_schema(path=STRING, folder=STRING, indicator_id=STRING, preference=INT)
-        return BatchLog(f"{self.path}/ledger", schema)
+        return KeyedTable(f"{self.path}/ledger", schema, ["path"])
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether a stream has written here."""
@@ -124,7 +137,6 @@ class StreamedStore:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current observations, each with the `path` of its file."""
-        batches = self.ledger.batches(spark)
-        superseded = checkpointed(superseded_paths(self.ledger.read_batches(spark, batches)))
-        rows = self.rows.read_batches(spark, batches).drop("batch")
-        return lookup_join(rows, superseded, "path", "left_anti")
+        end = self.ledger.last_batch(spark) + 1
+        superseded = checkpointed(superseded_paths(self.ledger.read(spark, before=end)))
+        return lookup_join(self.rows.read(spark, before=end), superseded, "path", "left_anti")

@@ -8,9 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from equipanel.catalog import Catalog
-from equipanel.session import scratch_folder, shuffle_partitions, shuffling_into
+from equipanel.session import configured, scratch_folder, shuffle_partitions
 from equipanel.sources import filesystem
 
+# State lives on disk and is saved as changes, unless the session asks for something else.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream that keeps a table under `folder` current, and saves its progress beside it.
@@ -40,8 +48,11 @@ class StreamJob(ABC):
             .foreachBatch(self.apply)
             .trigger(**trigger)
         )
+        settings = {name: self.spark.conf.get(name, own) for name, own in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = state_partitions
         # A stream copies the session's settings as it starts.
-        with shuffling_into(self.spark, state_partitions):
+        with configured(self.spark, settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:

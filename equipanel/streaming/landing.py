@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from equipanel.catalog import Catalog
-from equipanel.operators.joins import lookup_join
 from equipanel.operators.sheets import sheet_observations
-from equipanel.plans.harmonize import file_errors, report_problems
-from equipanel.session import cached, checkpointed
-from equipanel.sources.landing import candidate_files, decode_files, spread, superseded_paths
+from equipanel.plans.harmonize import block_codes, file_errors, report_problems, store_blocks
+from equipanel.session import checkpointed, shared_folder
+from equipanel.sources.filesystem import temporary_folder
+from equipanel.sources.landing import (
+    candidate_files,
+    decode_paths,
+    read_landing,
+    spread,
+    superseded_paths,
+)
 from equipanel.sources.store import StreamedStore
 from equipanel.streaming.job import CatalogStreamJob
 
@@ -17,6 +23,9 @@ class LandingStream(CatalogStreamJob):
 
     A more preferred file replaces the rows of an earlier one, even if it yields none itself. A less
     preferred one that comes later is not even decoded.
+
+    The stream has rows of `path` and `content`, or comes from `watch_landing`. In that case each
+    batch lists the directory and takes the files that the ledger lacks.
     """
 
     def __init__(
@@ -27,20 +36,25 @@ class LandingStream(CatalogStreamJob):
         self.store = StreamedStore(f"{folder}/store")
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return candidate_files(stream.select("path", "content"), self.catalog)
+        return stream
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
-        with cached(spread(updates)) as files:
-            arrived = files.select(*self.store.ledger.schema.names)
-            earlier = self.store.ledger.read(self.spark, before=batch_id)
-            rivals = earlier.join(arrived, ["folder", "indicator_id"], "left_semi")
-            skipped = superseded_paths(rivals.unionByName(arrived)).union(rivals.select("path"))
-            chosen = lookup_join(files, checkpointed(skipped), "path", "left_anti")
-
-            blocks = checkpointed(decode_files(chosen))
+        earlier = self.store.ledger.read(self.spark, before=batch_id)
+        landing = updates.first().directory if "directory" in updates.columns else updates
+        files = candidate_files(read_landing(self.spark, landing), self.catalog)
+        entries = files.select(*self.store.ledger.schema.names)
+        arrived = checkpointed(entries.join(earlier, "path", "left_anti").distinct())
+        if arrived.isEmpty() and batch_id not in self.store.rows.batches(self.spark):
+            return
+
+        rivals = earlier.join(arrived, ["folder", "indicator_id"], "left_semi")
+        chosen = arrived.join(superseded_paths(rivals.unionByName(arrived)), "path", "left_anti")
+        with temporary_folder(self.spark, f"{shared_folder(self.spark)}/blocks") as folder:
+            blocks = store_blocks(decode_paths(spread(files), chosen, "left_semi"), folder)
             report_problems(file_errors(blocks), f"{self.folder}/problems/batch={batch_id}")
-            self.store.rows.append(sheet_observations(blocks, self.catalog, self.aliases), batch_id)
-            self.store.ledger.append(arrived, batch_id)
+            codes = block_codes(blocks, self.aliases)
+            self.store.rows.append(sheet_observations(blocks, self.catalog, codes), batch_id)
+        self.store.ledger.upsert(arrived, batch_id)
 
     def result(self) -> DataFrame:
         return self.store.read(self.spark)

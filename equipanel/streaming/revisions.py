@@ -1,5 +1,8 @@
 """Streams of the revision feed, which delivers messages late, out of order and more than once."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -128,12 +131,16 @@ class BreachStream(CatalogStreamJob):
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Pass each distinct row of a stream on once, in the batch in which it first arrives.
 
-    `dropDuplicates` would send every copy of a message to the same task. An aggregation combines
-    copies before the shuffle; a row is new if no other batch has stamped it with its time.
+    `dropDuplicates` alone would send every copy of a message to the same task, so copies that
+    arrive together are first combined where they are.
     """
-    stamped = messages.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
-    return stamped.groupBy(*messages.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return messages.mapInArrow(combine, messages.schema.toNullable()).dropDuplicates()
 
 
 def _feed_columns(*names: str) -> StructType:

@@ -109,9 +109,10 @@ def write_files(folder: Path, files: Mapping[str, bytes]) -> str:
     return str(folder)
 
 
-def csv_text(folder: Path | str) -> list[str]:
+def csv_text(path: Path | str) -> list[str]:
     """The lines of a written CSV output, in the order of its parts, with the header once."""
-    parts = [part.read_text().splitlines() for part in sorted(Path(folder).glob("*.csv"))]
+    files = sorted(Path(path).glob("*.csv")) or [Path(path)]
+    parts = [part.read_text().splitlines() for part in files]
     return parts[0][:1] + [line for part in parts for line in part[1:]]
 
 

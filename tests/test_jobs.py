@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from equipanel import schema
 from equipanel.catalog import DEFAULT_CATALOG
 from equipanel.errors import MissingInputError, SchemaError
+from equipanel.operators.name_rules import NameRules
+from equipanel.operators.revisions import with_latest_releases
 from equipanel.plans import refresh as refresh_module
 from equipanel.plans import revise
 from equipanel.plans.dashboard import Dashboard
@@ -76,10 +78,42 @@ def test_a_folder_that_is_no_earlier_output_is_not_replaced(spark, store, tmp_pa
     assert read_store(spark, store).count() == len(PANEL)
 
 
+def test_neither_the_store_nor_another_output_is_taken_for_the_index(spark, store, tmp_path):
+    write_csv_extract(samples.countries(spark), f"{tmp_path}/extract")
+    samples.countries(spark).write.parquet(f"{tmp_path}/table")
+    before = files_of(tmp_path)
+    for path in (store, f"{tmp_path}/extract", f"{tmp_path}/table"):
+        with pytest.raises(FileExistsError):
+            store_index(spark, store, index_path=path)
+    with pytest.raises(FileExistsError):
+        validate_observations(samples.observations(spark), store, f"{tmp_path}/quarantine")
+    assert files_of(tmp_path) == before
+
+
+def test_a_foreign_file_among_very_many_parts_is_noticed(spark, store, tmp_path):
+    store_index(spark, store, f"{tmp_path}/index")
+    samples.write_files(tmp_path / "index", {f"part-{n}": b"" for n in range(2_000)} | {"z": b""})
+    with pytest.raises(FileExistsError, match="holds z,"):
+        store_index(spark, store, f"{tmp_path}/index")
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_empty_coverage_leaves_no_stale_rows(spark, store, tmp_path, single_file):
+    def publish(*codes: str) -> Publisher:
+        countries = samples.countries(spark, codes)
+        publisher = Publisher(spark, f"{tmp_path}/out", DEFAULT_CATALOG, countries, single_file)
+        assert publisher.coverage(read_store(spark, store)) == publisher.read("coverage").count()
+        return publisher
+
+    assert not Path(publish().path("coverage")).exists()
+    assert publish("AAA").read("coverage").count() == 3
+    assert samples.csv_text(publish().path("coverage")) == ["ISO3,Country,Year,AvailableIndicators"]
+
+
 def test_csv_is_minimally_quoted_and_reads_back_exactly(spark, tmp_path):
     plain = frame(spark, [("Côte", 0.5), (' A, "B" ', None), (None, 1.0)], "name string, v double")
-    write_csv_extract(plain, f"{tmp_path}/plain", single_file=True)
-    [written] = (tmp_path / "plain").glob("*.csv")
+    assert write_csv_extract(plain, f"{tmp_path}/plain.csv", single_file=True) == 3
+    [written] = tmp_path.iterdir()
     assert written.read_bytes() == 'name,v\nCôte,0.5\n" A, ""B"" ",\n,1.0\n'.encode()
 
     names = ["", None, " ", "NA", "#x", "a\\", '\\"', "a\rb", "a\r\nb", "\n"]
@@ -92,7 +126,7 @@ def test_csv_is_minimally_quoted_and_reads_back_exactly(spark, tmp_path):
 def test_the_coverage_matrix_is_written_in_order(spark, store, tmp_path, configure, single_file):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     publish_coverage_matrix(spark, store, f"{tmp_path}/matrix", [PARITY, PRESCHOOL], single_file)
-    assert (len(files_of(tmp_path / "matrix")) == 1) == single_file
+    assert (len(files_of(tmp_path / "matrix")) > 1) != single_file
     assert samples.csv_text(tmp_path / "matrix") == [
         f"country_iso3,country_name,year,{PRESCHOOL},{PARITY},available_count",
         "AAA,Aland,2021,true,false,1",
@@ -177,6 +211,13 @@ def test_an_older_revision_merged_later_does_not_win(spark, store, tmp_path):
     assert files_of(f"{store}/indicator_id={PARITY}") == others
 
 
+def test_a_feed_may_mention_any_number_of_indicators(spark):
+    others = [(n, 0, "AAA", "Aland", 2020, f"other {n}", 1.0) for n in range(10_001)]
+    revisions = feed(spark, (-1, 0, "AAA", "Aland", 2020, PARITY, 1.0), *others)
+    revised = with_latest_releases(samples.observations(spark), revisions)
+    assert revised.count() == len(PANEL) - 3 + 10_002
+
+
 DOWNLOADS = {
     f"a/wb_{samples.COMPLETION}.zip": samples.bank_archive(),
     f"b/unesco/{PRESCHOOL}.csv": samples.csv_file(samples.PORTAL),
@@ -205,8 +246,9 @@ def test_stages_run_alone_and_name_the_one_to_run_first(refresh, tmp_path):
     for stage in later_stages:
         with pytest.raises(MissingInputError, match="run the harmonize stage first"):
             stage()
-    for stage in (refresh.harmonize, *later_stages):
-        stage()
+    assert refresh.harmonize() == {PRESCHOOL: 8, samples.COMPLETION: 15}
+    reported = {output: count for stage in later_stages for output, count in stage().items()}
+    assert reported | {"observations": 23} == ROW_COUNTS
     assert dict(refresh.row_counts().collect()) == ROW_COUNTS
     assert samples.csv_text(tmp_path / "public/inequity_index_latest") == [
         "ISO3,Country,Year,InequityIndex",
@@ -242,6 +284,30 @@ def test_a_run_is_not_resumed_under_other_settings(refresh):
     assert next(replace(refresh, min_buckets=1).steps()) == "harmonize"
 
 
+def test_a_run_is_not_resumed_once_an_input_has_changed(spark, refresh, tmp_path):
+    changes = [
+        {"indicators_per_step": None},
+        {"countries": None},
+        {"aliases": samples.aliases(spark).limit(2)},
+        {"name_rules": NameRules(keep=True)},
+    ]
+    for change in changes:
+        refresh = replace(refresh, **change)
+        assert next(refresh.steps()) == "harmonize"
+    samples.write_files(tmp_path / "raw", {f"b/unesco/{PRESCHOOL}.csv": b"Country,2020\nAland,1"})
+    assert [next(refresh.steps()) for _ in range(2)] == ["harmonize", "index"]
+
+
+def test_refreshes_leave_the_same_plain_files_and_read_none_back(refresh, tmp_path, monkeypatch):
+    monkeypatch.delattr("pyspark.sql.DataFrameReader.csv")
+    for _ in range(2):
+        assert replace(refresh, single_file=True, indicators_per_step=None).run() == ROW_COUNTS
+        lines = {path.name: samples.csv_text(path) for path in (tmp_path / "public").iterdir()}
+        assert {name: len(own) - 1 for name, own in lines.items()} == {
+            f"{name}.csv": count for name, count in list(ROW_COUNTS.items())[2:]
+        }
+
+
 def test_a_refresh_fails_when_no_source_is_readable(spark, tmp_path):
     samples.write_files(tmp_path / "raw", {f"a/unesco/{PARITY}.xls": b"binary"})
     with pytest.raises(MissingInputError, match="absent or unreadable"):

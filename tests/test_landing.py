@@ -2,16 +2,23 @@
 
 import io
 import logging
+from collections import Counter
+from itertools import batched
 
 import pytest
+from pyspark.sql import functions as F
 
 from equipanel import schema
 from equipanel.catalog import DEFAULT_CATALOG
 from equipanel.errors import MissingInputError
+from equipanel.operators.name_rules import NameRules
+from equipanel.plans import harmonize as harmonize_module
 from equipanel.plans.harmonize import audit_landing, harmonize
 from equipanel.queries import harmonize as queries
 from equipanel.queries.streams import stream_harmonize_files
 from equipanel.sources import decoders, landing
+from equipanel.sources.tables import Tables
+from equipanel.streaming.landing import LandingStream
 from tests import samples
 from tests.comparison import assert_same_table, bag, rows
 from tests.samples import COMPLETION, ELECTRICITY, PARITY, PRESCHOOL, READING, TEACHERS
@@ -38,6 +45,9 @@ DOWNLOADS = {
     f"b 100%+é/unesco/{READING}.csv": (b'Country,2020\n"cut off', "unreadable"),
     f"b 100%+é/unesco/{TEACHERS}.csv": (b"\xef\xbb\xbf\r\n", "unreadable"),
     f"c/wb_{COMPLETION}.zip": (samples.bank_archive("a\nb\nCountry,2020\n"), "unreadable"),
+    f"_late/unesco/{TEACHERS}.csv": (GOOD, "loaded"),
+    f".hidden/unesco/{TEACHERS}.csv": (GOOD, "loaded"),
+    "c/_notes/.empty": (b"", "ignored"),
 }
 CONTENTS = {path: content for path, (content, _) in DOWNLOADS.items()}
 BROKEN = sorted(path for path, (_, status) in DOWNLOADS.items() if status.startswith("un"))
@@ -95,11 +105,92 @@ def test_problems_are_reported_and_nothing_stands_in_for_a_broken_file(spark, tm
     raw = samples.write_files(tmp_path / "raw", CONTENTS)
     store = harmonize(spark, raw, f"{tmp_path}/store", aliases=samples.aliases(spark))
     counts = store.groupBy("indicator_id").count()
-    assert rows(counts) == bag([(COMPLETION, 15), (PRESCHOOL, 8), (ELECTRICITY, 1)])
+    assert rows(counts) == bag([(COMPLETION, 15), (PRESCHOOL, 8), (ELECTRICITY, 1), (TEACHERS, 2)])
 
     errors = [record.args[0] for record in caplog.records if record.levelno == logging.ERROR]
     assert sorted(errors) == BROKEN
-    assert sum("has no source for" in message for message in caplog.messages) == 6
+    assert sum("has no source for" in message for message in caplog.messages) == 16
+
+
+def test_every_problem_is_logged_however_many_there_are(spark, tmp_path, caplog):
+    files = {f"{number}/unesco/{PARITY}.csv": b"" for number in range(1_200)}
+    harmonize(spark, samples.landing_files(spark, files), f"{tmp_path}/store")
+    levels = Counter(record.levelname for record in caplog.records)
+    assert levels == {"ERROR": 1_200, "WARNING": 6_000}
+
+
+def test_the_sample_downloads_as_a_directory(spark, sample_tables, plain_landing, tmp_path):
+    tables, raw = Tables(spark, sample_tables), f"file://{tmp_path}/raw"
+    job = LandingStream(spark, f"{tmp_path}/live", tables.catalog, tables.aliases)
+    for part in batched(sorted(plain_landing.contents.items(), key=lambda file: file[0][::-1]), 70):
+        samples.write_files(tmp_path / "raw", dict(part))
+        job.catch_up(landing.watch_landing(spark, raw))
+    expected = with_paths(plain_landing, plain_landing.chosen)
+    assert_same_table(job.result(), expected)
+    store = harmonize(spark, raw, f"{tmp_path}/store", tables.catalog, tables.aliases)
+    assert_same_table(store, expected.drop(["path"]))
+    audit = audit_landing(spark, raw, f"{tmp_path}/quarantine", tables.catalog)
+    assert_same_table(audit, queries.audit_landing_files(spark, sample_tables))
+
+
+def test_a_watched_directory_misses_no_empty_file_and_no_hidden_folder(spark, tmp_path):
+    job = LandingStream(spark, f"{tmp_path}/live", DEFAULT_CATALOG, samples.aliases(spark))
+    for files in ({f"a/unesco/{READING}.csv": GOOD}, {}, CONTENTS):
+        raw = samples.write_files(tmp_path / "raw", files)
+        job.catch_up(landing.watch_landing(spark, raw))
+    store = harmonize(spark, raw, f"{tmp_path}/store", aliases=samples.aliases(spark))
+    assert_same_table(job.result().drop("path"), store)
+    assert job.store.rows.batches(spark) == [0, 2]
+
+
+def test_the_cells_are_scanned_once(spark, tmp_path, monkeypatch, capsys, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    monkeypatch.setattr(harmonize_module, "write_indicators", lambda rows, *_: rows.explain())
+    monkeypatch.setattr(harmonize_module, "report_problems", lambda rows, _: rows.explain())
+    files = samples.landing_files(spark, CONTENTS)
+    harmonize_module.load_sources(files, str(tmp_path), DEFAULT_CATALOG, samples.aliases(spark))
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan parquet" in line]
+    assert ["records" in scan for scan in scans] == [False, True]
+
+
+@pytest.mark.parametrize(("recognize", "keep"), [(True, False), (False, True), (True, True)])
+def test_unlisted_names_are_recognized_or_kept_on_request(spark, tmp_path, caplog, recognize, keep):
+    uncoded = b"Country,2020\nALAND,1\nKingdom of Bland,2\nWorld,3\nCland,4\n,5"
+    files = {
+        f"a/unesco/{PARITY}.csv": uncoded,
+        f"a/unesco/{READING}.csv": b"Country,Code,2020\nKingdom of Bland,,6",
+    }
+    shared_name = samples.frame(spark, [("Cland", "AAA")], schema.ALIASES)
+    aliases, path = samples.aliases(spark).union(shared_name), f"{tmp_path}/store"
+    downloads, rules = samples.landing_files(spark, files), NameRules(recognize, keep)
+    store = harmonize(spark, downloads, path, DEFAULT_CATALOG, aliases, rules)
+
+    def unlisted(name: str) -> tuple:
+        return (name, "kept") if keep else (None, None)
+
+    assert rows(store, "value", "country_iso3", "code_origin") == [
+        (1, "AAA", "alias"),
+        (2, *(("BBB", "recognized") if recognize else unlisted("Kingdom of Bland"))),
+        (3, *unlisted("World")),
+        (4, *unlisted("Cland")),
+        (5, None, None),
+        (6, None, None),
+    ]
+    reported = spark.read.parquet(f"{path}_names")
+    assert rows(reported) == rows(store.where("code_origin != 'alias'"), *reported.columns)
+    assert ("recognized as BBB" in caplog.text, "'World'" in caplog.text) == (recognize, keep)
+
+
+def test_unlisted_names_in_the_sample_downloads(spark, sample_tables, plain_landing):
+    store = queries.harmonize_unlisted_names(spark, sample_tables)
+    as_before = F.expr("if(code_origin IN ('recognized', 'kept'), NULL, country_iso3)")
+    expected = with_paths(plain_landing, plain_landing.chosen).drop(["path"])
+    assert_same_table(store.withColumn("country_iso3", as_before).drop("code_origin"), expected)
+
+    unlisted = store.where("code_origin != 'alias'").select("country_name", "country_iso3")
+    for name, code in unlisted.distinct().collect():
+        candidates = plain_landing.candidates(name)
+        assert code == (min(candidates) if len(candidates) == 1 else name)
 
 
 def test_a_rerun_replaces_only_the_indicators_that_it_writes(spark, tmp_path):

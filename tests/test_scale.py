@@ -14,9 +14,12 @@ from equipanel.operators.extracts import export_coverage
 from equipanel.operators.joins import fits_broadcast, lookup_join
 from equipanel.operators.ordering import order_statistics, with_order
 from equipanel.operators.ranking import top_and_bottom
+from equipanel.operators.revisions import join_revised
 from equipanel.operators.scoring import build_index
+from equipanel.plans.dashboard import Dashboard
+from equipanel.schema import INDEX
 from equipanel.session import shared_folder
-from equipanel.sources.store import read_indicators, write_indicators
+from equipanel.sources.store import read_indicators, read_store, write_index, write_indicators
 from equipanel.sources.tables import Tables
 from tests import samples
 from tests.comparison import assert_same_table, rows
@@ -73,6 +76,22 @@ def test_filters_reach_the_store(spark, tmp_path, plan, configure):
     assert text.count("GreaterThanOrEqual(year,2015)") == 1
 
 
+def test_the_dashboards_year_reaches_the_stored_index(spark, tmp_path, plan, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    write_index(samples.frame(spark, samples.PANEL_INDEX, INDEX), str(tmp_path))
+    dashboard = Dashboard.open(spark, str(tmp_path))
+    for view in (dashboard.map, dashboard.top, dashboard.bottom):
+        assert "EqualTo(year,2021)" in plan(view())
+
+
+def test_a_merge_reads_only_the_folders_of_revised_indicators(spark, tmp_path, plan, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    write_indicators(samples.observations(spark), str(tmp_path))
+    revised = samples.observations(spark).limit(1)
+    affected = join_revised(read_store(spark, str(tmp_path)), revised, "left_semi")
+    assert "dynamicpruningexpression(indicator_id" in plan(affected)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_tables, plan):
     text = plan(top_and_bottom(build_index(*Tables(spark, sample_tables).panel)))
     assert text.count("10, Partial") == 2

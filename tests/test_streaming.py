@@ -10,6 +10,7 @@ from equipanel.catalog import DEFAULT_CATALOG
 from equipanel.operators.scoring import build_index
 from equipanel.sources.batch_tables import KeyedTable
 from equipanel.sources.store import read_index, write_indicators
+from equipanel.streaming.job import read_feed
 from equipanel.streaming.landing import LandingStream
 from equipanel.streaming.observations import CoverageStream, IndexStream
 from equipanel.streaming.revisions import ArrivalsStream, BreachStream, CurrentValuesStream
@@ -149,3 +150,33 @@ def test_a_keyed_table_compacts_and_ignores_an_unfinished_batch(spark, tmp_path)
         ("upserts", "batch=2"),
     }
     assert rows(table.read(spark, before=1)) == [("a", 0), ("b", 0)]
+
+
+def test_a_long_run_keeps_few_folders_and_can_repeat_every_batch(spark, tmp_path):
+    columns = schema.table_schema(key=schema.INT, n=schema.INT)
+    KeyedTable(str(tmp_path), columns, ["key"]).upsert(frame(spark, [(0, 0)], columns), 0)
+    table = KeyedTable(str(tmp_path), columns, ["key"], compact_after=2)
+    for batch_id in sorted(2 * [*range(1, 10)]):
+        table.upsert(table.read(spark, before=batch_id).selectExpr("key", "n + 1 AS n"), batch_id)
+    assert rows(table.read(spark)) == [(0, 9)]
+    # What an earlier run wrote is not this run's to remove.
+    assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/batch=*")) == [
+        "snapshots/batch=7",
+        "snapshots/batch=9",
+        "upserts/batch=0",
+        "upserts/batch=8",
+        "upserts/batch=9",
+    ]
+
+
+def test_first_deliveries_keep_their_state_on_disk_and_use_no_clock(spark, tmp_path):
+    copies = frame(spark, [revision(1, 0, *FIGURE, 1.0)] * 50, schema.REVISIONS)
+    copies.write.parquet(f"{tmp_path}/in")
+    job = ArrivalsStream(spark, str(tmp_path))
+    query = job.start(read_feed(spark, f"{tmp_path}/in", schema.REVISIONS))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.operatorName, state.numRowsTotal) == ("dedupe", 1)
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    # The copies were combined before the shuffle.
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10

@@ -8,8 +8,9 @@ from equipanel.errors import SchemaError, UnreadableFileError
 from equipanel.operators import tidy
 from equipanel.operators.countries import resolve_country_codes
 from equipanel.operators.reshape import resolve_columns, unpivot_years
-from equipanel.operators.sheets import sheet_observations
+from equipanel.plans.harmonize import file_observations, harmonize_file
 from equipanel.sources import landing, publisher_files
+from equipanel.sources.store import read_store
 from tests import samples
 from tests.comparison import bag, rows
 from tests.samples import PRESCHOOL, frame
@@ -81,7 +82,7 @@ def test_a_single_file(spark, tmp_path, case, extension):
     assert rows(tidied, *FIELDS) == bag(expected)
 
 
-def test_all_files_in_one_plan_give_the_same_rows(spark):
+def test_all_files_in_one_plan_give_the_same_rows(spark, tmp_path):
     files, expected = {}, []
     for case, (table, figures) in TABLES.items():
         for extension, write in WRITERS.items():
@@ -89,10 +90,22 @@ def test_all_files_in_one_plan_give_the_same_rows(spark):
             files[path] = write(table)
             expected += [(path, *figure) for figure in figures]
     blocks = landing.decode_formats(samples.landing_files(spark, files), DEFAULT_CATALOG, *WRITERS)
-    tidied = sheet_observations(blocks, DEFAULT_CATALOG, samples.aliases(spark))
+    tidied = file_observations(blocks, DEFAULT_CATALOG, samples.aliases(spark), str(tmp_path))
     assert rows(tidied, "path", *FIELDS) == bag(expected)
 
 
+@pytest.mark.parametrize("glob", ["*/?.csv", "[0-9]/{a,b}.xlsx"])
+def test_loading_a_glob_gives_the_union_of_the_single_loads(spark, tmp_path, glob):
+    for number, (table, _) in enumerate(TABLES.values()):
+        names = (f"{number}/a", f"{number}/other", f"{number}/below/a")
+        files = {f"{name}.{end}": write(table) for end, write in WRITERS.items() for name in names}
+        samples.write_files(tmp_path / "in", files)
+    [indicator], store = DEFAULT_CATALOG.only([PRESCHOOL]), f"{tmp_path}/store"
+    count = harmonize_file(spark, f"{tmp_path}/in/{glob}", indicator, store, samples.aliases(spark))
+    expected = bag(figure for _, figures in TABLES.values() for figure in figures)
+    assert (rows(read_store(spark, store), *FIELDS), count) == (expected, len(expected))
+
+
 def test_a_bulk_archive_keeps_aggregates_and_fillers(spark, tmp_path):
     samples.write_files(tmp_path, {"bulk.ZIP": samples.bank_archive()})
     table = publisher_files.read_table(spark, f"{tmp_path}/bulk.ZIP")
@@ -121,15 +134,16 @@ def test_files_read_together_are_aligned_by_header(spark, tmp_path, extension):
     ]
 
 
-@pytest.mark.parametrize("note", ['a, "b"', "two\nlines"])
-def test_a_large_csv_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, configure, note):
-    configure("spark.sql.files.maxPartitionBytes", "4k")
+@pytest.mark.parametrize("note", ['a, "b"', "two\nlines", '"\n1,"\n'])
+def test_a_large_csv_file_is_split_even_if_cells_span_lines(spark, tmp_path, configure, note):
+    configure("spark.sql.files.maxPartitionBytes", "1k")
     cell = note.replace('"', '""')
     lines = "".join(f'{number},"{cell}"\r\n' for number in range(2_000))
     samples.write_files(tmp_path, {"large.csv": f'\ufeff"Value",Note\r\n{lines}'.encode()})
     table = publisher_files.read_table(spark, f"{tmp_path}/large.csv")
     assert rows(table, "Value", "Note") == bag((str(number), note) for number in range(2_000))
-    assert (table.rdd.getNumPartitions() == 1) == ("\n" in note)
+    pieces = publisher_files.decode_table(spark, f"{tmp_path}/large.csv").where("block = 0")
+    assert pieces.count() > 5
 
 
 # These contents are deliberately broken for the test.
@@ -139,6 +153,9 @@ def test_a_large_csv_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, co
         ("a.json", b"{}", "expected one of"),
         ("a.xls", b"\xd0\xcf", "expected one of"),
         ("a.csv", b"", "empty"),
+        ("a.csv", b"Country,2020\nChad,88,5", "more cells"),
+        ("a.csv", "Country,2020\nCôte,1".encode("latin-1"), "UnicodeDecodeError"),
+        ("a.csv", b'Country,2020\n"cut off', "unexpected end"),
         ("a.xlsx", b"", "empty"),
         ("a.xlsx", b"PK", "not a zip"),
         ("a.zip", samples.archive({"notes.csv": "x"}), "no member"),
