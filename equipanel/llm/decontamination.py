@@ -104,15 +104,19 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
 
 def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Compare `words` and `item_words` under each `shift`, and merge the windows that pass."""
-    compared = aligned.selectExpr(
+    # Only the stretch that faces the item leaves the join, however long the document is.
+    facing = aligned.withColumn("low", F.expr("greatest(0, -shift)")).withColumn(
+        "words", F.expr("slice(words, low + shift + 1, size(item_words) - low)")
+    )
+    compared = facing.selectExpr(
         "key",
         "item.item_id",
         "shift",
+        "low",
         f"least({rule.window}, size(item_words)) AS width",
         f"if(size(item_words) < {rule.window}, 0, {rule.max_substitutions}) AS allowed",
-        "greatest(0, -shift) AS low",
-        "least(size(item_words), size(words) - shift) AS high",
-        "transform(item_words, (word, at) -> int(word != get(words, at + shift))) AS differs",
+        "low + size(words) AS high",
+        "transform(item_words, (word, at) -> int(word != get(words, at - low))) AS differs",
     ).where("high - low >= width")
 
     def changes(start: str, end: str) -> str:

@@ -25,6 +25,7 @@ _INDEX = (
     "dimension int, shard long, degree long, vectors array<double>, neighbours array<int>, "
     "ids array<long>, id_offsets array<long>"
 )
+_SEARCH_WIDTH = 200
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -53,14 +54,14 @@ def search_index(
     index: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    beam_width: int = 200,
+    beam_width: int | None = _SEARCH_WIDTH,
     skip_own_id: bool = True,
     block_components: int = 1_600_000,
 ) -> DataFrame:
     """Each query's `k` nearest vectors found, as `query_id`, `rank` (from 1), `vec_id`, `score`.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller
-    id. A wider beam finds more of the true neighbours and takes longer.
+    id. A wider beam finds more of the true neighbours and takes longer; `None` compares with all.
     """
     asked = checkpointed(
         _usable(queries).groupBy("vec_id", "dimension").agg(F.min("embedding").alias("embedding"))
@@ -87,6 +88,18 @@ def search_index(
     )
 
 
+def measure_recall(
+    index: DataFrame, queries: DataFrame, k: int = 5, beam_width: int = _SEARCH_WIDTH
+) -> float | None:
+    """The share of the queries' true `k` neighbours that a search finds; `None` if there are none.
+
+    The truth takes a scan of every shard, so a sample of the real queries will do.
+    """
+    found = search_index(index, queries, k, beam_width).selectExpr("query_id", "vec_id", "1 AS hit")
+    true = search_index(index, queries, k, None).join(found, ["query_id", "vec_id"], "left")
+    return true.selectExpr("avg(coalesce(hit, 0))").first()[0]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     return (
         vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -133,7 +146,7 @@ def _index_shard(rows: pa.Table, degree: int, beam_width: int) -> pa.Table:
     return pa.table(labels | lists)
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam_width: int) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam_width: int | None) -> pa.Table:
     """Rescore each query's beam exactly, and give the `k` smallest ids of its `k` best nodes."""
     if not shard.num_rows or not block.num_rows:
         return _HITS.empty_table()
@@ -148,7 +161,11 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam_width: int) ->
     hits = []
     for first in range(0, len(all_queries), graph.batch_size):
         queries = all_queries[first : first + graph.batch_size]
-        nodes = graph.search(_unit(queries), max(beam_width, k))
+        if beam_width:
+            nodes = graph.search(_unit(queries), max(beam_width, k))
+        else:
+            last = min(max(_SEARCH_WIDTH, k), len(vectors)) - 1
+            nodes = np.argpartition(-(queries @ vectors.T) / norms, last)[:, : last + 1]
         products = np.einsum("qnd,qd->qn", vectors[nodes], queries)
         scores = products / (norms[nodes] * np.linalg.norm(queries, axis=1, keepdims=True))
         best = np.lexsort([ids[offsets[:-1][nodes]], -scores, nodes < 0])[:, :k]

@@ -20,7 +20,7 @@ class Words:
     A word is a run of letters, marks and digits, or a single Han or kana character. With
     `letters_only` it is any run of letters and marks. Word `i` spans the characters from
     `starts[i]` to `ends[i]`, belongs to text `owners[i]`, and has the 64-bit hash `hashes[i]`.
-    Text `t` has `counts[t]` words.
+    Text `t` has `counts[t]` words. All this takes about 40 bytes per character.
     """
 
     def __init__(self, texts: list[bytes], letters_only: bool = False):

@@ -23,9 +23,9 @@ ODD_TEXTS = [
     "12 + 34 = 46",
     "one",
     "Two  Words\t",
-    "ÄÖÜ İstanbul ß ﬁn é x y\x0bz\x1c\r\n",
+    "ÄÖÜ İstanbul ß ﬁn e\u0301\xa0x\u2028y\x0bz\x1c\r\n",
     "汉字没有空格，かなもない。",
-    "\x00 🙂 👩‍👩‍👧 \U0010ffff",
+    "\x00 🙂 👩\u200d👩\u200d👧 \U0010ffff",
     "it's <|endoftext|> they'LL   go  \n\n  on ",
 ]
 

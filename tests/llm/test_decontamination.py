@@ -75,6 +75,12 @@ def test_formatting_short_items_long_texts_and_odd_rows(spark):
     assert rows(kept, "doc_id", "text") == bag(2 * clean)
 
 
+def test_a_long_text_of_nothing_but_copies_gives_a_passage_for_each(spark):
+    table = documents(spark, [(1, " ".join(ITEM * 40_000))])
+    found = find_contamination(table, benchmark(spark, [(7, changed([]))]))
+    assert rows(found.selectExpr("count(*)", "max(doc_start)")) == [(40_000, 13 * 39_999)]
+
+
 def test_empty_tables(spark):
     one = [(1, changed([]))]
     assert find_contamination(documents(spark, []), benchmark(spark, one)).collect() == []

@@ -64,7 +64,7 @@ def test_known_and_unseen_words_score_as_in_the_plain_version(spark, identifier)
 
 def test_texts_without_letters_are_undetermined_and_unknown_letters_tie(spark, identifier):
     assert identifier.languages == list(ALPHABETS)
-    texts = [None, "", " \n", "12 + 3 🙂", "́", "™", "汉字"]
+    texts = [None, "", " \n", "12 + 3 🙂", "\u0301", "™", "汉字"]
     assert predictions(spark, identifier, texts) == [("und", 0)] * 6 + [("aa", 1 / 3)]
     assert predictions(spark, identifier, []) == []
 

@@ -6,7 +6,7 @@ import numpy as np
 
 from equipanel.llm import queries
 from equipanel.llm.hnsw import Graph
-from equipanel.llm.neighbours import build_index, search_index
+from equipanel.llm.neighbours import build_index, measure_recall, search_index
 from equipanel.sources.tables import Tables
 from tests.comparison import bag, rows
 from tests.llm.corpus import with_clashes
@@ -59,6 +59,15 @@ def test_shards_and_query_blocks_merge_and_the_index_can_be_stored(spark, tmp_pa
     assert len(expected.intersection(hits)) >= 0.98 * len(expected)
 
 
+def test_recall_is_measured_against_an_exact_scan(spark):
+    records = list(enumerate(np.random.default_rng(3).normal(size=(1_000, 24)).tolist()))
+    index = build_index(vectors(spark, records), degree=2, beam_width=4, min_shards=1)
+    asked, true = vectors(spark, records[:20]), brute_force(records, range(20))
+    found = set(rows(search_index(index, asked, beam_width=6), "query_id", "vec_id"))
+    share = np.mean([(query_id, vec_id) in found for query_id, _, vec_id, _ in true])
+    assert measure_recall(index, asked, beam_width=6) == pytest.approx(share) and 0 < share < 0.9
+
+
 def test_equal_vectors_tie_to_the_smallest_ids(spark):
     others = np.random.default_rng(2).normal(size=(3_000, 8)).tolist()
     records = [(n, others[n] if n % 3 == 0 else others[0]) for n in range(3_000)]
