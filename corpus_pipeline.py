@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables
-that holds the labels and the benchmark. All but the last return the columns that they were given.
+that holds the labels and the benchmark. All but the last return the columns that they were given,
+whatever their names. Only `doc_id` and `text` decide anything, so nulls elsewhere pass through, and
+an empty table gives an empty result.
 """
 
 import logging
@@ -20,27 +22,43 @@ log = logging.getLogger(__name__)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, among them null and empty texts."""
+    """Drop the documents that the quality classifier rejects, among them null and empty texts.
+
+    A score of exactly 0.5 passes. Repeated rows stay or go together.
+    """
     return quality_classifier(Tables(spark, sf_dir)).keep_good(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated runs of lines, drop the documents that this empties, and renew `n_chars`."""
+    """Cut out repeated runs of lines, drop the documents that this empties, and renew `n_chars`.
+
+    Of equal runs, that with the smallest id stays, a null id first. Null and empty texts pass
+    unchanged, and repeated rows get the same text.
+    """
     return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, once."""
+    """Keep the document with the smallest id of each SimHash group, once, even if its row repeats.
+
+    Null and empty texts form one group. A null id stays only if its group has no other.
+    """
     return remove_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a passage with the benchmark."""
+    """Drop the documents that share a passage with the benchmark, in all their repeats.
+
+    Null and empty texts share nothing and stay.
+    """
     return remove_contaminated(docs, Tables(spark, sf_dir).read("benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 1,024 tokens."""
+    """Give every piece of every document its place in a sequence of 1,024 tokens.
+
+    A null or empty text is one end token. Every row is packed, even if it repeats or has no id.
+    """
     return packing_manifest(docs)
 
 
