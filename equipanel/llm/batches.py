@@ -32,9 +32,9 @@ def map_texts(text: Column | str, prepare: Callable[[], ChunkFunction], data_typ
     return per_text(utf8(text))
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """Whole texts in runs of about a megabyte, each run with the number of its first row."""
-    for first, last in runs_of(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES):
+def text_chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Whole texts in runs of about `size` bytes, each run with the number of its first row."""
+    for first, last in runs_of(pc.binary_length(texts).to_numpy(), size):
         yield first, texts[first:last].to_pylist()
 
 

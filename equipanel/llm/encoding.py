@@ -2,7 +2,8 @@
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,13 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # `tiktoken` runs out of stack on white space about ten times as long as this.
 _LONGEST_FAST_BLANK = 100_000
+_LONG_BLANK = re.compile(r"\s\s{99,}")
+# The first UTF-8 bytes of all white-space characters. A space before any other byte begins a word.
+_MAY_BEGIN_A_BLANK = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+_FIRST_WORD = re.compile(b" [^" + _MAY_BEGIN_A_BLANK + rb"]|\Z")
 
+_CHUNK_BYTES = 2 << 20
+_PIECES_PER_BATCH = 256
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PIECE_TYPES = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 
@@ -41,22 +48,22 @@ def token_pieces(
     ranks = _byte_pair_ranks(json.loads(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _encoder(definition, ranks), np.array([end_id], ID_TYPE)
+        encoder = _ByteLevelEncoder(definition, ranks) if ranks else _Encoder(definition)
         for batch in batches:
-            for first, texts in text_chunks(batch["text"]):
-                encoded = (np.append(encode(text.decode(errors="replace")), end) for text in texts)
+            for first, texts in text_chunks(batch["text"], _CHUNK_BYTES):
                 pieces = [
                     (row, *piece)
-                    for row, ids in enumerate(encoded, first)
-                    for piece in _pieces(ids, capacity)
+                    for row, ids in enumerate(encoder.encode_all(texts), first)
+                    for piece in _pieces(np.append(ids, np.uint32(end_id)), capacity)
                 ]
                 rows, *fields = zip(*pieces)
                 columns = map(pa.array, fields, _PIECE_TYPES.values())
                 doc_ids = batch["doc_id"].take(pa.array(rows))
-                yield pa.record_batch([doc_ids, *columns], ["doc_id", *_PIECE_TYPES])
+                table = pa.table([doc_ids, *columns], ["doc_id", *_PIECE_TYPES])
+                yield from table.to_batches(_PIECES_PER_BATCH)
 
-    texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    text = utf8(F.make_valid_utf8("text")).alias("text")
+    return documents.select(F.col("doc_id").cast("long"), text).mapInArrow(cut, _PIECES)
 
 
 def _pieces(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, int, int, bytes]]:
@@ -66,26 +73,75 @@ def _pieces(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, int, int, byt
         yield number, start, end - start, ids[start:end].astype(ID_TYPE, copy=False).tobytes()
 
 
-def _encoder(definition: str, ranks: dict[bytes, int] | None) -> Callable[[str], np.ndarray]:
-    """Encode with `tokenizers`, or where `tiktoken` gives the same ids, six times as fast."""
-    if ranks is None:
-        tokenizer = tokenizers.Tokenizer.from_str(definition)
+class _Encoder:
+    """Any tokenizer, run by the `tokenizers` library."""
+
+    def __init__(self, definition: str):
+        self._definition = definition
+
+    def encode_all(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        return map(self._encode, texts)
+
+    def _encode(self, text: bytes) -> np.ndarray:
+        encoding = self._tokenizer.encode(text.decode(), add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+    @cached_property
+    def _tokenizer(self) -> tokenizers.Tokenizer:
+        tokenizer = tokenizers.Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+        return tokenizer
+
 
-    fast = tiktoken.Encoding(
-        "byte_level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
-    )
+class _ByteLevelEncoder(_Encoder):
+    """The same ids for a plain byte-level BPE, about ten times as fast.
 
-    def encode(text: str) -> np.ndarray:
-        blanks = re.findall(r"\s{100,}", text) if len(text) > _LONGEST_FAST_BLANK else ()
-        if any(len(blank) > _LONGEST_FAST_BLANK for blank in blanks):
-            return _encoder(definition, None)(text)
-        return fast.encode_to_numpy(text, disallowed_special=())
+    No token reaches back over the space that begins a word, so each different word of a chunk is
+    encoded once, and `tiktoken` does the merging.
+    """
 
-    return encode
+    def __init__(self, definition: str, ranks: dict[bytes, int]):
+        super().__init__(definition)
+        self._merger = tiktoken.Encoding(
+            "byte_level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode_all(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        cuts = [_FIRST_WORD.search(text).start() for text in texts]
+        tails = [text[cut:] for text, cut in zip(texts, cuts)]
+        joined = b"".join(tails)
+        codes = np.frombuffer(joined, np.uint8)
+        spaces = np.flatnonzero(codes[:-1] == ord(" "))
+        starts = spaces[~np.isin(codes[spaces + 1], list(_MAY_BEGIN_A_BLANK))]
+
+        ids, counts = self._encode_words(joined, starts)
+        words_before = np.searchsorted(starts, np.cumsum(list(map(len, tails))))
+        tail_ids = np.split(ids, np.cumulative_sum(counts, include_initial=True)[words_before])
+        for text, cut, tail in zip(texts, cuts, tail_ids):
+            yield np.concatenate([self._encode(text[:cut]), tail])
+
+    def _encode_words(self, joined: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many of them each word has."""
+        buffers = [None, pa.py_buffer(np.append(starts, len(joined))), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        _, offsets, data = words.dictionary.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(words.dictionary) + 1)
+
+        ids = self._encode(data[: offsets[-1]].to_pybytes())
+        token_starts = np.cumulative_sum(self._token_bytes[ids], include_initial=True)
+        by_word = pa.LargeListArray.from_arrays(np.searchsorted(token_starts, offsets), ids)
+        in_order = by_word.take(words.indices)
+        return in_order.values.to_numpy(), in_order.value_lengths().to_numpy()
+
+    def _encode(self, text: bytes) -> np.ndarray:
+        if any(len(blank) > _LONGEST_FAST_BLANK for blank in _LONG_BLANK.findall(text.decode())):
+            return super()._encode(text)
+        return self._merger.encode_to_numpy(text.decode(), disallowed_special=())
 
 
 def _byte_pair_ranks(definition: dict) -> dict[bytes, int] | None:

@@ -1,5 +1,6 @@
 """Packing against exhaustive search, and by a round trip through the sequences."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
@@ -73,6 +74,13 @@ def test_odd_texts_get_the_ids_of_the_tokenizers_library(spark, name):
     assert rows(found) == bag(plain_pieces(records, 16, name))
 
 
+def test_words_are_shared_only_where_no_token_reaches_across(spark):
+    chance, parts = random.Random(0), [*"   \n\t\xa0\u2003\u3000\x1caé1.—", "'s", " the"]
+    records = [(n, "".join(chance.choices(parts, k=n % 12))) for n in range(5_000)]
+    found = token_pieces(documents(spark, records), tokenizer_file(BYTE_BPE), 2, 64)
+    assert rows(found) == bag(plain_pieces(records, 64))
+
+
 def test_assembled_sequences_hold_every_piece_once(spark):
     records = [(number, prose(number, number % 50)) for number in range(300)]
     pieces = token_pieces(documents(spark, records), tokenizer_file(BYTE_BPE), 2, 64)
