@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from equipanel.llm import queries
 from equipanel.llm.hnsw import Graph
