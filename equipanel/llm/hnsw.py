@@ -67,7 +67,7 @@ class Graph:
             entries = found[:, 0]
             if joining.any():
                 chosen = self._spread_out(found[joining], nearness[joining], self.degree)
-                layer[nodes[joining], : self.degree] = chosen
+                layer[nodes[joining], : chosen.shape[1]] = chosen
                 self._link_back(layer, nodes[joining], chosen)
 
     def _beam_search(
@@ -106,20 +106,20 @@ class Graph:
         return cosines
 
     def _spread_out(self, candidates: np.ndarray, nearness: np.ndarray, limit: int) -> np.ndarray:
-        """Choose neighbours, nearest first, skipping those that are nearer to one already chosen.
+        """Choose neighbours, nearest first, passing over those nearer to one already chosen.
 
-        This keeps links that lead out of a dense cluster, such as a group of near copies.
+        This keeps links that lead out of a dense cluster. Slots that remain go to the nearest that
+        were passed over, or near copies would link only to their original, which cannot link back
+        to them all.
         """
         rows, points = np.arange(len(candidates)), self.vectors[candidates]
         between = points @ points.transpose(0, 2, 1)
-        eligible = candidates != _EMPTY
-        chosen = np.full((len(candidates), limit), _EMPTY, np.int32)
-        for slot in range(min(limit, candidates.shape[1])):
+        eligible, passed_over = candidates != _EMPTY, np.ones(candidates.shape, bool)
+        for _ in range(min(limit, candidates.shape[1])):
             best = eligible.argmax(axis=1)
-            chosen[:, slot] = np.where(eligible[rows, best], candidates[rows, best], _EMPTY)
             eligible &= between[rows, best] <= nearness
-            eligible[rows, best] = False
-        return chosen
+            eligible[rows, best] = passed_over[rows, best] = False
+        return _take(candidates, np.argsort(passed_over, axis=1, kind="stable")[:, :limit])
 
     def _link_back(self, layer: np.ndarray, nodes: np.ndarray, chosen: np.ndarray) -> None:
         """Add new nodes to their neighbours' lists, and thin out the lists that overflow."""

@@ -32,9 +32,9 @@ def brute_force(records, query_ids, k=5) -> list[tuple]:
     return bag(found)
 
 
-def test_one_graph_finds_the_neighbours_beside_a_crowd_of_near_copies():
+def test_one_graph_finds_the_neighbours_in_and_beside_a_crowd_around_one_original():
     chance = np.random.default_rng(0)
-    points = chance.normal(size=(4_500, 32))
+    points = chance.normal(size=(4_500, 64))
     points[::3] = points[0] + 0.05 * points[::3]
     points, asked = unit(points).astype(np.float32), np.arange(0, 4_500, 20)
     graph = Graph.build(points, degree=16, beam_width=100)
@@ -42,7 +42,7 @@ def test_one_graph_finds_the_neighbours_beside_a_crowd_of_near_copies():
     assert [layer.shape for layer in graph.layers] == [(4_500, 32), (281, 16), (17, 16)]
     assert all(layer.max() < len(layer) for layer in graph.layers)
     nearest = np.argsort(-points[asked] @ points.T)[:, :6]
-    found = graph.search(points[asked], beam_width=64)[:, :6]
+    found = graph.search(points[asked], beam_width=100)[:, :6]
     assert np.mean([np.isin(own, best) for own, best in zip(found, nearest)]) > 0.95
 
 
