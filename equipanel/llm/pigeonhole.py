@@ -18,6 +18,7 @@ BITS = 64
 BLOCK_BITS = 16
 # Shuffling one probe takes about as long as verifying this many candidates.
 _PROBE_COST = 100
+_PROBES_AT_ONCE = 1 << 18
 
 
 def partition_count(n_fingerprints: int, max_distance: int) -> int:
@@ -139,9 +140,11 @@ class ProbePlan:
             for distance in range(min(thresholds[number].max(), len(bits)) + 1):
                 places = combinations(range(len(bits)), distance)
                 flips = np.array([sum(1 << place for place in chosen) for chosen in places])
-                reaching = thresholds[number] >= distance
-                buckets = homes[reaching, None] ^ flips
-                yield buckets.ravel(), np.repeat(fingerprints[reaching], len(flips)), True
+                reaching = np.flatnonzero(thresholds[number] >= distance)
+                n_batches = 1 + len(reaching) * len(flips) // _PROBES_AT_ONCE
+                for some in np.array_split(reaching, n_batches):
+                    buckets = homes[some, None] ^ flips
+                    yield buckets.ravel(), np.repeat(fingerprints[some], len(flips)), True
 
 
 def _ball_sizes(width: int, max_distance: int) -> np.ndarray:
