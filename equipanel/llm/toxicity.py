@@ -23,6 +23,9 @@ from equipanel.llm.words import Words
 _STEM_LENGTHS = range(3, 9)
 # A model uses at least this many features, even if the sample is too small to prove any of them.
 _MIN_FEATURES = 20
+# A feature must be this many times as common in a category as outside it. Everyday words, which
+# would fill the matrix, are not.
+_MIN_LIFT = 4
 _RIDGE = 1.0
 
 
@@ -142,9 +145,10 @@ def _feature_scales(presence: SparseMatrix, marked: np.ndarray, others: np.ndarr
     table = np.array([present, sizes - present])
     expected = table.sum(axis=1, keepdims=True) * sizes / sizes.sum()
     ratios = np.log(present[0] / sizes[0]) - np.log(present[1] / sizes[1])
+    ratios[ratios < np.log(_MIN_LIFT)] = 0
     surprise = np.where(ratios > 0, (table * np.log(table / expected)).sum(axis=(0, 1)), 0)
     needed = np.sort(surprise)[-_MIN_FEATURES:].min(initial=np.log(len(surprise) + 1))
-    return np.where(surprise >= needed, np.maximum(ratios, 0), 0)
+    return np.where(surprise >= needed, ratios, 0)
 
 
 def _telling_features(sample: DataFrame, n_categories: int, max_features: int) -> np.ndarray:
@@ -160,11 +164,7 @@ def _telling_features(sample: DataFrame, n_categories: int, max_features: int) -
 
     flags = [F.col("labels")[category].cast("int") for category in range(n_categories)]
     rates = sample.agg(*map(F.avg, flags)).first()
-    z_scores = [
-        (F.avg(flag) - rate) * F.sqrt(F.count("*") / (rate * (1 - rate)))
-        for flag, rate in zip(flags, rates)
-        if rate not in (None, 0, 1)
-    ]
+    z_scores = [_z_score(own, rate) for own, rate in zip(flags, rates) if rate not in (None, 0, 1)]
     feature = F.explode(map_texts("text", lambda: list_features, "array<long>"))
     best = (
         sample.select("labels", feature.alias("feature"))
@@ -177,6 +177,13 @@ def _telling_features(sample: DataFrame, n_categories: int, max_features: int) -
     return np.sort(best.toArrow()["feature"].to_numpy())
 
 
+def _z_score(flag: Column, rate: float) -> Column:
+    """How far a category's share of a group's texts exceeds its `rate`, given enough lift."""
+    share = F.avg(flag)
+    has_lift = share * (1 - rate) >= _MIN_LIFT * rate * (1 - share)
+    return F.when(has_lift, (share - rate) * F.sqrt(F.count("*") / (rate * (1 - rate))))
+
+
 def _presence(texts: list[bytes], vocabulary: np.ndarray) -> SparseMatrix:
     """Which features of the vocabulary each text contains."""
     words = Words(texts)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from equipanel.operators.joins import lookup_join
 from equipanel.session import checkpointed
 
-_TOLERANCE = 1e-7
+# Fitting ends with a step that gains less than this share of the loss.
+_TOLERANCE = 1e-4
 
 
 def labelled_sample(
