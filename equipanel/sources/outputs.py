@@ -4,11 +4,14 @@ Spark's overwrite mode empties whatever folder it is given, so a mistyped or swa
 the downloads or the store. Each output folder therefore carries a marker that names its kind.
 """
 
+import posixpath
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from equipanel.session import cached
 from equipanel.sources import filesystem
 
 _UNFINISHED = "_temporary"
@@ -35,6 +38,27 @@ def replace_output(
     return count
 
 
+def write_unless_empty(df: DataFrame, path: str, write: Callable[[DataFrame, str], int]) -> int:
+    """Call `write`, which counts its rows, but leave `path` as it is if there are none.
+
+    Either way the rows are computed once and written once.
+    """
+    spark = df.sparkSession
+    if filesystem.exists(spark, path):
+        with cached(df):
+            return 0 if df.isEmpty() else write(df, path)
+    with staging_beside(spark, path) as staging:
+        if count := write(df, f"{staging}/output"):
+            filesystem.move(spark, f"{staging}/output", path)
+        return count
+
+
+def staging_beside(spark: SparkSession, path: str) -> AbstractContextManager[str]:
+    """A hidden temporary folder on the same file system as `path`."""
+    parent = posixpath.dirname(path.rstrip("/"))
+    return filesystem.temporary_folder(spark, posixpath.join(parent, ".staging"))
+
+
 def counting(df: DataFrame, write: Callable[[DataFrame], None], *conditions: Column) -> list[int]:
     """Write `df`, and count on the way the rows that meet each condition."""
     observation = Observation()
