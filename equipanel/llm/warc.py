@@ -1,7 +1,8 @@
 """Writing web pages as WARC archives, and reading archives even if they are damaged.
 
 Files are written and read by Spark's own sinks and sources, so they can lie in any store that
-Spark reaches, and a task that is lost or run twice leaves nothing behind.
+Spark reaches, and a task that is lost or run twice leaves nothing behind. Only archives too large
+to hold in memory are read piecemeal through PyArrow.
 """
 
 import logging
@@ -17,10 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from equipanel.llm.batches import text_chunks, utf8
-from equipanel.llm.warc_records import Gap, Record, gzip_member, record_bytes, salvage, sha1_label
+from equipanel.llm.warc_records import (
+    FileBytes,
+    Gap,
+    Record,
+    gzip_member,
+    record_bytes,
+    salvage,
+    sha1_label,
+)
 from equipanel.operators.joins import lookup_join
 from equipanel.session import checkpointed
-from equipanel.sources import filesystem
+from equipanel.sources import directories, filesystem
 
 log = logging.getLogger(__name__)
 
@@ -90,21 +99,23 @@ def write_archives(
             filesystem.move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def scan_archives(spark: SparkSession, path: str) -> DataFrame:
+def scan_archives(spark: SparkSession, path: str, held_bytes: int = 128 << 20) -> DataFrame:
     """One row per sound record and per damaged stretch in a file, folder or glob of archives.
 
     Every row has its `file`, `offset` and `length` in bytes. A gap has a `problem` and nothing
     else. A record has no problem, all its `headers` under lower-case names, the main ones also as
     columns, and its block as `http_headers` and `payload`. An empty file gives no row.
 
-    One task reads a file, and holds it and one inflated member in memory; files must be under 2 GB.
+    One task reads a file, and inflates one member at a time. Spark hands it a file of up to
+    `held_bytes` whole. A larger one, of any size, passes through a small window with the same
+    result, and must be in a store that PyArrow reaches; elsewhere, raise `held_bytes` up to 2 GB.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for found in salvage(memoryview(content.as_buffer()).cast("B")):
+                for found in _salvage_file(file, content.as_buffer()):
                     rows.append(_entry(file, found))
                     size += 1_000 + len(rows[-1].get("payload", b""))
                     if size >= _BATCH_BYTES:
@@ -113,7 +124,9 @@ def scan_archives(spark: SparkSession, path: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
 
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.select("path", "content").mapInArrow(scan, from_arrow_schema(_ENTRIES))
+    held = files.where(F.col("length") <= held_bytes).select("path", "content")
+    streamed = files.where(F.col("length") > held_bytes).selectExpr("path", "binary(NULL)")
+    return held.union(streamed).mapInArrow(scan, from_arrow_schema(_ENTRIES))
 
 
 def quarantine_gaps(entries: DataFrame, quarantine_path: str) -> DataFrame:
@@ -183,6 +196,15 @@ def _as_line(record: bytes) -> bytes:
     return (member + gzip_member(b"") if member[-1] else member)[:-1]
 
 
+def _salvage_file(file: str, content: pa.Buffer | None) -> Iterator[Record | Gap]:
+    if content is not None:
+        yield from salvage(memoryview(content).cast("B"))
+        return
+    system, location = directories.open_root(file)
+    with system.open_input_file(location) as opened:
+        yield from salvage(FileBytes(opened, opened.size()))
+
+
 def _entry(file: str, found: Record | Gap) -> dict:
     place = {"file": file, "offset": found.start, "length": found.end - found.start}
     if isinstance(found, Gap):

@@ -12,26 +12,48 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
-
-Bytes = bytes | memoryview
+from typing import BinaryIO, NamedTuple
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
-_INFLATE_STEP = 1 << 14
+_STEP = 1 << 14
+_LONGEST_OPENING = len(b"WARC/0.18\r\n")
 _RECORD_END = b"\r\n\r\n"
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
 _MEMBER = re.compile(re.escape(_GZIP_MAGIC))
-_MEMBER_OR_RECORD = re.compile(_MEMBER.pattern + b"|" + _VERSION_LINE.pattern)
 _HEADER = re.compile(
     _VERSION_LINE.pattern + rb"((?:[!-9;-~]++:[^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+\r\n)++)\r\n"
 )
+_UNFINISHED_HEADER = re.compile(
+    _VERSION_LINE.pattern + rb"(?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n)*+[^\n]*+"
+)
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _HTTP_HEADER_END = re.compile(rb"\n\r?\n")
 
 
+class FileBytes:
+    """An open file that is sliced like bytes. Only a window of it is in memory."""
+
+    def __init__(self, file: BinaryIO, size: int, window_bytes: int = 8 << 20):
+        self._file, self._size, self._window_bytes = file, size, window_bytes
+        self._offset, self._window = 0, memoryview(b"")
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> memoryview:
+        start, stop, _ = span.indices(self._size)
+        if start < self._offset or stop > self._offset + len(self._window):
+            self._offset = self._file.seek(start)
+            self._window = memoryview(self._file.read(max(stop - start, self._window_bytes)))
+        return self._window[start - self._offset : stop - self._offset]
+
+
+Bytes = bytes | memoryview | FileBytes
+
+
 class Record(NamedTuple):
     """A sound record. `start` and `end` enclose it, or the gzip member that holds it."""
 
@@ -89,12 +111,12 @@ def salvage(data: Bytes, members: bool = True) -> Iterator[Record | Gap]:
     its records that can still be verified are given too. So a file that was compressed as a whole
     and then cut off loses only its end.
     """
-    next_start = _MEMBER_OR_RECORD if members else _VERSION_LINE
+    openings = (_MEMBER, _VERSION_LINE) if members else (_VERSION_LINE,)
     start, gap = 0, None
     while start < len(data):
         is_member = members and data[start : start + len(_GZIP_MAGIC)] == _GZIP_MAGIC
         records, end, problem = (_read_member if is_member else _read_record)(data, start)
-        end = end or _next(next_start, data, start)
+        end = end or _next(data, start, *openings)
         if problem:
             gap = gap._replace(end=end) if gap else Gap(start, end, problem)
         elif gap:
@@ -106,9 +128,13 @@ def salvage(data: Bytes, members: bool = True) -> Iterator[Record | Gap]:
         yield gap
 
 
-def _next(pattern: re.Pattern, data: Bytes, start: int) -> int:
-    following = pattern.search(data, start + 1)
-    return following.start() if following else len(data)
+def _next(data: Bytes, start: int, *openings: re.Pattern) -> int:
+    """The first place after `start` where one of the patterns matches, or else the end."""
+    for low in range(start + 1, len(data), _STEP):
+        stretch = data[low : low + _STEP + _LONGEST_OPENING]
+        if places := [found.start() for each in openings if (found := each.search(stretch))]:
+            return low + min(places)
+    return len(data)
 
 
 def _read_member(data: Bytes, start: int) -> _Attempt:
@@ -116,7 +142,7 @@ def _read_member(data: Bytes, start: int) -> _Attempt:
     problem = "the gzip member is cut off"
     try:
         while not inflater.eof and end < len(data):
-            step = data[end : end + _INFLATE_STEP]
+            step = data[end : end + _STEP]
             content += inflater.decompress(step)
             end += len(step) - len(inflater.unused_data)
     except zlib.error as error:
@@ -130,14 +156,14 @@ def _read_member(data: Bytes, start: int) -> _Attempt:
     # Without the member's checksum, only a record's own digest can vouch for it. If any does, go
     # on at the next member, lest records that this one stores uncompressed be found twice.
     verified = [(headers, block) for headers, block in records if _digest_holds(headers, block)]
-    return _Attempt(verified, _next(_MEMBER, data, start) if verified else None, problem)
+    return _Attempt(verified, _next(data, start, _MEMBER) if verified else None, problem)
 
 
 def _read_record(data: Bytes, start: int) -> _Attempt:
     def failed(problem: str) -> _Attempt:
         return _Attempt([], None, problem)
 
-    header = _HEADER.match(data, start)
+    header = _match_header(data, start)
     if not header:
         return failed("there is no well-formed record header")
     headers: dict[str, str] = {}
@@ -152,15 +178,26 @@ def _read_record(data: Bytes, start: int) -> _Attempt:
         return failed(f"the header lacks {lacking[0]}")
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         return failed("the content length is no number")
-    block_end = header.end() + int(headers["content-length"])
+    block_start = start + header.end()
+    block_end = block_start + int(headers["content-length"])
     if data[block_end : block_end + len(_RECORD_END)] != _RECORD_END:
         return failed("the record does not end where its length says")
-    block = bytes(data[header.end() : block_end])
+    block = bytes(data[block_start:block_end])
     if _digest_holds(headers, block) is False:
         return failed("the block does not match its digest")
     return _Attempt([(headers, block)], block_end + len(_RECORD_END))
 
 
+def _match_header(data: Bytes, start: int) -> re.Match | None:
+    """Read on for as long as the bytes from `start` may still become a header."""
+    size = _STEP
+    while not (header := _HEADER.match(stretch := data[start : start + size])):
+        if len(stretch) < size or not _UNFINISHED_HEADER.fullmatch(stretch):
+            return None
+        size *= 2
+    return header
+
+
 def _digest_holds(headers: dict[str, str], block: bytes) -> bool | None:
     """Whether the block has its stated digest, in base 32 or 16; None if there is none to check."""
     algorithm, _, stated = headers.get("warc-block-digest", "").lower().partition(":")
