@@ -1,6 +1,6 @@
 """Toxicity categories by a classifier chain (Read et al., 2011).
 
-Each category has a logistic model over the words and word stems that a text contains, and over the
+Each category has a logistic model over a text's counts of words and word stems, and over the
 probabilities of all categories before it. In training those probabilities are out-of-fold
 predictions, so a later model learns to trust them only as far as they hold on unseen texts.
 """
@@ -26,7 +26,10 @@ _MIN_FEATURES = 20
 # A feature must be this many times as common in a category as outside it. Everyday words, which
 # would fill the matrix, are not.
 _MIN_LIFT = 4
+# Further uses of a feature add nothing, so that a long text cannot pile up weak evidence.
+_MAX_COUNT = 3
 _RIDGE = 1.0
+_COUNTS = "array<struct<feature: int, n: byte>>"
 
 
 @dataclass(frozen=True)
@@ -37,10 +40,10 @@ class Link:
     earlier_coefficients: np.ndarray
     intercept: float
 
-    def predict(self, presence: SparseMatrix, earlier: np.ndarray) -> np.ndarray:
+    def predict(self, counts: SparseMatrix, earlier: np.ndarray) -> np.ndarray:
         """The category's probability for each row."""
         from_earlier = (earlier * self.earlier_coefficients).sum(axis=1)
-        return sigmoid(presence.times(self.coefficients) + from_earlier + self.intercept)
+        return sigmoid(counts.times(self.coefficients) + from_earlier + self.intercept)
 
 
 @dataclass(frozen=True)
@@ -72,16 +75,18 @@ class ToxicityChain:
         vocabulary = _telling_features(sample, len(categories), max_features)
 
         def list_features(texts: list[bytes]) -> pa.Array:
-            presence = _presence(texts, vocabulary)
-            return lists_by_owner(presence.columns.astype(np.int32), presence.rows, len(texts))
+            counts = _feature_counts(texts, vocabulary)
+            fields = [counts.columns.astype(np.int32), counts.values.astype(np.int8)]
+            cells = pa.StructArray.from_arrays(fields, ["feature", "n"])
+            return lists_by_owner(cells, counts.rows, len(texts))
 
-        present = map_texts("text", lambda: list_features, "array<int>").alias("present")
+        present = map_texts("text", lambda: list_features, _COUNTS).alias("present")
         rows = sample.select("doc_id", "labels", "weight", fold_of("text", folds), present)
         table = rows.toArrow().sort_by("doc_id")
         owners = pc.list_parent_indices(table["present"]).to_numpy()
-        columns = pc.list_flatten(table["present"]).to_numpy().astype(np.int64)
+        columns, uses = (field.to_numpy() for field in pc.list_flatten(table["present"]).flatten())
         links = fit_chain(
-            SparseMatrix(owners, columns, np.ones(len(owners)), (len(table), len(vocabulary))),
+            SparseMatrix(owners, columns.astype(np.int64), uses, (len(table), len(vocabulary))),
             pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories)),
             table["weight"].to_numpy(),
             table["fold"].to_numpy(),
@@ -91,64 +96,84 @@ class ToxicityChain:
     def predict(self, text: Column | str) -> Column:
         """A struct with the probability of each category for a whole text.
 
-        A word counts the same wherever and however often it occurs, so length does not dilute it.
+        A word counts wherever it occurs, up to three times, and length does not dilute it.
         A null or empty text is scored like one that has no telling word.
         """
         fields = ", ".join(f"{quoted(name)} double" for name in self.categories)
         return map_texts(text, lambda: self._predict_chunk, fields)
 
     def _predict_chunk(self, texts: list[bytes]) -> pa.Array:
-        presence = _presence(texts, self.vocabulary)
+        counts = _feature_counts(texts, self.vocabulary)
         chances = np.empty((len(texts), 0))
         for link in self.links:
-            chances = np.column_stack([chances, link.predict(presence, chances)])
+            chances = np.column_stack([chances, link.predict(counts, chances)])
         return pa.StructArray.from_arrays(list(chances.T), self.categories)
 
 
 def fit_chain(
-    presence: SparseMatrix, labels: np.ndarray, weights: np.ndarray, folds: np.ndarray
+    counts: SparseMatrix, labels: np.ndarray, weights: np.ndarray, folds: np.ndarray
 ) -> list[Link]:
     """Fit a link per column of `labels`, each on the out-of-fold predictions of those before."""
     links, earlier = [], np.empty((len(labels), 0))
     for own in labels.T:
-        links.append(_fit_link(presence, earlier, own, weights))
+        links.append(_fit_link(counts, earlier, own, weights))
         if len(links) < labels.shape[1]:
             unseen = np.empty(len(own))
             for fold in np.unique(folds):
                 held_out = folds == fold
-                link = _fit_link(presence, earlier, own, np.where(held_out, 0, weights))
-                unseen[held_out] = link.predict(presence, earlier)[held_out]
+                link = _fit_link(counts, earlier, own, np.where(held_out, 0, weights))
+                unseen[held_out] = link.predict(counts, earlier)[held_out]
             earlier = np.column_stack([earlier, unseen])
     return links
 
 
 def _fit_link(
-    presence: SparseMatrix, earlier: np.ndarray, labels: np.ndarray, weights: np.ndarray
+    counts: SparseMatrix, earlier: np.ndarray, labels: np.ndarray, weights: np.ndarray
 ) -> Link:
     """Fit one category to the rows whose weight is not zero."""
-    scales = _feature_scales(presence, (weights > 0) & labels, (weights > 0) & ~labels)
-    cells = np.flatnonzero(scales[presence.columns] * weights[presence.rows])
-    columns = presence.columns[cells]
-    scaled = SparseMatrix(presence.rows[cells], columns, scales[columns], presence.shape)
+    scales = _feature_scales(counts, (weights > 0) & labels, (weights > 0) & ~labels)
+    cells = np.flatnonzero(scales[counts.columns] * weights[counts.rows])
+    columns = counts.columns[cells]
+    values = counts.values[cells] * scales[columns]
+    scaled = SparseMatrix(counts.rows[cells], columns, values, counts.shape)
     coefficients, intercept = fit_logistic(scaled.beside(earlier), labels, weights, _RIDGE)
     return Link(coefficients[: len(scales)] * scales, coefficients[len(scales) :], intercept)
 
 
-def _feature_scales(presence: SparseMatrix, marked: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _feature_scales(counts: SparseMatrix, marked: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Each feature's log-count ratio (Wang and Manning, 2012), or 0 if chance could explain it.
 
-    Without that test a long text would collect enough accidental features to look toxic.
+    Without that test a long text would collect enough accidental features to look toxic. The few
+    features that need not pass it are picked in turn, each halving the weight of the marked texts
+    that have it, so that they do not all stand for one word or language.
     """
-    sizes = np.array([[marked.sum()], [others.sum()]]) + 1.0
-    present = np.array([presence.transposed_times(rows) for rows in (marked, others)])
+    in_others = np.bincount(counts.columns, others[counts.rows], counts.shape[1])
+    rows, columns = counts.rows[marked[counts.rows]], counts.columns[marked[counts.rows]]
+
+    def evidence(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        present = np.array([np.bincount(columns, weights[rows], len(in_others)), in_others])
+        return _association(present, np.array([[weights.sum()], [others.sum()]]))
+
+    ratios, surprise = evidence(marked)
+    picked, unexplained = np.zeros(len(ratios), bool), marked.astype(float)
+    for _ in range(min(_MIN_FEATURES, len(ratios))):
+        gains = np.where(picked, 0, evidence(unexplained)[1])
+        if gains[best := gains.argmax()] <= 0:
+            break
+        picked[best] = True
+        unexplained[rows[columns == best]] /= 2
+    return np.where(picked | (surprise >= np.log(len(surprise) + 1)), ratios, 0)
+
+
+def _association(present: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's log lift and log-likelihood ratio, from its texts in either of two classes."""
+    sizes = sizes + 1.0
     present = present + sizes / sizes.sum() / 2
     table = np.array([present, sizes - present])
     expected = table.sum(axis=1, keepdims=True) * sizes / sizes.sum()
     ratios = np.log(present[0] / sizes[0]) - np.log(present[1] / sizes[1])
     ratios[ratios < np.log(_MIN_LIFT)] = 0
-    surprise = np.where(ratios > 0, (table * np.log(table / expected)).sum(axis=(0, 1)), 0)
-    needed = np.sort(surprise)[-_MIN_FEATURES:].min(initial=np.log(len(surprise) + 1))
-    return np.where(surprise >= needed, ratios, 0)
+    return ratios, np.where(ratios > 0, (table * np.log(table / expected)).sum(axis=(0, 1)), 0)
 
 
 def _telling_features(sample: DataFrame, n_categories: int, max_features: int) -> np.ndarray:
@@ -159,8 +184,8 @@ def _telling_features(sample: DataFrame, n_categories: int, max_features: int) -
         examples, which = words.distinct()
         hashes, exists = _word_features(words, examples)
         features = np.unique(hashes[exists])
-        presence = _listed(words, which, _places(hashes, exists, features), len(features))
-        return lists_by_owner(features[presence.columns], presence.rows, len(texts))
+        counts = _listed(words, which, _places(hashes, exists, features), len(features))
+        return lists_by_owner(features[counts.columns], counts.rows, len(texts))
 
     flags = [F.col("labels")[category].cast("int") for category in range(n_categories)]
     rates = sample.agg(*map(F.avg, flags)).first()
@@ -184,8 +209,8 @@ def _z_score(flag: Column, rate: float) -> Column:
     return F.when(has_lift, (share - rate) * F.sqrt(F.count("*") / (rate * (1 - rate))))
 
 
-def _presence(texts: list[bytes], vocabulary: np.ndarray) -> SparseMatrix:
-    """Which features of the vocabulary each text contains."""
+def _feature_counts(texts: list[bytes], vocabulary: np.ndarray) -> SparseMatrix:
+    """How often each text has each feature of the vocabulary."""
     words = Words(texts)
     examples, which = words.distinct()
     places = _places(*_word_features(words, examples), vocabulary)
@@ -208,9 +233,11 @@ def _places(hashes: np.ndarray, exists: np.ndarray, vocabulary: np.ndarray) -> n
 
 
 def _listed(words: Words, which: np.ndarray, places: np.ndarray, n_features: int) -> SparseMatrix:
-    """Mark, once for each text, the features at the `places` of its words."""
+    """Count, for each text, the features at the `places` of its words."""
     telling = np.flatnonzero((places >= 0).any(axis=1)[which])
     found = places[which[telling]]
     cells = np.sort((words.owners[telling, None] << 32 | found)[found >= 0])
-    rows, columns = np.divmod(cells[np.diff(cells, prepend=-1) > 0], 1 << 32)
-    return SparseMatrix(rows, columns, np.ones(len(rows)), (len(words.counts), n_features))
+    firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+    rows, columns = np.divmod(cells[firsts], 1 << 32)
+    uses = np.minimum(np.diff(firsts, append=len(cells)), _MAX_COUNT)
+    return SparseMatrix(rows, columns, uses, (len(words.counts), n_features))
