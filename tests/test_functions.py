@@ -78,7 +78,8 @@ def test_folding_ignores_case_accents_spaces_and_punctuation(spark):
     spellings = ["Côte d'Ivoire", "CO\u0302TE D’IVOIRE", " cote-divoire\xa0"]
     assert set(evaluate(spark, text.fold, spellings)) == {"cotedivoire"}
     assert evaluate(spark, text.fold, ["", "--", None]) == [None] * 3
-    assert evaluate(spark, text.folded_words, spellings[:2]) == [["cote", "d", "ivoire"]] * 2
+    plain = ["cote d'ivoire", "cote d’ivoire", " cote-divoire\xa0"]
+    assert evaluate(spark, text.unaccented, spellings) == plain
 
 
 def test_folding_keeps_every_script(spark):
