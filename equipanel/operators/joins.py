@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +11,7 @@ from equipanel.session import checkpointed, shuffle_partitions, size_setting
 
 _ROW_OVERHEAD_BYTES = 24
 _PROFILED_SHARE = 0.02
+_HASHED_BYTES_PER_TASK = 32 << 20
 
 
 def lookup_join(
@@ -28,33 +29,47 @@ def lookup_join(
     once, so checkpoint one that is costly. `how` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    size = _measured_bytes(lookup)
+    if fits_broadcast(lookup, size):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
+    entries = lookup.hint(_shuffled_strategy(lookup.sparkSession, size))
     heavy = _heavy_keys(rows, keys)
     if heavy is None:
-        return _join(rows, lookup.hint("merge"), keys, how, nulls_match)
+        return _join(rows, entries, keys, how, nulls_match)
 
     def part(side: DataFrame, kind: str) -> DataFrame:
         return _join(side, F.broadcast(heavy), keys, kind, nulls_match=True)
 
     heavy_entries = F.broadcast(part(lookup, "left_semi"))
     in_place = _join(part(rows, "left_semi"), heavy_entries, keys, how, nulls_match)
-    shuffled = _join(part(rows, "left_anti"), lookup.hint("merge"), keys, how, nulls_match)
+    shuffled = _join(part(rows, "left_anti"), entries, keys, how, nulls_match)
     return in_place.union(shuffled)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the uncompressed size of `df` is within `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(df: DataFrame, size: int | None = None) -> bool:
+    """Whether the uncompressed `size` of `df` is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = size_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    if limit <= 0:
-        return False
+    return limit > 0 and (_measured_bytes(df) if size is None else size) <= limit
+
+
+def _shuffled_strategy(spark: SparkSession, lookup_bytes: int) -> str:
+    """Hash each task's share of the lookup, so that the rows stream past it and are never held.
+
+    A hash table cannot spill, so a lookup whose shares would be large is merged instead. Adaptive
+    execution may combine the tasks of a shuffle until there is one per core.
+    """
+    tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return "shuffle_hash" if lookup_bytes <= tasks * _HASHED_BYTES_PER_TASK else "merge"
+
+
+def _measured_bytes(df: DataFrame) -> int:
     sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(df.schema))] + [
         f"coalesce(octet_length(string({quoted(field.name)})), 0)"
         for field in df.schema
         if not isinstance(field.dataType, (T.NumericType, T.BooleanType, T.TimestampType))
     ]
     [(total,)] = df.selectExpr(f"sum({' + '.join(sizes)})").collect()
-    return (total or 0) <= limit
+    return total or 0
 
 
 def _join(

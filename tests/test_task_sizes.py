@@ -1,8 +1,11 @@
 """What one task holds, reads or writes must not grow with the tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from equipanel.operators.countries import keep_countries
 from equipanel.sources import csv_extracts
+from tests import samples
 
 
 def test_a_single_file_is_written_by_many_tasks(spark, tmp_path, configure, monkeypatch):
@@ -30,3 +33,39 @@ def test_a_single_file_is_written_to_a_store_that_is_not_mounted(spark, tmp_path
     table, path = spark.range(6, numPartitions=3), "viewfs://extracts/public/ids.csv"
     assert csv_extracts.write_csv_extract(table, path, single_file=True) == 6
     assert (tmp_path / "ids.csv").read_text() == "id\n0\n1\n2\n3\n4\n5\n"
+
+
+def panel(spark, n_rows=4_000, code="string(id % 1000)"):
+    """Figures made up for the test: two indicators of 1,000 areas, each with several values."""
+    return spark.range(n_rows, numPartitions=4).selectExpr(
+        f"{code} AS country_iso3",
+        "'Aland' AS country_name",
+        "2020 AS year",
+        f"if(id % 2000 < 1000, '{samples.PRESCHOOL}', '{samples.READING}') AS indicator_id",
+        "double(id) AS value",
+        *(f"string(NULL) AS {name}" for name in ("unit", "source", "disagg_type", "disagg_value")),
+        "false AS is_imputed",
+        "string(NULL) AS obs_status",
+    )
+
+
+def even_codes(spark):
+    return spark.range(0, 1000, 2).selectExpr("string(id) AS country_iso3")
+
+
+@pytest.mark.parametrize(
+    "code, kept", [("string(id % 1000)", 2_000), ("string(if(id < 2000, 0, id % 1000))", 3_000)]
+)
+def test_rows_are_not_sorted_to_find_their_country(spark, no_broadcast, capsys, code, kept):
+    found = keep_countries(panel(spark, code=code), even_codes(spark))
+    assert len(found.collect()) == kept
+    found.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
+def test_a_lookup_too_large_to_hash_is_merged(spark, no_broadcast, capsys, monkeypatch):
+    monkeypatch.setattr("equipanel.operators.joins._HASHED_BYTES_PER_TASK", 100)
+    found = keep_countries(panel(spark), even_codes(spark))
+    assert len(found.collect()) == 2_000
+    found.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
