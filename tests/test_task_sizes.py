@@ -1,11 +1,15 @@
 """What one task holds, reads or writes must not grow with the tables."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from equipanel.operators.countries import keep_countries
 from equipanel.sources import csv_extracts
+from equipanel.sources.store import read_store, write_indicators
 from tests import samples
+from tests.comparison import assert_same_table
 
 
 def test_a_single_file_is_written_by_many_tasks(spark, tmp_path, configure, monkeypatch):
@@ -69,3 +73,19 @@ def test_a_lookup_too_large_to_hash_is_merged(spark, no_broadcast, capsys, monke
     assert len(found.collect()) == 2_000
     found.explain()
     assert "SortMergeJoin" in capsys.readouterr().out
+
+
+def test_the_store_is_written_while_rows_still_arrive(spark, tmp_path):
+    def wait_for_a_file(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while not any(tmp_path.rglob("part-*")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("The task holds all of its rows before it writes any.")
+            time.sleep(0.05)
+
+    figures = panel(spark, 40_000).coalesce(1)
+    arriving = figures.mapInArrow(wait_for_a_file, figures.schema)
+    ids = [samples.PRESCHOOL, samples.READING]
+    assert write_indicators(arriving, str(tmp_path), ids) == dict.fromkeys(ids, 20_000)
+    assert_same_table(read_store(spark, str(tmp_path)), figures)
