@@ -5,7 +5,9 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from equipanel.catalog import DEFAULT_CATALOG
 from equipanel.operators.countries import keep_countries
+from equipanel.operators.extracts import export_indicators_long
 from equipanel.sources import csv_extracts
 from equipanel.sources.store import read_store, write_indicators
 from tests import samples
@@ -89,3 +91,10 @@ def test_the_store_is_written_while_rows_still_arrive(spark, tmp_path):
     ids = [samples.PRESCHOOL, samples.READING]
     assert write_indicators(arriving, str(tmp_path), ids) == dict.fromkeys(ids, 20_000)
     assert_same_table(read_store(spark, str(tmp_path)), figures)
+
+
+def test_the_long_extract_holds_no_rows_for_its_country_filter(spark, no_broadcast, capsys):
+    extract = export_indicators_long(panel(spark), DEFAULT_CATALOG, even_codes(spark))
+    assert sorted(row.Value for row in extract.collect()) == list(range(0, 4_000, 2))
+    extract.explain()
+    assert "Sort" not in capsys.readouterr().out
