@@ -1,12 +1,15 @@
 """What one task holds, reads or writes must not grow with the tables."""
 
 import time
+import uuid
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from equipanel.catalog import DEFAULT_CATALOG
 from equipanel.operators.countries import keep_countries
+from equipanel.operators.coverage import coverage_flags
 from equipanel.operators.extracts import export_indicators_long
 from equipanel.sources import csv_extracts
 from equipanel.sources.store import read_store, write_indicators
@@ -98,3 +101,35 @@ def test_the_long_extract_holds_no_rows_for_its_country_filter(spark, no_broadca
     assert sorted(row.Value for row in extract.collect()) == list(range(0, 4_000, 2))
     extract.explain()
     assert "Sort" not in capsys.readouterr().out
+
+
+@pytest.fixture
+def stored_panel(spark, tmp_path, configure, monkeypatch) -> str:
+    """A table with rows for 20 tasks, which by its bytes would get one task per core."""
+    monkeypatch.setattr("equipanel.sizing._ROWS_PER_TASK", 200)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    panel(spark).write.option("maxRecordsPerFile", 100).parquet(f"{tmp_path}/panel")
+    return f"{tmp_path}/panel"
+
+
+@contextmanager
+def wide_stages(spark, at_least: int):
+    """Require stages of many more tasks than cores, and the session's settings restored."""
+    context, group, settings = spark.sparkContext, uuid.uuid4().hex, spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert sum(stage.numCompletedTasks >= 14 for stage in stages) >= at_least
+    assert spark.conf.getAll == settings
+
+
+def test_the_tasks_for_coverage_flags_follow_the_rows(spark, stored_panel):
+    with wide_stages(spark, at_least=2):
+        flags = coverage_flags(read_store(spark, stored_panel)).collect()
+    assert [row.has_value for row in flags] == [True] * 2_000
