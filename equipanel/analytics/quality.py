@@ -15,6 +15,7 @@ from equipanel.operators.revisions import names_a_figure
 from equipanel.operators.scoring import MIN_BUCKETS, bucket_profiles
 from equipanel.operators.staged import year_columns
 from equipanel.schema import CODE_YEAR, FIGURE_KEY, INDEX_YEARS, Years
+from equipanel.sizing import in_small_tasks
 
 _PLAUSIBLE_YEARS = (1960, 2030)
 # Gross rates count over-age pupils, so a percentage may well pass 100.
@@ -75,7 +76,7 @@ def dropped_areas(observations: DataFrame, countries: DataFrame) -> DataFrame:
 
 def conflicting_duplicates(observations: DataFrame) -> DataFrame:
     """Figures that are stored with several different finite values; exact repeats are fine."""
-    return (
+    conflicts = (
         observations.where(names_a_figure() & is_finite(F.col("value")))
         .groupBy(*FIGURE_KEY, "value")
         .agg(F.count("*").alias("copies"))
@@ -89,6 +90,7 @@ def conflicting_duplicates(observations: DataFrame) -> DataFrame:
         )
         .where("n_distinct > 1")
     )
+    return in_small_tasks(conflicts, observations)
 
 
 def spelling_splits(

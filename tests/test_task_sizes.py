@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from equipanel.analytics.quality import conflicting_duplicates
 from equipanel.catalog import DEFAULT_CATALOG
 from equipanel.operators.countries import keep_countries
 from equipanel.operators.coverage import coverage_flags
@@ -133,3 +134,10 @@ def test_the_tasks_for_coverage_flags_follow_the_rows(spark, stored_panel):
     with wide_stages(spark, at_least=2):
         flags = coverage_flags(read_store(spark, stored_panel)).collect()
     assert [row.has_value for row in flags] == [True] * 2_000
+
+
+def test_the_tasks_for_conflicts_follow_the_rows(spark, stored_panel):
+    with wide_stages(spark, at_least=3):
+        conflicts = conflicting_duplicates(read_store(spark, stored_panel)).collect()
+    found = sorted((row.min_value, row.mean_value, row.n_distinct) for row in conflicts)
+    assert found == [(least, least + 1_000, 2) for least in range(2_000)]
