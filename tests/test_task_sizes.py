@@ -12,6 +12,8 @@ from equipanel.catalog import DEFAULT_CATALOG
 from equipanel.operators.countries import keep_countries
 from equipanel.operators.coverage import coverage_flags
 from equipanel.operators.extracts import export_indicators_long
+from equipanel.plans.index import store_index
+from equipanel.plans.publish import Publisher, publish_coverage_matrix
 from equipanel.sources import csv_extracts
 from equipanel.sources.store import read_store, write_indicators
 from tests import samples
@@ -141,3 +143,19 @@ def test_the_tasks_for_conflicts_follow_the_rows(spark, stored_panel):
         conflicts = conflicting_duplicates(read_store(spark, stored_panel)).collect()
     found = sorted((row.min_value, row.mean_value, row.n_distinct) for row in conflicts)
     assert found == [(least, least + 1_000, 2) for least in range(2_000)]
+
+
+def test_the_tasks_of_the_refresh_stages_follow_the_rows(spark, stored_panel, tmp_path):
+    index_path = f"{tmp_path}/index"
+    with wide_stages(spark, at_least=4):
+        assert store_index(spark, stored_panel, index_path) == 1_000
+    with wide_stages(spark, at_least=3):
+        assert publish_coverage_matrix(spark, stored_panel, f"{tmp_path}/matrix") == 1_000
+    with wide_stages(spark, at_least=3):
+        counts = Publisher(spark, f"{tmp_path}/public").all(stored_panel, index_path)
+    assert counts == {
+        "inequity_index": 1_000,
+        "inequity_index_latest": 1_000,
+        "indicators_long": 4_000,
+        "coverage": 1_000,
+    }
