@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from equipanel.catalog import Catalog
 from equipanel.session import configured, scratch_folder, shuffle_partitions
+from equipanel.sizing import scan_settings, tasks_for, unsorted_writes
 from equipanel.sources import filesystem
 
 # State lives on disk and is saved as changes, unless the session asks for something else.
@@ -37,7 +38,7 @@ class StreamJob(ABC):
         """Start or resume. Runs a batch every `interval`, or without one until it has caught up.
 
         The first start fixes the number of `state_partitions`, by default the session's number of
-        shuffle partitions, for the life of the job.
+        shuffle partitions, for the life of the job. If given, as many tasks read the files.
         """
         self.check_resumable()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -51,6 +52,7 @@ class StreamJob(ABC):
         settings = {name: self.spark.conf.get(name, own) for name, own in _STATE_DEFAULTS.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = state_partitions
+            settings |= scan_settings(self.spark, state_partitions)
         # A stream copies the session's settings as it starts.
         with configured(self.spark, settings):
             return writer.start()
@@ -113,11 +115,13 @@ def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
     scratch = scratch_folder(spark, "replay")
     waiting, feed = f"{scratch}/waiting", f"{scratch}/feed"
     dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.write.partitionBy("delivery").parquet(waiting)
+    with unsorted_writes(spark):
+        dealt.write.partitionBy("delivery").parquet(waiting)
 
     # Spark never merges small state partitions, so their number follows the size of the table.
     wanted = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    state_partitions = min(wanted, shuffle_partitions(spark))
+    needed = tasks_for(table.count() / deliveries)
+    state_partitions = max(needed, min(wanted, shuffle_partitions(spark)))
     names = [name for name in filesystem.children(spark, waiting) if name.startswith("delivery=")]
     for number, name in enumerate(names):
         filesystem.move(spark, f"{waiting}/{name}", f"{feed}/{number}")

@@ -12,10 +12,13 @@ from equipanel.catalog import DEFAULT_CATALOG
 from equipanel.operators.countries import keep_countries
 from equipanel.operators.coverage import coverage_flags
 from equipanel.operators.extracts import export_indicators_long
+from equipanel.operators.scoring import build_index
 from equipanel.plans.index import store_index
 from equipanel.plans.publish import Publisher, publish_coverage_matrix
 from equipanel.sources import csv_extracts
 from equipanel.sources.store import read_store, write_indicators
+from equipanel.streaming.job import replay
+from equipanel.streaming.observations import IndexStream
 from tests import samples
 from tests.comparison import assert_same_table
 
@@ -159,3 +162,11 @@ def test_the_tasks_of_the_refresh_stages_follow_the_rows(spark, stored_panel, tm
         "indicators_long": 4_000,
         "coverage": 1_000,
     }
+
+
+def test_the_state_partitions_of_a_replay_follow_the_rows(spark, stored_panel, tmp_path):
+    job = IndexStream(spark, f"{tmp_path}/job", DEFAULT_CATALOG, None)
+    figures = read_store(spark, stored_panel)
+    index = replay(job, figures, deliveries=2)
+    assert_same_table(index, build_index(figures, DEFAULT_CATALOG, None))
+    assert len(list((tmp_path / "job/progress/state/0").glob("[0-9]*"))) == 10
