@@ -164,6 +164,23 @@ def test_the_tasks_of_the_refresh_stages_follow_the_rows(spark, stored_panel, tm
     }
 
 
+@pytest.mark.parametrize("lookup", ["broadcast", "hashed", "merged"])
+def test_the_tasks_of_the_long_extract_follow_the_rows(
+    spark, stored_panel, tmp_path, configure, monkeypatch, lookup
+):
+    if lookup != "broadcast":
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if lookup == "merged":
+        monkeypatch.setattr("equipanel.operators.joins._HASHED_BYTES_PER_TASK", 100)
+    publisher = Publisher(spark, f"{tmp_path}/public", countries=even_codes(spark))
+    with wide_stages(spark, at_least=1):
+        assert publisher.indicators(read_store(spark, stored_panel)) == 2_000
+    written = publisher.read("indicators_long")
+    assert sorted(row.Value for row in written.collect()) == list(range(0, 4_000, 2))
+    parts = (tmp_path / "public/indicators_long").glob("part-*")
+    assert max(len(part.read_text().splitlines()[1:]) for part in parts) <= 200
+
+
 def test_the_state_partitions_of_a_replay_follow_the_rows(spark, stored_panel, tmp_path):
     job = IndexStream(spark, f"{tmp_path}/job", DEFAULT_CATALOG, None)
     figures = read_store(spark, stored_panel)
